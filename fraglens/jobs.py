@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from fraglens.plans import audits, catalogue, duels, events, kills, landing, ratings, rosters
 from fraglens.operators.relational import key_set_difference
 from fraglens.sources import feeds
-from fraglens.sources.tables import MatchTables
+from fraglens.session import scratch_path
+from fraglens.sources.landing import land_series
+from fraglens.sources.sinks import SnapshotTable
+from fraglens.sources.tables import MatchTables, source_order
+from fraglens.streaming import jobs as streaming
 
 
 class Season:
@@ -399,3 +403,103 @@ def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expected_kill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Season(spark, tables_dir)
     return ratings.expected_kill_model(s.csv_facts, s.t.players)
+
+
+# ----------------------------------------------------------------- merges and landing
+
+def catalogue_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the catalogue scrapes into the series dimension at ``table_path``.
+
+    Rows apply in delivery order, a later row replacing the whole earlier row
+    of its id.  Without ``table_path`` a fresh table under the checkpoint
+    folder is used.
+    """
+    t = MatchTables(spark, tables_dir)
+    rows = t.series.select("id", F.col("eventId").alias("event_id"), F.col("eventName").alias("event_name"),
+                           F.col("startDate").alias("start_date"), F.col("team1.id").alias("team1_id"),
+                           F.col("team1.name").alias("team1_name"), F.col("team2.id").alias("team2_id"),
+                           F.col("team2.name").alias("team2_name"), "_source_file", "_source_row")
+    table = SnapshotTable(spark, table_path or scratch_path(spark, "series_dimension"))
+    merged = table.merge(rows, ["id"], source_order(), updates_first=True)
+    return merged.drop("_source_file", "_source_row")
+
+
+def upsert_kill_facts(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge landed kill lines into the kill table keyed by kill id; the latest landed file wins."""
+    t = MatchTables(spark, tables_dir)
+    lines = audits.kill_lines_with_landing(feeds.kill_feed_with_path(t.kill_rows), t.landed_files)
+    latest = audits.latest_kill_lines(lines).select(*audits.KILL_TABLE_COLUMNS, "file_path")
+    table = SnapshotTable(spark, table_path or scratch_path(spark, "kill_table"))
+    merged = table.merge(latest, ["kill_id"], audits.kill_table_order())
+    return merged.select(*audits.KILL_TABLE_COLUMNS)
+
+
+def land_series_incremental(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land the collected kill lines of catalogue series under their series ids.
+
+    Series already present under ``landing_root`` are skipped, so reruns and
+    restarts land nothing twice.  Returns a manifest of the landing area:
+    series_id, files and lines.
+    """
+    t = MatchTables(spark, tables_dir)
+    root = landing_root or scratch_path(spark, "landing")
+    catalogue_ids = catalogue.regional_catalogue(t.series, t.tournaments, t.regions).select("series_id").distinct()
+    collected = feeds.kill_feed(t.kill_rows).good.join(catalogue_ids, "series_id", "left_semi")
+    try:
+        landed = spark.read.parquet(root).select("series_id").distinct()
+    except Exception:
+        landed = spark.createDataFrame([], "series_id long")
+    land_series(collected, root, landed)
+    return (spark.read.parquet(root).groupBy("series_id")
+            .agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines")))
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream_paths(spark: SparkSession, purpose: str) -> streaming.StreamPaths:
+    root = scratch_path(spark, purpose)
+    return streaming.StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/tables")
+
+
+def _arrivals(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return streaming.read_arrivals(spark, tables_dir, name, name_glob=f"{name}.parquet")
+
+
+def streaming_landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.landing_status(spark, _arrivals(spark, tables_dir, "landed_files"),
+                                    _stream_paths(spark, "landing_status"))
+
+
+def daily_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.daily_landing_counts(spark, _arrivals(spark, tables_dir, "landed_files"),
+                                          _stream_paths(spark, "daily_landing_counts"))
+
+
+def streaming_pending_series(spark: SparkSession, tables_dir: str,
+                             url_template: str = landing.DEFAULT_URL_TEMPLATE) -> DataFrame:
+    t = MatchTables(spark, tables_dir)
+    cat = catalogue.regional_catalogue(t.series, t.tournaments, t.regions)
+    return streaming.pending_series(spark, _arrivals(spark, tables_dir, "landed_files"), cat,
+                                    _stream_paths(spark, "pending_series"), url_template)
+
+
+def streaming_kill_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.kill_feed_ingest(spark, _arrivals(spark, tables_dir, "kill_rows"),
+                                      _stream_paths(spark, "kill_feed_ingest"))
+
+
+def streaming_duel_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.duel_win_rates(spark, _arrivals(spark, tables_dir, "kill_rows"), MatchTables(spark, tables_dir),
+                                    _stream_paths(spark, "duel_win_rates"))
+
+
+def streaming_duel_leaderboard(spark: SparkSession, tables_dir: str, min_total: int = duels.DEFAULT_MIN_TOTAL,
+                               limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
+    return streaming.duel_leaderboard(spark, _arrivals(spark, tables_dir, "kill_rows"),
+                                      MatchTables(spark, tables_dir), _stream_paths(spark, "duel_leaderboard"),
+                                      min_total, limit)
+
+
+def streaming_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.match_events(spark, _arrivals(spark, tables_dir, "match_docs"),
+                                  _stream_paths(spark, "match_events"))

@@ -55,22 +55,24 @@ class SnapshotTable:
         return None if n is None else self.spark.read.parquet(self._snapshot_path(n))
 
     def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[Column],
-              updates_win_ties: bool = True) -> DataFrame:
+              updates_first: bool = False) -> DataFrame:
         """Merge ``updates`` by ``keys``; per key the row largest in ``order`` wins.
 
-        With ``updates_win_ties`` an update replaces an existing row that is
-        equal in ``order``, so reapplying the same rows changes nothing.
+        With ``updates_first`` any update replaces the existing row of its key
+        (later deliveries win), ``order`` then only ranks rows within the
+        update.  Otherwise ``order`` decides across both, and an update wins a
+        tie, so reapplying the same rows changes nothing either way.
         """
         n = self.latest_snapshot()
         columns = updates.columns
-        incoming = updates.select(*columns, F.lit(1 if updates_win_ties else 0).alias("__rank"))
+        incoming = updates.select(*columns, F.lit(1).alias("__rank"))
         if n is None:
             combined = incoming
         else:
             existing = self.spark.read.parquet(self._snapshot_path(n)).select(*columns)
-            combined = existing.select(*columns, F.lit(0 if updates_win_ties else 1).alias("__rank")).unionByName(
-                incoming)
-        merged = last_per_key(combined, list(keys), [*order, F.col("__rank")]).select(*columns)
+            combined = existing.select(*columns, F.lit(0).alias("__rank")).unionByName(incoming)
+        ranking = [F.col("__rank"), *order] if updates_first else [*order, F.col("__rank")]
+        merged = last_per_key(combined, list(keys), ranking).select(*columns)
         target = 0 if n is None else n + 1
         merged.write.mode("overwrite").parquet(self._snapshot_path(target))
         commit = self.spark.range(1).select(F.lit(target).alias("snapshot"),
