@@ -24,8 +24,8 @@ def list_landing(spark: SparkSession, root: str, name_glob: str = "*") -> DataFr
     """One row per landed file: series_dir, file_name, bytes, landed_at, path.
 
     The binary-file source is asked only for path, length and modification time,
-    so no file content is read.  Empty directories do not appear; keep a listing
-    table or manifest where they matter.
+    so no file content is read.  Empty directories and zero-byte files do not
+    appear; keep a listing table or manifest where they matter.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
