@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.plans import audits, catalogue, duels, events, kills, landing, ratings, rosters
-from fraglens.operators.relational import key_set_difference
+from fraglens.operators.relational import fits_broadcast, key_set_difference
 from fraglens.sources import feeds
 from fraglens.session import scratch_path
 from fraglens.sources.landing import land_series
@@ -41,16 +41,38 @@ class Season:
         return catalogue.season_scope(self.t.series, self.t.tournaments, self.t.regions)
 
     @cached_property
-    def scope_ids(self) -> DataFrame:
+    def scope_ids_table(self) -> DataFrame:
         return catalogue.scope_ids(self.scope)
 
     @cached_property
-    def bridge(self) -> DataFrame:
-        return rosters.series_matches(self.t.series_docs, self.scope_ids)
+    def bridge_table(self) -> DataFrame:
+        return rosters.series_matches(self.t.series_docs, self.scope_ids_table)
 
     @cached_property
+    def roster_table(self) -> DataFrame:
+        return rosters.series_roster(self.t.series_docs, self.scope_ids_table)
+
+    @cached_property
+    def _small(self) -> dict[str, bool]:
+        """Which scope-sized tables fit the broadcast bound, counted in one job."""
+        return fits_broadcast({"scope": self.scope_ids_table, "bridge": self.bridge_table, "roster": self.roster_table})
+
+    def _sized(self, name: str, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self._small[name] else df
+
+    @property
+    def scope_ids(self) -> DataFrame:
+        # Scope-sized tables are broadcast when the count proves them small, so
+        # the fact tables are filtered and tagged in place instead of shuffled.
+        return self._sized("scope", self.scope_ids_table)
+
+    @property
+    def bridge(self) -> DataFrame:
+        return self._sized("bridge", self.bridge_table)
+
+    @property
     def roster(self) -> DataFrame:
-        return rosters.series_roster(self.t.series_docs, self.scope_ids)
+        return self._sized("roster", self.roster_table)
 
     @cached_property
     def csv_facts_with_source(self) -> DataFrame:
@@ -130,16 +152,16 @@ def series_teams_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Season(spark, tables_dir).roster
+    return Season(spark, tables_dir).roster_table
 
 
 def series_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Season(spark, tables_dir).bridge
+    return Season(spark, tables_dir).bridge_table
 
 
 def last_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Season(spark, tables_dir)
-    return rosters.last_team(s.roster, s.t.players, s.t.teams)
+    return rosters.last_team(s.roster_table, s.t.players, s.t.teams)
 
 
 def latest_team_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +173,7 @@ def players_on_both_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_series_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rosters.player_series_counts(Season(spark, tables_dir).roster)
+    return rosters.player_series_counts(Season(spark, tables_dir).roster_table)
 
 
 def approx_distinct_players_per_tournament(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +204,7 @@ def duel_leaderboard(spark: SparkSession, tables_dir: str, min_total: int = duel
                      limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
     s = Season(spark, tables_dir)
     rates = duels.duel_win_rates(s.csv_facts)
-    return duels.duel_leaderboard(rates, rosters.last_team(s.roster, s.t.players, s.t.teams), min_total, limit)
+    return duels.duel_leaderboard(rates, rosters.last_team(s.roster_table, s.t.players, s.t.teams), min_total, limit)
 
 
 def rifle_duel_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

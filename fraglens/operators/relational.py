@@ -7,8 +7,9 @@ Design rules:
 * "First" and "latest" per key are aggregations of a struct, not windows, so
   they aggregate partially before the shuffle and a hot key (one team in 40% of
   the series) never lands whole in one task.
-* Lookups broadcast a dimension only after counting that it is small; larger
-  dimensions fall back to a shuffled join that adaptive execution can split.
+* Derived tables are broadcast only after counting that they are small;
+  larger ones fall back to a shuffled join that adaptive execution can split.
+  Plain lookup scans are left to Spark's own size threshold.
 """
 
 from __future__ import annotations
@@ -38,6 +39,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def fits_broadcast(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
+    """For several tables at once, whether each has at most ``max_rows`` rows.
+
+    The counts run as one job over a union, so subplans the tables share run
+    once; each branch stops after ``max_rows + 1`` rows.
+    """
+    if not tables:
+        return {}
+    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("__t")) for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    counts = {r["__t"]: r["n"] for r in union.groupBy("__t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in tables}
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: KeySpec, how: str = "inner",
             null_safe: bool = True) -> DataFrame:
     """Equi-join on named keys, keeping the left key columns only.

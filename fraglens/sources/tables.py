@@ -1,9 +1,10 @@
 """Loading the input tables from a folder of Parquet datasets.
 
 Each table lives at ``<root>/<name>.parquet`` (a file or a folder of part
-files) and is read with its declared schema.  Lookups are handed out through
-:meth:`MatchTables.dimension`, which broadcasts them only after checking their
-size.
+files) and is read with its declared schema.  Lookup tables are joined without
+hints: Spark broadcasts a scan whose size estimate is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans from
+real sizes, so a lookup that grows large falls back to a shuffled join.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraglens import schemas
-from fraglens.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_small
 
 # Columns that record where a row sits in its source: file, then row in file.
 SOURCE_FILE = "_source_file"
@@ -61,11 +61,9 @@ def source_order() -> list:
 class MatchTables:
     """The input tables under one folder, read lazily and at most once each."""
 
-    def __init__(self, spark: SparkSession, root: str, dimension_max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.dimension_max_rows = dimension_max_rows
-        self._dims: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -74,10 +72,8 @@ class MatchTables:
         return read_table(self.spark, self.path(name), name)
 
     def dimension(self, name: str) -> DataFrame:
-        """A lookup table, broadcast when it is within the size bound."""
-        if name not in self._dims:
-            self._dims[name] = broadcast_if_small(self.table(name), self.dimension_max_rows)
-        return self._dims[name]
+        """A lookup table; Spark's size threshold decides whether it is broadcast."""
+        return self.table(name)
 
     @cached_property
     def regions(self) -> DataFrame:
