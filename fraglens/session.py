@@ -7,12 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
-# coalescing, skew-join splitting, broadcast conversion from real sizes).
+# coalescing, skew-join splitting, broadcast conversion from real sizes), and
+# streaming state kept in RocksDB off the JVM heap with changelog checkpoints,
+# so aggregation state can outgrow executor memory and each micro-batch
+# uploads only its changes.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
