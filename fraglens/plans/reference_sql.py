@@ -462,6 +462,56 @@ DAILY_LANDING_COUNTS_SQL = """SELECT CAST(timezone('UTC', landed_at) AS DATE) AS
 FROM landed_files GROUP BY ALL"""
 
 
+# Series ids with a catalogue row in a tournament of any known region.
+_ANY_REGION_SCOPE = """scope AS (
+  SELECT DISTINCT s.id AS series_id FROM series s
+  WHERE s.eventId IN (SELECT t.id FROM tournaments t JOIN regions r ON t.regionId = r.regionId))"""
+
+DUEL_WIN_RATES_BY_REGION_SQL = f"""WITH {_ANY_REGION_SCOPE},\n{_ROSTER},\n{_CSV_FACTS},
+{_SERIES_ORDERED}, {_FIRST_SERIES},
+series_region AS (
+  SELECT CAST(f.id AS VARCHAR) AS source_dir, r.regionName AS region_name
+  FROM first_series f JOIN tournaments t ON f.eventId = t.id JOIN regions r ON t.regionId = r.regionId),
+duels AS (SELECT * FROM facts_src WHERE killer_weapon IN {_RIFLE} AND victim_weapon IN {_RIFLE}),
+placed AS (SELECT d.*, sr.region_name FROM duels d JOIN series_region sr ON d.source_dir = sr.source_dir),
+parties AS (SELECT region_name, killer_id AS player_id, killer_ign AS ign, 1 AS won FROM placed
+            UNION ALL SELECT region_name, victim_id, victim_ign, 0 FROM placed)
+SELECT region_name, player_id, ign, CAST(sum(won) AS BIGINT) AS n, count(*) AS total,
+       CAST(sum(won) AS DOUBLE) / count(*) AS prop
+FROM parties GROUP BY region_name, player_id, ign HAVING sum(won) > 0"""
+
+SCOPED_ENRICHED_EVENTS_SQL = f"""WITH {_SEASON_SCOPE},\n{_ROSTER},
+enriched AS ({ENRICHED_EVENTS_SQL})
+SELECT * FROM enriched WHERE match_id IN (SELECT match_id FROM bridge)"""
+
+ROUND_TEAM_ECONOMY_SQL = f"""WITH {_ALL_ECON},
+purchases AS (SELECT DISTINCT * FROM all_ec),
+listed AS (SELECT DISTINCT series_id, m.id AS match_id
+           FROM (SELECT id AS series_id, unnest(matches) AS m FROM series_docs) WHERE m.id IS NOT NULL),
+sides AS (SELECT DISTINCT series_id, ps.playerId AS player_id, ps.teamNumber AS team_number
+          FROM (SELECT id AS series_id, unnest(playerStats) AS ps FROM series_docs)
+          WHERE ps.teamNumber IS NOT NULL)
+SELECT p.match_id, p.roundId AS round_id, l.series_id, s.team_number,
+       count(DISTINCT p.playerId) AS players, CAST(coalesce(sum(p.loadoutValue), 0) AS BIGINT) AS loadout_value
+FROM purchases p JOIN listed l ON p.match_id = l.match_id
+JOIN sides s ON l.series_id IS NOT DISTINCT FROM s.series_id AND p.playerId IS NOT DISTINCT FROM s.player_id
+GROUP BY p.match_id, p.roundId, l.series_id, s.team_number"""
+
+LANDING_DELAYS_SQL = f"""WITH {_REGIONAL},
+starts AS (
+  SELECT series_id, CASE
+    WHEN regexp_full_match(start_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
+      THEN try_strptime(start_date, '%Y-%m-%dT%H:%M:%SZ')
+    WHEN regexp_full_match(start_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime(start_date, '%Y-%m-%d')
+  END AS start_ts
+  FROM regional),
+first_landed AS (SELECT series_dir, min(landed_at) AS first_landed_at FROM landed_files GROUP BY series_dir)
+SELECT s.series_id, s.start_ts, f.first_landed_at,
+       (epoch_us(f.first_landed_at) - epoch_us(s.start_ts)) / 3600000000.0 AS delay_hours
+FROM starts s JOIN first_landed f ON CAST(s.series_id AS VARCHAR) = f.series_dir
+WHERE s.start_ts IS NOT NULL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per result table name."""
     return {
@@ -520,6 +570,10 @@ def reference_sql() -> dict[str, str]:
         "streaming_pending_series": PENDING_SERIES_SQL,
         "streaming_landing_status": LANDING_STATUS_SQL,
         "daily_landing_counts": DAILY_LANDING_COUNTS_SQL,
+        "duel_win_rates_by_region": DUEL_WIN_RATES_BY_REGION_SQL,
+        "scoped_enriched_events": SCOPED_ENRICHED_EVENTS_SQL,
+        "round_team_economy": ROUND_TEAM_ECONOMY_SQL,
+        "landing_delays": LANDING_DELAYS_SQL,
         "streaming_duel_win_rates": DUEL_WIN_RATES_SQL,
         "streaming_duel_leaderboard": DUEL_LEADERBOARD_SQL,
     }
