@@ -371,7 +371,7 @@ FROM parts WHERE player_id IS NOT NULL GROUP BY player_id"""
 # ----------------------------------------------------------------- feeds and landing
 
 _KILL_FEED = f"""kill_feed AS (
-  SELECT TRY_CAST({_PARENT} AS BIGINT) AS series_id, {_FILE} AS file_name,
+  SELECT file_path, TRY_CAST({_PARENT} AS BIGINT) AS series_id, {_FILE} AS file_name,
          {_int('matchId')} AS match_id, {_int('roundId')} AS round_id, CAST({_int('roundNumber')} AS INTEGER) AS round_number,
          {_int('killId')} AS kill_id, {_int('killerId')} AS killer_id, {_int('victimId')} AS victim_id,
          {_cell('weapon')} AS weapon, {_cell('damageType')} AS damage_type,
@@ -385,7 +385,7 @@ _ECON_FEED = f"""econ_feed AS (
          {_cell('weapon')} AS weapon
   FROM econ_rows WHERE NOT ({_bad('roundId')} OR {_bad('playerId')}))"""
 
-KILL_FEED_TABLE_SQL = f"WITH {_KILL_FEED} SELECT * FROM kill_feed"
+KILL_FEED_TABLE_SQL = f"WITH {_KILL_FEED} SELECT * EXCLUDE (file_path) FROM kill_feed"
 
 ECON_FEED_TABLE_SQL = f"WITH {_ECON_FEED} SELECT * FROM econ_feed"
 
@@ -512,6 +512,47 @@ FROM starts s JOIN first_landed f ON CAST(s.series_id AS VARCHAR) = f.series_dir
 WHERE s.start_ts IS NOT NULL"""
 
 
+DUEL_DISTANCES_SQL = f"""WITH {_ALL_EVENTS}, {_ALL_LOC},
+k AS (SELECT * FROM all_ev WHERE killId IS NOT NULL AND damageType = 'weapon')
+SELECT k.match_id, k.roundId AS round_id, k.killId AS kill_id, k.playerId AS killer_id,
+       k.referencePlayerId AS victim_id, k.roundTimeMillis AS round_time_millis,
+       a.locationX AS killer_x, a.locationY AS killer_y, b.locationX AS victim_x, b.locationY AS victim_y,
+       sqrt(pow(a.locationX - b.locationX, 2) + pow(a.locationY - b.locationY, 2)) AS distance
+FROM k
+LEFT JOIN all_loc a ON a.match_id = k.match_id AND a.roundNumber = k.roundNumber
+     AND a.roundTimeMillis = k.roundTimeMillis AND a.playerId = k.playerId
+LEFT JOIN all_loc b ON b.match_id = k.match_id AND b.roundNumber = k.roundNumber
+     AND b.roundTimeMillis = k.roundTimeMillis AND b.playerId = k.referencePlayerId"""
+
+DISTANCE_BAND_DUEL_RATES_SQL = f"""WITH {_SEASON_SCOPE},\n{_ROSTER},\n{_NESTED_FACTS},
+dist AS ({DUEL_DISTANCES_SQL}),
+duels AS (SELECT n.killer_weapon, n.victim_weapon, CAST(floor(d.distance / 1000) AS BIGINT) AS band
+          FROM nested n JOIN dist d ON n.match_id = d.match_id AND n.kill_id = d.kill_id
+          WHERE n.killer_weapon IN {_RIFLE} AND n.victim_weapon IN {_RIFLE} AND d.distance IS NOT NULL),
+parties AS (SELECT band, killer_weapon AS weapon, 1 AS won FROM duels
+            UNION ALL SELECT band, victim_weapon, 0 FROM duels)
+SELECT band, weapon, CAST(sum(won) AS BIGINT) AS wins, count(*) AS total, CAST(sum(won) AS DOUBLE) / count(*) AS prop
+FROM parties GROUP BY band, weapon"""
+
+
+# One row per kill id: the line of the latest-landed file, then the largest
+# path, then the largest killer and victim with missing ids first; the other
+# cells only settle lines that agree on all of these.
+UPSERT_KILL_FACTS_SQL = f"""WITH {_KILL_FEED},
+arrivals AS (SELECT 'data/' || series_dir || '/' || file_name AS file_path, max(landed_at) AS landed_at
+             FROM landed_files WHERE file_name IS NOT NULL GROUP BY 1),
+lines AS (SELECT k.*, a.landed_at FROM kill_feed k JOIN arrivals a ON k.file_path = a.file_path
+          WHERE k.kill_id IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY kill_id ORDER BY landed_at DESC, file_path DESC,
+             killer_id IS NULL DESC, killer_id DESC, victim_id IS NULL DESC, victim_id DESC,
+             match_id DESC NULLS LAST, round_id DESC NULLS LAST, round_number DESC NULLS LAST,
+             weapon DESC NULLS LAST, damage_type DESC NULLS LAST, killer_team_id DESC NULLS LAST,
+             victim_team_id DESC NULLS LAST) AS k FROM lines)
+SELECT kill_id, match_id, round_id, round_number, killer_id, victim_id, weapon, damage_type, killer_team_id,
+       victim_team_id, landed_at
+FROM ranked WHERE k = 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per result table name."""
     return {
@@ -574,6 +615,9 @@ def reference_sql() -> dict[str, str]:
         "scoped_enriched_events": SCOPED_ENRICHED_EVENTS_SQL,
         "round_team_economy": ROUND_TEAM_ECONOMY_SQL,
         "landing_delays": LANDING_DELAYS_SQL,
+        "duel_distances": DUEL_DISTANCES_SQL,
+        "distance_band_duel_rates": DISTANCE_BAND_DUEL_RATES_SQL,
+        "upsert_kill_facts": UPSERT_KILL_FACTS_SQL,
         "streaming_duel_win_rates": DUEL_WIN_RATES_SQL,
         "streaming_duel_leaderboard": DUEL_LEADERBOARD_SQL,
     }
