@@ -423,8 +423,11 @@ def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expected_kill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kills above expected from a model of duel wins on weapons, distance and loadout edge."""
     s = Season(spark, tables_dir)
-    return ratings.expected_kill_model(s.csv_facts, s.t.players)
+    contexts = ratings.duel_contexts(s.nested_facts, _distances(s.t),
+                                     _economies(s.t, ["roundId", "playerId", "loadoutValue"]))
+    return ratings.expected_kill_model(contexts, s.t.players)
 
 
 # ----------------------------------------------------------------- merges and landing

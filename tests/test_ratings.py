@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fraglens.plans import ratings
 
@@ -101,23 +102,49 @@ def test_elo_matches_sequential_loop_across_chunks(spark):
     assert np.mean([v[0] for v in got.values()]) == pytest.approx(1500.0)
 
 
-def test_expected_kill_model_beats_constant_on_held_out_duels(spark):
+def _held_out_loss(model, views) -> float:
+    scored = model.transform(views).select("won", "probability").collect()
+    p = np.array([r["probability"][1] for r in scored])
+    y = np.array([r["won"] for r in scored])
+    return float(-np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
+
+
+def test_expected_kill_model_learns_weapons_and_context_on_held_out_duels(spark):
+    # Made-up duels: the win chance depends on weapon power, on the loadout
+    # edge and on range (the sidearm is only good up close).
     rng = np.random.default_rng(3)
     weapons = ["vandal", "phantom", "sheriff"]
     power = {"vandal": 1.0, "phantom": 0.9, "sheriff": -1.0}
     rows = []
-    for i in range(3000):
-        a, b = rng.choice(weapons, 2)
-        a_wins = rng.random() < 1 / (1 + np.exp(-(power[a] - power[b])))
-        ka, kb = (1, 2) if a_wins else (2, 1)
-        wa, wb = (a, b) if a_wins else (b, a)
-        rows.append((i, i, ka, kb, str(wa), str(wb)))
-    facts = spark.createDataFrame(rows, "kill_id long, match_id long, killer_id long, victim_id long, "
-                                        "killer_weapon string, victim_weapon string")
-    train, test = facts.where("kill_id % 5 <> 0"), facts.where("kill_id % 5 = 0")
+    for i in range(4000):
+        a, b = (str(w) for w in rng.choice(weapons, 2))
+        distance = float(rng.uniform(0, 4000))
+        la, lb = (int(v) for v in rng.choice([1000, 2500, 4000], 2))
+        close = 1.5 if distance < 1000 else 0.0
+        edge = power[a] - power[b] + close * ((a == "sheriff") - (b == "sheriff")) + (la - lb) / 1500
+        a_wins = rng.random() < 1 / (1 + np.exp(-edge))
+        k, v = ((1, a, la), (2, b, lb)) if a_wins else ((2, b, lb), (1, a, la))
+        rows.append((i, i, i, k[0], v[0], k[1], v[1], distance, k[2], v[2]))
+    # Some duels lack a position sample or a loadout, as in real documents.
+    rows += [(i, i, i, 1, 2, "vandal", "sheriff", None, None, None) for i in range(4000, 4100)]
+    contexts = spark.createDataFrame(rows, "kill_id long, match_id long, round_id long, killer_id long, "
+                                           "victim_id long, killer_weapon string, victim_weapon string, "
+                                           "distance double, killer_loadout long, victim_loadout long")
+    train, test = contexts.where("kill_id % 5 <> 0"), contexts.where("kill_id % 5 = 0")
+    blind = {"distance": F.lit(None).cast("double"), "killer_loadout": F.lit(None).cast("long"),
+             "victim_loadout": F.lit(None).cast("long")}
     model = ratings.fit_expected_kill_model(ratings.duel_perspectives(train))
-    scored = model.transform(ratings.duel_perspectives(test)).select("won", "probability").collect()
-    p = np.array([r["probability"][1] for r in scored])
-    y = np.array([r["won"] for r in scored])
-    model_loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
-    assert model_loss < np.log(2) - 0.05
+    weapons_only = ratings.fit_expected_kill_model(ratings.duel_perspectives(train.withColumns(blind)))
+    loss = _held_out_loss(model, ratings.duel_perspectives(test))
+    assert loss < np.log(2) - 0.1
+    assert loss < _held_out_loss(weapons_only, ratings.duel_perspectives(test.withColumns(blind))) - 0.02
+
+
+def test_expected_kill_model_scores_every_armed_duel(spark, sf001):
+    from fraglens import jobs
+    got = jobs.expected_kill_model(spark, sf001)
+    assert got.columns == ["player_id", "ign", "duels", "wins", "expected_wins", "kills_above_expected"]
+    rows = got.collect()
+    assert rows and sum(r["duels"] for r in rows) == 2 * sum(r["wins"] for r in rows)
+    # With an intercept the fitted probabilities sum to the observed wins.
+    assert sum(r["kills_above_expected"] for r in rows) == pytest.approx(0.0, abs=1e-3)
