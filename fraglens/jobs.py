@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -472,7 +473,8 @@ def land_series_incremental(spark: SparkSession, tables_dir: str, landing_root:
     collected = feeds.kill_feed(t.kill_rows).good.join(catalogue_ids, "series_id", "left_semi")
     try:
         landed = spark.read.parquet(root).select("series_id").distinct()
-    except Exception:
+    except AnalysisException:
+        # Nothing has been landed under this root yet.
         landed = spark.createDataFrame([], "series_id long")
     land_series(collected, root, landed)
     return (spark.read.parquet(root).groupBy("series_id")

@@ -90,7 +90,10 @@ def land_series(collected: DataFrame, landing_root: str, landed_ids: DataFrame,
     had not finished.  Returns the rows that were landed.
     """
     pending = anti_join(collected, landed_ids.select(key).distinct(), [key])
-    (pending.write.mode("overwrite")
+    # Rebalancing by the series id gathers each series into few files, while
+    # adaptive execution splits a series too large for one task and merges
+    # small ones.
+    (pending.hint("rebalance", key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(key)
      .parquet(landing_root))

@@ -22,6 +22,9 @@ from fraglens.operators.relational import last_per_key
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Write a result as Parquet, optionally partitioned by columns."""
+    if partition_by:
+        # Few files per partition value; adaptive execution splits a hot value.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
