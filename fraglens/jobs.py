@@ -208,6 +208,14 @@ def duel_leaderboard(spark: SparkSession, tables_dir: str, min_total: int = duel
     return duels.duel_leaderboard(rates, rosters.last_team(s.roster_table, s.t.players, s.t.teams), min_total, limit)
 
 
+def weapon_category_duel_leaderboard(spark: SparkSession, tables_dir: str, category: str = duels.DEFAULT_DUEL_CATEGORY,
+                                     min_total: int = duels.DEFAULT_MIN_TOTAL,
+                                     limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
+    s = Season(spark, tables_dir)
+    return duels.weapon_category_duel_leaderboard(
+        s.csv_facts, rosters.last_team(s.roster_table, s.t.players, s.t.teams), category, min_total, limit)
+
+
 def rifle_duel_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duels.rifle_duel_win_rates(Season(spark, tables_dir).csv_facts)
 
@@ -322,6 +330,11 @@ def distance_band_duel_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.distance_band_duel_rates(s.nested_facts, _distances(s.t))
 
 
+def player_distance_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Season(spark, tables_dir)
+    return duels.player_distance_win_rates(s.nested_facts, _distances(s.t))
+
+
 def approx_duel_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.approx_duel_distance_quantiles(_distances(MatchTables(spark, tables_dir)))
 

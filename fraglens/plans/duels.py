@@ -100,6 +100,38 @@ def duel_leaderboard(rates: DataFrame, last_teams: DataFrame, min_total: int = D
     return ranked.select("rank", "ign", "last_team", "n", "total", "prop")
 
 
+def weapon_category_duel_leaderboard(facts: DataFrame, last_teams: DataFrame,
+                                     category: str = DEFAULT_DUEL_CATEGORY, min_total: int = DEFAULT_MIN_TOTAL,
+                                     limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The duel leaderboard over duels whose two weapons share a category.
+
+    Choosing duels by category instead of a named weapon set keeps the board
+    meaningful when new weapons of the category appear.
+    """
+    return duel_leaderboard(rifle_duel_win_rates(facts, category), last_teams, min_total, limit)
+
+
+def player_distance_win_rates(nested_facts: DataFrame, distances: DataFrame,
+                              weapons: Iterable[str] = DEFAULT_DUEL_WEAPONS, band_width: float = 1000) -> DataFrame:
+    """Each player's duel wins, duels and win share per distance band.
+
+    Duels are nested-feed kills with both weapons in ``weapons``, joined on
+    match and kill id to every distance row with a known distance; the band is
+    ``floor(distance / band_width)``.  Winless (player, band) groups are left
+    out.
+    """
+    chosen = duels_by_weapon(nested_facts, weapons).select(
+        "match_id", "kill_id", "killer_id", "victim_id", "killer_ign", "victim_ign")
+    dist = distances.where(F.col("distance").isNotNull()).select("match_id", "kill_id", "distance")
+    banded = join_on(chosen, dist, ["match_id", "kill_id"], "inner", null_safe=False).withColumn(
+        "band", F.floor(F.col("distance") / F.lit(band_width)).cast("bigint"))
+    return win_shares(
+        banded,
+        winner={"player_id": F.col("killer_id"), "ign": F.col("killer_ign"), "band": F.col("band")},
+        loser={"player_id": F.col("victim_id"), "ign": F.col("victim_ign"), "band": F.col("band")},
+    ).select("player_id", "ign", "band", "n", "total", "prop")
+
+
 def head_to_head_duels(facts: DataFrame, weapons: Iterable[str] = DEFAULT_DUEL_WEAPONS) -> DataFrame:
     """Per unordered pair of players who met in duels, how many each won."""
     duels = duels_by_weapon(facts, weapons).where(

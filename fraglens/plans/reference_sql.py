@@ -553,6 +553,34 @@ SELECT kill_id, match_id, round_id, round_number, killer_id, victim_id, weapon,
 FROM ranked WHERE k = 1"""
 
 
+WEAPON_CATEGORY_DUEL_LEADERBOARD_SQL = f"""{_SEASON_FACTS},
+duels AS (SELECT * FROM facts WHERE killer_weapon_category = 'rifle' AND victim_weapon_category = 'rifle'),
+parties AS (SELECT killer_id AS player_id, killer_ign AS ign, 1 AS won FROM duels
+            UNION ALL SELECT victim_id, victim_ign, 0 FROM duels),
+rates AS (SELECT player_id, ign, CAST(sum(won) AS BIGINT) AS n, count(*) AS total,
+                 CAST(sum(won) AS DOUBLE) / count(*) AS prop
+          FROM parties GROUP BY player_id, ign HAVING sum(won) > 0),
+{_LAST_TEAM},
+ranked AS (
+  SELECT row_number() OVER (ORDER BY r.prop DESC, r.n DESC, r.player_id ASC NULLS LAST, r.ign ASC NULLS LAST) AS rank,
+         r.ign, l.last_team, r.n, r.total, r.prop
+  FROM rates r JOIN last_team l ON r.player_id IS NOT DISTINCT FROM l.player_id
+  WHERE r.total >= 200)
+SELECT * FROM ranked WHERE rank <= 20"""
+
+PLAYER_DISTANCE_WIN_RATES_SQL = f"""WITH {_SEASON_SCOPE},\n{_ROSTER},\n{_NESTED_FACTS},
+dist AS ({DUEL_DISTANCES_SQL}),
+duels AS (SELECT n.killer_id, n.victim_id, n.killer_ign, n.victim_ign,
+                 CAST(floor(d.distance / 1000) AS BIGINT) AS band
+          FROM nested n JOIN dist d ON n.match_id = d.match_id AND n.kill_id = d.kill_id
+          WHERE n.killer_weapon IN {_RIFLE} AND n.victim_weapon IN {_RIFLE} AND d.distance IS NOT NULL),
+parties AS (SELECT killer_id AS player_id, killer_ign AS ign, band, 1 AS won FROM duels
+            UNION ALL SELECT victim_id, victim_ign, band, 0 FROM duels)
+SELECT player_id, ign, band, CAST(sum(won) AS BIGINT) AS n, count(*) AS total,
+       CAST(sum(won) AS DOUBLE) / count(*) AS prop
+FROM parties GROUP BY player_id, ign, band HAVING sum(won) > 0"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per result table name."""
     return {
@@ -618,6 +646,8 @@ def reference_sql() -> dict[str, str]:
         "duel_distances": DUEL_DISTANCES_SQL,
         "distance_band_duel_rates": DISTANCE_BAND_DUEL_RATES_SQL,
         "upsert_kill_facts": UPSERT_KILL_FACTS_SQL,
+        "weapon_category_duel_leaderboard": WEAPON_CATEGORY_DUEL_LEADERBOARD_SQL,
+        "player_distance_win_rates": PLAYER_DISTANCE_WIN_RATES_SQL,
         "streaming_duel_win_rates": DUEL_WIN_RATES_SQL,
         "streaming_duel_leaderboard": DUEL_LEADERBOARD_SQL,
     }
