@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fraglens import jobs, schemas
 from fraglens.plans import landing
+from fraglens.plans.reference_sql import reference_sql
 from fraglens.sources.tables import MatchTables
 from fraglens.streaming import jobs as streaming
 
@@ -99,3 +101,16 @@ def test_leaderboard_plan_is_jvm_only_and_broadcasts_lookups(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.agent_usage(spark, sf001))
     assert "locations" not in plan and "events" not in plan
+
+
+# Jobs that are one declarative plan: no streaming query, write or iteration
+# runs while they are built, so their plans can be read without running them.
+PLANNED_JOBS = sorted(name for name in reference_sql() if not name.startswith("streaming_")
+                      and name not in ("daily_landing_counts", "catalogue_upsert", "upsert_kill_facts"))
+
+
+@pytest.mark.parametrize("name", PLANNED_JOBS)
+def test_every_plan_is_jvm_only_without_pair_products(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
