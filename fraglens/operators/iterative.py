@@ -21,18 +21,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class NotConverged(RuntimeError):
+    """An iteration used all its rounds without meeting its tolerance."""
+
+
 def iterate_until(state: DataFrame, step: Callable[[DataFrame], DataFrame],
                   change: Callable[[DataFrame, DataFrame], float], tolerance: float,
                   max_rounds: int, rounds_per_check: int = 5) -> tuple[DataFrame, int]:
-    """Apply ``step`` until ``change(old, new) <= tolerance`` or ``max_rounds``.
+    """Apply ``step`` until ``change(old, new) <= tolerance``.
 
     ``rounds_per_check`` rounds are chained lazily between checkpoints; the
     change is measured between the two last rounds of each batch.  A step that
     reads the state more than once doubles the plan with every chained round,
     so such steps should checkpoint every round (``rounds_per_check=1``).
+    Raises :class:`NotConverged` after ``max_rounds`` rounds without meeting
+    the tolerance, rather than returning an unfinished answer.
     """
     state = cut_lineage(state)
-    done = 0
+    done, delta = 0, float("inf")
     while done < max_rounds:
         batch = min(rounds_per_check, max_rounds - done)
         previous = state
@@ -45,5 +51,5 @@ def iterate_until(state: DataFrame, step: Callable[[DataFrame], DataFrame],
         delta = change(previous, current)
         state = current
         if delta <= tolerance:
-            break
-    return state, done
+            return state, done
+    raise NotConverged(f"no convergence after {done} rounds (last change {delta})")

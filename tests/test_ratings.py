@@ -57,6 +57,13 @@ def test_components_match_union_find(spark, duels):
         assert got[p] == (min(members), len(members))
 
 
+def test_an_unfinished_iteration_fails_instead_of_answering(spark):
+    from fraglens.operators.iterative import NotConverged
+    links = spark.createDataFrame([(i, i + 1) for i in range(30)], "a long, b long")
+    with pytest.raises(NotConverged):
+        ratings.duel_graph_components(links, max_rounds=3)
+
+
 def test_strengths_maximise_the_objective(spark, duels):
     pairs, df = duels
     nodes = sorted({p for pair in pairs for p in pair})
