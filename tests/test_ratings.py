@@ -57,11 +57,26 @@ def test_components_match_union_find(spark, duels):
         assert got[p] == (min(members), len(members))
 
 
+def test_components_of_a_long_chain_need_few_rounds(spark):
+    # A path of 400 players with shuffled ids, a separate triangle and a player
+    # who only killed themselves: spreading labels along the path would need
+    # hundreds of rounds.
+    rng = np.random.default_rng(7)
+    path = [int(x) for x in rng.permutation(np.arange(1000, 1400))]
+    pairs = list(zip(path, path[1:])) + [(5, 6), (6, 7), (7, 5), (9, 9)]
+    links = spark.createDataFrame(pairs, "a long, b long")
+    got = {r["player_id"]: (r["component"], r["size"]) for r in
+           ratings.duel_graph_components(links, max_rounds=20).collect()}
+    assert got == {**{p: (1000, 400) for p in path}, 5: (5, 3), 6: (5, 3), 7: (5, 3), 9: (9, 1)}
+
+
 def test_an_unfinished_iteration_fails_instead_of_answering(spark):
     from fraglens.operators.iterative import NotConverged
-    links = spark.createDataFrame([(i, i + 1) for i in range(30)], "a long, b long")
+    rng = np.random.default_rng(1)
+    path = [int(x) for x in rng.permutation(np.arange(100))]
+    links = spark.createDataFrame(list(zip(path, path[1:])), "a long, b long")
     with pytest.raises(NotConverged):
-        ratings.duel_graph_components(links, max_rounds=3)
+        ratings.duel_graph_components(links, max_rounds=1)
 
 
 def test_strengths_maximise_the_objective(spark, duels):
