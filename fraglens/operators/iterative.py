@@ -8,11 +8,13 @@ executor recompute from the last checkpoint instead of from the inputs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from fraglens.session import ensure_checkpoint_dir
+from fraglens.session import ensure_checkpoint_dir, scratch_path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -21,6 +23,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def bucketed(df: DataFrame, key: str, purpose: str) -> Iterator[DataFrame]:
+    """``df`` written to the shared folder bucketed by ``key``, read back as a table.
+
+    A table that every round joins on ``key`` then keeps its layout: the
+    bucket count equals the shuffle partition count, so the other side is
+    shuffled to match and the bucketed side is read in place.  The catalog
+    entry lives for the ``with`` block; the files stay in the shared folder.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"fraglens_{purpose}_{uuid.uuid4().hex}"
+    (df.write.bucketBy(buckets, key).sortBy(key)
+     .option("path", scratch_path(spark, purpose)).saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class NotConverged(RuntimeError):
     """An iteration used all its rounds without meeting its tolerance."""
 
