@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fraglens.operators.relational import first_per_key, join_on, key_set_difference, top_ranked, win_shares
-from fraglens.plans import duels
+from fraglens.plans import duels, ratings
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -97,3 +97,24 @@ def test_win_shares_keep_only_winners(spark, rows):
     appearances = Counter(r[0] for r in rows) + Counter(r[1] for r in rows)
     assert {r["player_id"]: (r["n"], r["total"]) for r in shares} == {
         p: (winners[p], appearances[p]) for p in winners}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(st.integers(min_value=1, max_value=25), st.integers(min_value=1, max_value=25)),
+                      min_size=1, max_size=40))
+def test_components_match_union_find_on_random_graphs(spark, pairs):
+    parent: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    links = spark.createDataFrame(pairs, "a long, b long")
+    got = {r["player_id"]: (r["component"], r["size"]) for r in ratings.duel_graph_components(links).collect()}
+    sizes = Counter(find(p) for p in parent)
+    assert got == {p: (find(p), sizes[find(p)]) for p in parent}
