@@ -185,6 +185,22 @@ def top_ranked(df: DataFrame, order: Sequence[Column], limit: int, rank_name: st
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 
+def dense_index(df: DataFrame, key: str, index_name: str = "idx") -> DataFrame:
+    """``key`` with a number 0..n-1 per row, numbered on the executors.
+
+    ``df`` must be materialised (checkpointed) so its partitions are stable.
+    Rows are numbered within their partition, and each partition's offset is
+    the running total of the partition sizes: one row per partition, so that
+    small table is the only one ordered in a single task and broadcast.
+    """
+    staged = df.select(key, F.spark_partition_id().alias("__part"))
+    sizes = staged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"))
+    within = F.row_number().over(Window.partitionBy("__part").orderBy(key)) - 1
+    return (staged.join(F.broadcast(offsets), "__part")
+            .select(key, (F.col("__offset") + within).alias(index_name)))
+
+
 def key_set_difference(a: DataFrame, b: DataFrame, keys: Sequence[str], a_label: str, b_label: str,
                        label_name: str = "only_in") -> DataFrame:
     """Distinct keys present in exactly one of two tables, labelled by side.

@@ -8,7 +8,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fraglens.operators.relational import first_per_key, join_on, key_set_difference, top_ranked, win_shares
+from fraglens.operators.relational import (
+    dense_index,
+    first_per_key,
+    join_on,
+    key_set_difference,
+    top_ranked,
+    win_shares,
+)
 from fraglens.plans import duels, ratings
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -118,3 +125,13 @@ def test_components_match_union_find_on_random_graphs(spark, pairs):
     got = {r["player_id"]: (r["component"], r["size"]) for r in ratings.duel_graph_components(links).collect()}
     sizes = Counter(find(p) for p in parent)
     assert got == {p: (find(p), sizes[find(p)]) for p in parent}
+
+
+@SETTINGS
+@given(keys=st.lists(st.integers(min_value=-50, max_value=50), unique=True, max_size=40),
+       parts=st.integers(min_value=1, max_value=6))
+def test_dense_index_numbers_every_row_once(spark, keys, parts):
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts).checkpoint()
+    got = {r["k"]: r["idx"] for r in dense_index(df, "k").collect()}
+    assert set(got) == set(keys)
+    assert sorted(got.values()) == list(range(len(keys)))
