@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens import schemas
+from fraglens.operators.iterative import cut_lineage
 from fraglens.plans import catalogue, duels, events, kills, landing, rosters
 from fraglens.sources import feeds
 from fraglens.sources.tables import MatchTables
@@ -130,10 +131,23 @@ def kill_feed_ingest(spark: SparkSession, kill_lines: DataFrame, paths: StreamPa
     return spark.read.parquet(paths.table("kill_feed")).drop("batch_id")
 
 
+def _season_statics(t: MatchTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """In-scope series ids, series-to-match bridge and in-scope purchase lines, materialised once.
+
+    A stream-static join runs its static side again in every micro-batch;
+    these tables are read whole when the job starts, so computing them once
+    and reading the checkpointed copies saves re-deriving the scope and
+    re-filtering every purchase line per batch.
+    """
+    scope_ids = cut_lineage(catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions)))
+    bridge = cut_lineage(rosters.series_matches(t.series_docs, scope_ids))
+    purchases = cut_lineage(kills.lines_in_scope(t.econ_rows, scope_ids, "econ.csv").drop("__dir"))
+    return scope_ids, bridge, purchases
+
+
 def _rate_state(kill_lines: DataFrame, t: MatchTables, weapons=duels.DEFAULT_DUEL_WEAPONS) -> DataFrame:
-    scope_ids = catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions))
-    bridge = rosters.series_matches(t.series_docs, scope_ids)
-    facts = kills.csv_kill_facts(kill_lines, t.econ_rows, scope_ids, bridge, t.players, t.teams, t.weapons)
+    scope_ids, bridge, purchases = _season_statics(t)
+    facts = kills.csv_kill_facts(kill_lines, purchases, scope_ids, bridge, t.players, t.teams, t.weapons)
     chosen = duels.duels_by_weapon(facts, weapons)
     sides = F.array(
         F.struct(F.col("killer_id").alias("player_id"), F.col("killer_ign").alias("ign"), F.lit(1).alias("won")),
@@ -161,7 +175,7 @@ def duel_leaderboard(spark: SparkSession, kill_lines: DataFrame, t: MatchTables,
                      min_total: int = duels.DEFAULT_MIN_TOTAL, limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
     """The duel leaderboard, republished whole after every micro-batch."""
     scope_ids = catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions))
-    last = rosters.last_team(rosters.series_roster(t.series_docs, scope_ids), t.players, t.teams)
+    last = cut_lineage(rosters.last_team(rosters.series_roster(t.series_docs, scope_ids), t.players, t.teams))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _overwrite(duels.duel_leaderboard(_rates(batch), last, min_total, limit), paths.table("duel_leaderboard"))

@@ -25,7 +25,7 @@ def test_job_matches_reference_sql(spark, connections, name, tables):
     assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("name", ["duel_leaderboard", "weapon_category_duel_leaderboard"])
+@pytest.mark.parametrize("name", ["duel_leaderboard", "weapon_category_duel_leaderboard", "streaming_duel_leaderboard"])
 def test_leaderboards_match_reference_sql_where_players_reach_the_threshold(spark, sf01, name):
     cols, got = rows_of_spark(getattr(jobs, name)(spark, sf01))
     want = rows_of_duck(duck(sf01), reference_sql()[name], cols)
