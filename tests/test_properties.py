@@ -13,6 +13,7 @@ from fraglens.operators.relational import (
     first_per_key,
     join_on,
     key_set_difference,
+    share_of_group,
     top_ranked,
     win_shares,
 )
@@ -135,3 +136,31 @@ def test_dense_index_numbers_every_row_once(spark, keys, parts):
     got = {r["k"]: r["idx"] for r in dense_index(df, "k").collect()}
     assert set(got) == set(keys)
     assert sorted(got.values()) == list(range(len(keys)))
+
+
+@SETTINGS
+@given(a=st.lists(st.tuples(ids, ids), max_size=25), b=st.lists(st.tuples(ids, ids), max_size=25))
+def test_key_set_difference_matches_set_arithmetic(spark, a, b):
+    left = spark.createDataFrame(a, "match_id long, round_id long")
+    right = spark.createDataFrame(b, "match_id long, round_id long")
+    got = {(r["match_id"], r["round_id"], r["only_in"])
+           for r in key_set_difference(left, right, ["match_id", "round_id"], "a", "b").collect()}
+    want = {(*k, "a") for k in set(a) - set(b)} | {(*k, "b") for k in set(b) - set(a)}
+    assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(ids, st.integers(min_value=1, max_value=9)), min_size=1, max_size=30))
+def test_group_shares_sum_to_one_per_group(spark, rows):
+    df = spark.createDataFrame([(g, i, n) for i, (g, n) in enumerate(rows)], "g long, i long, n long")
+    out = share_of_group(df, "n", ["g"]).collect()
+    assert len(out) == len(rows)
+    totals = Counter()
+    for g, n in rows:
+        totals[g] += n
+    for r in out:
+        assert r["total"] == totals[r["g"]]
+    per_group = Counter()
+    for r in out:
+        per_group[r["g"]] += r["prop"]
+    assert all(abs(v - 1.0) < 1e-9 for v in per_group.values())
