@@ -89,3 +89,15 @@ def test_top_ranked_is_gapless(spark):
     out = top_ranked(df, [F.desc("s"), F.asc("id")], 4).orderBy("rank").collect()
     assert [r["rank"] for r in out] == [1, 2, 3, 4]
     assert [r["id"] for r in out] == [2, 5, 8, 1]
+
+
+def test_bucketed_table_reads_in_place_and_leaves_no_catalog_entry(spark):
+    from fraglens.operators.iterative import bucketed
+    df = spark.createDataFrame([(i % 5, i) for i in range(40)], "k long, v long")
+    with bucketed(df, "k", "test_bucketed") as table:
+        assert sorted(map(tuple, table.collect())) == sorted(map(tuple, df.collect()))
+        # Grouping by the bucket key needs no shuffle: the layout is read in place.
+        grouped = table.groupBy("k").agg(F.sum("v"))
+        assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, grouped.collect())) == [(k, sum(range(k, 40, 5))) for k in range(5)]
+    assert not any(t.name.startswith("fraglens_test_bucketed") for t in spark.catalog.listTables())
