@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraglens.session import ensure_checkpoint_dir, scratch_path
 
@@ -75,3 +76,46 @@ def iterate_until(state: DataFrame, step: Callable[[DataFrame], DataFrame],
         if delta <= tolerance:
             return state, done
     raise NotConverged(f"no convergence after {done} rounds (last change {delta})")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """An undirected edge set stored once in each direction, without repeats."""
+    return pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id around that node."""
+    low = edges.groupBy("src").agg(F.min("dst").alias("__mn"))
+    up = edges.where(F.col("dst") > F.col("src")).join(low, "src")
+    return _both_ways(up.select(F.col("dst").alias("src"), F.least("src", "__mn").alias("dst")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of those neighbours."""
+    down = edges.where(F.col("dst") < F.col("src"))
+    low = down.groupBy("src").agg(F.min("dst").alias("__mn"))
+    moved = (down.join(low, "src").select(F.col("dst").alias("src"), F.col("__mn").alias("dst"))
+             .where(F.col("src") != F.col("dst")))
+    return _both_ways(moved.union(low.select("src", F.col("__mn").alias("dst"))))
+
+
+def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``node`` and ``component`` (the smallest id reachable) of every node linked to another one.
+
+    ``links`` holds undirected pairs (a, b).  Alternating large-star and
+    small-star rounds (Kiveris et al., 2014) rewire the edges, keeping every
+    component connected, until each component is a star around its smallest
+    id; the number of rounds grows with the square of the logarithm of the
+    component size, not with its diameter.  A round is two grouped minimums
+    and two joins on the edge table, checkpointed between steps.
+    """
+    edges = _both_ways(links.where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+    def step(current: DataFrame) -> DataFrame:
+        return _small_star(cut_lineage(_large_star(current)))
+
+    def changed(a: DataFrame, b: DataFrame) -> float:
+        return float(not (a.subtract(b).isEmpty() and b.subtract(a).isEmpty()))
+
+    final, _ = iterate_until(edges, step, changed, 0.0, max_rounds, rounds_per_check=1)
+    return final.groupBy(F.col("src").alias("node")).agg(F.least(F.col("node"), F.min("dst")).alias("component"))
