@@ -8,10 +8,15 @@
    chunk differs in at most ``errors`` symbols, so the two agree on one of the
    chunk's subsets with that many symbols left out.  Each such subset is an
    index key, hence no pair within the distance is missed.
-3. Equal sets travel as one.  Within a key, every set is compared with the
-   smallest one first; once these links are joined to components, only sets
-   of one key that still lie in different components are compared.  So a
-   group of thousands of copies costs thousands of comparisons, not millions.
+3. Equal sets travel as one.  Within a key, every set is compared with one
+   member only, picked by one of several random orders; these links join
+   nearly all that belongs together.
+4. Sets of one key that still lie in different components might have a link
+   that no such member showed.  They meet on their rarest shingles: two
+   similar sets must share one near the front of that order, while edited
+   copies of one text begin with what is theirs alone.  So a group of
+   thousands of copies costs thousands of comparisons, not millions, and no
+   link is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.llm.storage import stored
@@ -30,6 +35,7 @@ from fraglens.llm.words import WordTable, mix, window_hashes, word_tables
 from fraglens.operators.iterative import connected_components
 
 SYMBOLS = 64
+ORDERS = 8
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -124,18 +130,20 @@ def _similar(size: int, percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, distance: int) -> DataFrame:
-    """The pairs (a, b) whose signatures are within ``distance`` and whose full shingle sets are similar."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
-    near = (pairs.join(side("a"), "a").join(side("b"), "b")
-            .mapInArrow(_within(distance), "a long, b long").distinct())
-    near = stored(near, "near_pairs")
-    wanted = near.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar."""
+    pairs = stored(pairs, "near_pairs")
+    wanted = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
     texts = (wanted.join(docs.select("doc_id", "text"), "doc_id").groupBy("a", "b")
              .agg(F.collect_set(F.struct("doc_id", "text")).alias("texts")))
     return texts.mapInArrow(_similar(size, percent), "a long, b long")
 
 
+def _within_distance(pairs: DataFrame, sets: DataFrame, distance: int) -> DataFrame:
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_within(distance), "a long, b long").distinct()
+
+
 def _within(distance: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,6 +153,44 @@ def _within(distance: int):
     return run
 
 
+def _shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for table in word_tables(batch.column("text"), lower=True):
+                sets = shingle_sets(table, size)
+                counts = np.array([len(x) for x in sets])
+                rows = batch.slice(first, len(sets)).select(["doc_id", "component"]).take(
+                    pa.array(np.repeat(np.arange(len(sets)), counts)))
+                first += len(sets)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(np.repeat(counts, counts)), pa.array(np.concatenate(sets).view(np.int64))],
+                    ["doc_id", "component", "n", "shingle"])
+    return run
+
+
+def _rare_shingle_pairs(docs: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar, by their rarest shingles.
+
+    Order every set from its rarest to its most frequent shingle.  If two sets
+    are similar, their first common shingle stands so early in both that the
+    rest of either set still has room for the overlap they need.
+    """
+    shingles = docs.select("doc_id", "text").join(labels, "doc_id").mapInArrow(
+        _shingles(size), "doc_id long, component long, n long, shingle long")
+    shingles = stored(shingles, "open_shingles")
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
+    place = F.row_number().over(Window.partitionBy("doc_id", "n").orderBy("documents", "shingle"))
+    front = (shingles.join(counts, "shingle").withColumn("rest", F.col("n") - place + 1)
+             .where((100 * F.col("rest") >= percent * F.col("n")) & (F.col("documents") > 1)))
+    front = stored(front.drop("documents"), "rare_shingles")
+    x, y = front.alias("x"), front.alias("y")
+    room = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+                   & (F.col("x.component") != F.col("y.component")) & room)
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, index: Index = Index()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -167,25 +213,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, index: In
     nodes = texts.groupBy("doc_id").agg(F.min("text_node").alias("node"))
 
     keys = sets.mapInArrow(_keys(index), "key long, doc_id long")
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    keys = stored(keys.join(shared.select("key", "a"), "key"), "shared_keys")
-    first = keys.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    order = F.xxhash64("doc_id", F.pmod("key", F.lit(ORDERS)))
+    shared = keys.groupBy("key").agg(F.min_by("doc_id", order).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    keys = stored(keys.join(shared, "key"), "shared_keys")
+    first = keys.where("a <> doc_id").select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
     same_id = texts.join(nodes, "doc_id").where("node < text_node").select(
         F.col("node").alias("a"), F.col("text_node").alias("b"))
-    links = _confirmed(first, sets, docs, size, percent, index.distance).union(same_id)
-    groups = stored(connected_components(links), "first_components")
-
-    # Sets of one key that the first links have not joined are compared with each other.
-    labelled = keys.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "a", F.coalesce("component", "doc_id").alias("component"))
-    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count(F.lit(1)).alias("n")).where("low < high AND n > 2")
-    open_keys = stored(labelled.join(split.select("key"), "key").where("doc_id > a"), "open_keys")
-    x, y = open_keys.alias("x"), open_keys.alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                  & (F.col("x.component") != F.col("y.component")))
-    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = _confirmed(rest, sets, docs, size, percent, index.distance)
+    near = _within_distance(first.distinct(), sets, index.distance)
+    groups = stored(connected_components(_confirmed(near, docs, size, percent).union(same_id)), "first_components")
+
+    larger = keys.where("n > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = larger.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_labels = larger.join(split.where("low < high").select("key"), "key").select("doc_id", "component").distinct()
+    more = _confirmed(_rare_shingle_pairs(docs, open_labels, size, percent), docs, size, percent)
     stars = groups.where("node <> component").select(F.col("component").alias("a"), F.col("node").alias("b"))
     groups = connected_components(stars.union(more))
 
