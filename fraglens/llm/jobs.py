@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fraglens.llm.chats import rendered_chats
+from fraglens.llm.mixing import mixed
 from fraglens.llm.near_duplicates import near_duplicates
+from fraglens.llm.passages import cut_repeated_passages
 from fraglens.llm.quality import quality_verdicts
+from fraglens.llm.shards import sharded
 from fraglens.llm.storage import read_documents
+from fraglens.llm.vectors import top_neighbours, whole_vectors
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +25,38 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document: four-word shingles, similarity 0.8 or more."""
     return near_duplicates(read_documents(spark, tables_dir), size=4, percent=80)
+
+
+def _words_digest(text: Column) -> Column:
+    """SHA-256 of the words joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " ")), 256)
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once passages of 50 words or more from earlier documents are cut."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return cut_repeated_passages(docs).select("row.doc_id", "n_words", "n_removed",
+                                              _words_digest(F.col("row.text")).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of 16 shards of nearly equal bytes."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return sharded(docs, 16, ["doc_id"]).select("row.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                                                "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents repeated so that small sources weigh more, in random order."""
+    return mixed(read_documents(spark, tables_dir)).select("row.*", F.col("copy").alias("repetition"))
+
+
+def conversation_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation that is no snapshot of a longer one, rendered for training."""
+    return rendered_chats(spark.read.parquet(f"{tables_dir.rstrip('/')}/conversations.parquet"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best inner products of every vector whose id is divisible by 20."""
+    vectors = whole_vectors(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"))
+    return top_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)

@@ -48,13 +48,13 @@ def powers(base: int, n: int) -> np.ndarray:
 
 @dataclass
 class WordTable:
-    """The words of consecutive texts: ``first`` is the batch index of text 0.
+    """The words of consecutive texts: ``first_text`` is the batch index of text 0.
 
     Word w spans bytes ``begin[w]:end[w]`` of ``data``; text t owns the words
     ``offsets[t]:offsets[t + 1]`` and the bytes ``bounds[t]:bounds[t + 1]``.
     """
 
-    first: int
+    first_text: int
     data: np.ndarray
     bounds: np.ndarray
     begin: np.ndarray
