@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.llm.chats import rendered_chats
+from fraglens.llm.languages import fit, held_out, with_language
 from fraglens.llm.mixing import mixed
 from fraglens.llm.near_duplicates import near_duplicates
+from fraglens.llm.packing import packed_pieces
 from fraglens.llm.passages import cut_repeated_passages
 from fraglens.llm.quality import quality_verdicts
 from fraglens.llm.shards import sharded
@@ -60,3 +64,23 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best inner products of every vector whose id is divisible by 20."""
     vectors = whole_vectors(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"))
     return top_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def vocabulary_path() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every token of every document lies in sequences of 1,024 tokens."""
+    pieces = packed_pieces(read_documents(spark, tables_dir), vocabulary_path(), carry=["doc_id"])
+    return pieces.select("row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text", "lang")
+    model = fit(docs.where(~held_out(F.col("doc_id"))))
+    return with_language(docs, model, ["doc_id"]).select(
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
