@@ -9,8 +9,8 @@
    chunk's subsets with that many symbols left out.  Each such subset is an
    index key, hence no pair within the distance is missed.
 3. Equal sets travel as one.  Within a key, every set is compared with one
-   member only, picked by one of several random orders; these links join
-   nearly all that belongs together.
+   member only: the one that meets the most sets over all its keys, which is
+   mostly the text that others were copied from.
 4. Sets of one key that still lie in different components might have a link
    that no such member showed.  They meet on their rarest shingles: two
    similar sets must share one near the front of that order, while edited
@@ -35,7 +35,6 @@ from fraglens.llm.words import WordTable, mix, window_hashes, word_tables
 from fraglens.operators.iterative import connected_components
 
 SYMBOLS = 64
-ORDERS = 8
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -160,12 +159,9 @@ def _shingles(size: int):
             for table in word_tables(batch.column("text"), lower=True):
                 sets = shingle_sets(table, size)
                 counts = np.array([len(x) for x in sets])
-                rows = batch.slice(first, len(sets)).select(["doc_id", "component"]).take(
-                    pa.array(np.repeat(np.arange(len(sets)), counts)))
+                ids = batch.column("doc_id").slice(first, len(sets)).take(pa.array(np.repeat(np.arange(len(sets)), counts)))
                 first += len(sets)
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(np.repeat(counts, counts)), pa.array(np.concatenate(sets).view(np.int64))],
-                    ["doc_id", "component", "n", "shingle"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "shingle"])
     return run
 
 
@@ -176,14 +172,13 @@ def _rare_shingle_pairs(docs: DataFrame, labels: DataFrame, size: int, percent:
     are similar, their first common shingle stands so early in both that the
     rest of either set still has room for the overlap they need.
     """
-    shingles = docs.select("doc_id", "text").join(labels, "doc_id").mapInArrow(
-        _shingles(size), "doc_id long, component long, n long, shingle long")
+    shingles = docs.join(labels, "doc_id", "left_semi").mapInArrow(_shingles(size), "doc_id long, shingle long")
     shingles = stored(shingles, "open_shingles")
-    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
-    place = F.row_number().over(Window.partitionBy("doc_id", "n").orderBy("documents", "shingle"))
-    front = (shingles.join(counts, "shingle").withColumn("rest", F.col("n") - place + 1)
-             .where((100 * F.col("rest") >= percent * F.col("n")) & (F.col("documents") > 1)))
-    front = stored(front.drop("documents"), "rare_shingles")
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    # Shingles of one document come first in its order and match nothing: places are counted from the end.
+    from_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("documents"), F.desc("shingle")))
+    placed = shingles.join(shared, "shingle").select("doc_id", "shingle", from_end.alias("rest"))
+    front = stored(placed.join(labels, "doc_id").where(100 * F.col("rest") >= percent * F.col("n")), "rare_shingles")
     x, y = front.alias("x"), front.alias("y")
     room = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id"))
@@ -213,10 +208,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, index: In
     nodes = texts.groupBy("doc_id").agg(F.min("text_node").alias("node"))
 
     keys = sets.mapInArrow(_keys(index), "key long, doc_id long")
-    order = F.xxhash64("doc_id", F.pmod("key", F.lit(ORDERS)))
-    shared = keys.groupBy("key").agg(F.min_by("doc_id", order).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     keys = stored(keys.join(shared, "key"), "shared_keys")
-    first = keys.where("a <> doc_id").select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
+    company = keys.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    centres = keys.join(company, "doc_id").groupBy("key").agg(
+        F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("a"))
+    # Only sets that share a key are ever compared, so later joins read this smaller table of texts.
+    docs = stored(docs.select("doc_id", "text").join(keys.select("doc_id").distinct(), "doc_id", "left_semi"),
+                  "compared_texts")
+    first = keys.join(centres, "key").where("a <> doc_id").select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
     same_id = texts.join(nodes, "doc_id").where("node < text_node").select(
         F.col("node").alias("a"), F.col("text_node").alias("b"))
     near = _within_distance(first.distinct(), sets, index.distance)
@@ -226,6 +226,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, index: In
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = larger.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_labels = larger.join(split.where("low < high").select("key"), "key").select("doc_id", "component").distinct()
+    lengths = linkable.groupBy("doc_id").agg(F.min("n_shingles").alias("n"))
+    open_labels = stored(open_labels.join(lengths, "doc_id"), "open_sets")
     more = _confirmed(_rare_shingle_pairs(docs, open_labels, size, percent), docs, size, percent)
     stars = groups.where("node <> component").select(F.col("component").alias("a"), F.col("node").alias("b"))
     groups = connected_components(stars.union(more))
