@@ -16,6 +16,7 @@ from fraglens.llm.passages import cut_repeated_passages
 from fraglens.llm.quality import quality_verdicts
 from fraglens.llm.shards import sharded
 from fraglens.llm.storage import read_documents
+from fraglens.llm.suffixes import cut_repeated_strings
 from fraglens.llm.vectors import top_neighbours, whole_vectors
 
 
@@ -84,3 +85,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit(docs.where(~held_out(F.col("doc_id"))))
     return with_language(docs, model, ["doc_id"]).select(
         "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once every string of 400 bytes that occurs twice is cut."""
+    cut = cut_repeated_strings(read_documents(spark, tables_dir), carry=["doc_id"])
+    return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

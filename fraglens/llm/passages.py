@@ -31,7 +31,7 @@ _NO_ID = np.iinfo(np.int64).max
 _SECOND = np.uint64(0xD1B54A32D192ED03)
 
 
-def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
+def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` consecutive values, by doubling."""
     done = 1
     while done * 2 <= width:
@@ -41,27 +41,29 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - rest], x[rest:]) if rest else x
 
 
-def _runs(minimisers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs_of(minimisers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of the runs of equal values."""
     cuts = np.flatnonzero(minimisers[1:] != minimisers[:-1]) + 1
     return np.r_[0, cuts], np.r_[cuts, len(minimisers)]
 
 
-def _packets(rows: list[tuple], buckets: int) -> pa.RecordBatch:
-    """One compressed packet per bucket of (minimiser, doc_id, text_hash, begin, n, packed) rows."""
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+PACKET = {"doc_id": pa.int64(), "text_hash": pa.int64(), "begin": pa.int32(), "n": pa.int32(), "packed": pa.binary()}
+
+
+def packets(rows: list[tuple], buckets: int, columns: dict[str, pa.DataType] = PACKET) -> pa.RecordBatch:
+    """One compressed packet per bucket of rows that hold a minimiser and then ``columns``."""
     bucket = np.fromiter((r[0] for r in rows), np.uint64, len(rows)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    table = pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(list(zip(*rows))[1:], kinds)],
-                                       ["doc_id", "text_hash", "begin", "n", "packed"]).take(pa.array(order))
-    begins, ends = _runs(bucket[order])
-    packets = []
+    table = pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(list(zip(*rows))[1:], columns.values())],
+                                       list(columns)).take(pa.array(order))
+    begins, ends = runs_of(bucket[order])
+    written = []
     for x, y in zip(begins.tolist(), ends.tolist()):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
             out.write_batch(table.slice(x, y - x))
-        packets.append(sink.getvalue().to_pybytes())
-    return pa.RecordBatch.from_arrays([pa.array(bucket[order][begins].astype(np.int64)), pa.array(packets, pa.binary())],
+        written.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order][begins].astype(np.int64)), pa.array(written, pa.binary())],
                                       ["bucket", "packet"])
 
 
@@ -76,8 +78,8 @@ def _super_kmers(window: int, buckets: int):
                 data, groups = t.data.tobytes(), window_hashes(t.hashes, GROUP)
                 for i in np.flatnonzero(np.diff(t.offsets) >= window).tolist():
                     a, b = t.offsets[i], t.offsets[i + 1]
-                    lows = _sliding_min(groups[a:b - GROUP + 1], window - GROUP + 1)
-                    begins, ends = _runs(lows)
+                    lows = sliding_min(groups[a:b - GROUP + 1], window - GROUP + 1)
+                    begins, ends = runs_of(lows)
                     spans = zip(lows[begins].tolist(), begins.tolist(), (ends - begins).tolist(),
                                 t.begin[a + begins].tolist(), t.end[a + ends + window - 2].tolist())
                     doc, text_hash = ids[t.first_text + i], hashes[t.first_text + i]
@@ -90,10 +92,10 @@ def _super_kmers(window: int, buckets: int):
                             held += len(packed)
                         rows.append((low, doc, text_hash, begin, n, packed))
                 if held > PART_BYTES:
-                    yield _packets(rows, buckets)
+                    yield packets(rows, buckets)
                     smallest, rows, held = {}, [], 0
             if rows:
-                yield _packets(rows, buckets)
+                yield packets(rows, buckets)
     return run
 
 
@@ -141,22 +143,25 @@ def _repeats(strings: pa.Table, window: int, undecided: bool) -> pa.RecordBatch:
                                        pa.array(hashes, pa.binary())], ["doc_id", "text_hash", "first", "last", "window"])
 
 
-def _count_windows(window: int, part_bytes: int):
-    """Packets sorted by bucket to repeated word runs."""
+def in_parts(work, part_bytes: int):
+    """Apply ``work(strings, split)`` to the packets of each bucket, given in bucket order.
+
+    A bucket over ``part_bytes`` comes in parts, each marked as ``split``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, parts, held, split = None, [], 0, False
         for batch in batches:
             for now, packet in zip(batch.column("bucket").to_pylist(), batch.column("packet")):
                 if parts and (now != bucket or held > part_bytes):
                     split |= now == bucket
-                    yield _repeats(pa.concat_tables(parts), window, split)
+                    yield work(pa.concat_tables(parts), split)
                     parts, held = [], 0
                 split &= now == bucket
                 bucket = now
                 parts.append(pa.ipc.open_stream(packet.as_buffer()).read_all())
                 held += parts[-1].nbytes
         if parts:
-            yield _repeats(pa.concat_tables(parts), window, split)
+            yield work(pa.concat_tables(parts), split)
     return run
 
 
@@ -170,7 +175,7 @@ def repeated_runs(docs: DataFrame, window: int = 50, part_bytes: int = PART_BYTE
     found = (docs.where(F.length("text") >= 2 * window - 1)
              .mapInArrow(_super_kmers(window, buckets), "bucket long, packet binary")
              .repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(_count_windows(window, part_bytes),
+             .mapInArrow(in_parts(lambda strings, split: _repeats(strings, window, split), part_bytes),
                          "doc_id long, text_hash long, first long, last long, window binary"))
     found = stored(found, "repeated_runs")
     open_windows = found.where("window IS NOT NULL")
@@ -195,7 +200,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n_removed.append(int(gone.sum()))
                 if n_removed[-1]:
                     begins = np.r_[t.bounds[i], t.begin[t.offsets[i] + 1:t.offsets[i + 1]], t.bounds[i + 1]]
-                    heads, tails = _runs(gone)
+                    heads, tails = runs_of(gone)
                     texts[t.first_text + i] = b"".join(t.data[begins[x]:begins[y]].tobytes() for x, y in zip(heads, tails)
                                                        if not gone[x]).decode()
         columns = [pa.array(texts, row.type.field(name).type) if name == "text" else row.field(name) for name in names]
