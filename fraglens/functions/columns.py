@@ -118,9 +118,9 @@ def clean_cell(col: Column | str) -> Column:
 
 
 def bad_integer_cell(col: Column | str) -> Column:
-    """True when a cleaned cell holds text that is not an integer."""
+    """True when a cleaned cell holds text that is not an integer; an ending ``.0`` is allowed."""
     c = clean_cell(col)
-    return c.isNotNull() & lenient_long(c).isNull()
+    return c.isNotNull() & (~c.rlike(r"^[+-]?[0-9]+([.]0*)?$") | lenient_long(c).isNull())
 
 
 # ---------------------------------------------------------------- paths

@@ -14,12 +14,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraglens.functions.columns import file_name
 from fraglens.plans import audits, catalogue, duels, events, kills, landing, ratings, rosters
-from fraglens.operators.relational import fits_broadcast, key_set_difference
+from fraglens.operators.relational import key_set_difference
 from fraglens.sources import feeds
 from fraglens.session import scratch_path
 from fraglens.sources.landing import land_series
-from fraglens.sources.sinks import SnapshotTable
+from fraglens.sources.sinks import SnapshotTable, write_table
 from fraglens.sources.tables import MatchTables, source_order
 from fraglens.streaming import jobs as streaming
 
@@ -42,38 +43,16 @@ class Season:
         return catalogue.season_scope(self.t.series, self.t.tournaments, self.t.regions)
 
     @cached_property
-    def scope_ids_table(self) -> DataFrame:
+    def scope_ids(self) -> DataFrame:
         return catalogue.scope_ids(self.scope)
 
     @cached_property
-    def bridge_table(self) -> DataFrame:
-        return rosters.series_matches(self.t.series_docs, self.scope_ids_table)
-
-    @cached_property
-    def roster_table(self) -> DataFrame:
-        return rosters.series_roster(self.t.series_docs, self.scope_ids_table)
-
-    @cached_property
-    def _small(self) -> dict[str, bool]:
-        """Which scope-sized tables fit the broadcast bound, counted in one job."""
-        return fits_broadcast({"scope": self.scope_ids_table, "bridge": self.bridge_table, "roster": self.roster_table})
-
-    def _sized(self, name: str, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self._small[name] else df
-
-    @property
-    def scope_ids(self) -> DataFrame:
-        # Scope-sized tables are broadcast when the count proves them small, so
-        # the fact tables are filtered and tagged in place instead of shuffled.
-        return self._sized("scope", self.scope_ids_table)
-
-    @property
     def bridge(self) -> DataFrame:
-        return self._sized("bridge", self.bridge_table)
+        return rosters.series_matches(self.t.series_docs, self.scope_ids)
 
-    @property
+    @cached_property
     def roster(self) -> DataFrame:
-        return self._sized("roster", self.roster_table)
+        return rosters.series_roster(self.t.series_docs, self.scope_ids)
 
     @cached_property
     def csv_facts_with_source(self) -> DataFrame:
@@ -102,6 +81,20 @@ def _kill_feed(t: MatchTables) -> DataFrame:
     return feeds.kill_feed(t.kill_rows).good
 
 
+def _written(df: DataFrame, purpose: str, output: str | None, partition_by: list[str] | None = None) -> DataFrame:
+    """``df`` written to ``output`` (default: a fresh folder in the shared one) and read back."""
+    path = output or scratch_path(df.sparkSession, purpose)
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def _split_feed(tables: feeds.FeedTables, purpose: str, output: str | None, partition_by: list[str] | None) -> DataFrame:
+    """Write a feed's typed lines to ``<output>/lines`` and its unparseable ones to ``<output>/quarantine``."""
+    root = output or scratch_path(tables.good.sparkSession, purpose)
+    _written(tables.quarantine, purpose, f"{root}/quarantine")
+    return _written(tables.good, purpose, f"{root}/lines", partition_by)
+
+
 # ----------------------------------------------------------------- catalogue
 
 def main_event_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,16 +146,16 @@ def series_teams_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Season(spark, tables_dir).roster_table
+    return Season(spark, tables_dir).roster
 
 
 def series_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Season(spark, tables_dir).bridge_table
+    return Season(spark, tables_dir).bridge
 
 
 def last_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Season(spark, tables_dir)
-    return rosters.last_team(s.roster_table, s.t.players, s.t.teams)
+    return rosters.last_team(s.roster, s.t.players, s.t.teams)
 
 
 def latest_team_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +167,7 @@ def players_on_both_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_series_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rosters.player_series_counts(Season(spark, tables_dir).roster_table)
+    return rosters.player_series_counts(Season(spark, tables_dir).roster)
 
 
 def approx_distinct_players_per_tournament(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,12 +177,12 @@ def approx_distinct_players_per_tournament(spark: SparkSession, tables_dir: str)
 
 # ----------------------------------------------------------------- kill facts and duels
 
-def csv_kill_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Season(spark, tables_dir).csv_facts
+def csv_kill_facts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    return _written(Season(spark, tables_dir).csv_facts, "csv_kill_facts", output)
 
 
-def nested_kill_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Season(spark, tables_dir).nested_facts
+def nested_kill_facts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    return _written(Season(spark, tables_dir).nested_facts, "nested_kill_facts", output)
 
 
 def reconcile_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,11 +194,17 @@ def duel_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duels.duel_win_rates(Season(spark, tables_dir).csv_facts)
 
 
-def duel_leaderboard(spark: SparkSession, tables_dir: str, min_total: int = duels.DEFAULT_MIN_TOTAL,
-                     limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
+def ranked_duelists(spark: SparkSession, tables_dir: str, min_total: int = duels.DEFAULT_MIN_TOTAL,
+                    limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
+    """The duel leaderboard, computed but not written."""
     s = Season(spark, tables_dir)
     rates = duels.duel_win_rates(s.csv_facts)
-    return duels.duel_leaderboard(rates, rosters.last_team(s.roster_table, s.t.players, s.t.teams), min_total, limit)
+    return duels.duel_leaderboard(rates, rosters.last_team(s.roster, s.t.players, s.t.teams), min_total, limit)
+
+
+def duel_leaderboard(spark: SparkSession, tables_dir: str, min_total: int = duels.DEFAULT_MIN_TOTAL,
+                     limit: int = duels.DEFAULT_LIMIT, output: str | None = None) -> DataFrame:
+    return _written(ranked_duelists(spark, tables_dir, min_total, limit), "duel_leaderboard", output)
 
 
 def weapon_category_duel_leaderboard(spark: SparkSession, tables_dir: str, category: str = duels.DEFAULT_DUEL_CATEGORY,
@@ -213,7 +212,7 @@ def weapon_category_duel_leaderboard(spark: SparkSession, tables_dir: str, categ
                                      limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
     s = Season(spark, tables_dir)
     return duels.weapon_category_duel_leaderboard(
-        s.csv_facts, rosters.last_team(s.roster_table, s.t.players, s.t.teams), category, min_total, limit)
+        s.csv_facts, rosters.last_team(s.roster, s.t.players, s.t.teams), category, min_total, limit)
 
 
 def rifle_duel_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,8 +268,13 @@ def approx_heavy_killers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- match documents
 
-def match_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.actions_table(MatchTables(spark, tables_dir).match_docs)
+def match_events_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The flat actions; purchases and position samples are written beside them."""
+    docs = MatchTables(spark, tables_dir).match_docs
+    root = output or scratch_path(spark, "match_events")
+    _written(kills.match_economies(docs), "match_events", f"{root}/purchases")
+    _written(kills.match_locations(docs), "match_events", f"{root}/samples")
+    return _written(events.actions_table(docs), "match_events", f"{root}/actions")
 
 
 def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,12 +350,12 @@ def approx_kill_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ----------------------------------------------------------------- feeds and audits
 
-def kill_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _kill_feed(MatchTables(spark, tables_dir))
+def kill_feed_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    return _split_feed(feeds.kill_feed(MatchTables(spark, tables_dir).kill_rows), "kill_feed", output, ["series_id"])
 
 
-def econ_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.econ_feed(MatchTables(spark, tables_dir).econ_rows).good
+def econ_feed_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    return _split_feed(feeds.econ_feed(MatchTables(spark, tables_dir).econ_rows), "econ_feed", output, None)
 
 
 def weapon_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,10 +436,6 @@ def duel_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.duel_strength_ratings(ratings.distinct_player_duels(Season(spark, tables_dir).csv_facts))
 
 
-def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratings.elo_ratings(ratings.nested_duel_sequence(Season(spark, tables_dir).nested_facts))
-
-
 def expected_kill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kills above expected from a model of duel wins on weapons, distance and loadout edge."""
     s = Season(spark, tables_dir)
@@ -474,7 +474,7 @@ def upsert_kill_facts(spark: SparkSession, tables_dir: str, table_path: str | No
 
 
 def land_series_incremental(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Land the collected kill lines of catalogue series under their series ids.
+    """Land the collected kill and purchase lines of catalogue series, as they are, under their series ids.
 
     Series already present under ``landing_root`` are skipped, so reruns and
     restarts land nothing twice.  Returns a manifest of the landing area:
@@ -483,63 +483,69 @@ def land_series_incremental(spark: SparkSession, tables_dir: str, landing_root:
     t = MatchTables(spark, tables_dir)
     root = landing_root or scratch_path(spark, "landing")
     catalogue_ids = catalogue.regional_catalogue(t.series, t.tournaments, t.regions).select("series_id").distinct()
-    collected = feeds.kill_feed(t.kill_rows).good.join(catalogue_ids, "series_id", "left_semi")
+    lines = t.kill_rows.unionByName(t.econ_rows, allowMissingColumns=True)
+    lines = lines.withColumns({"series_id": feeds.series_of_path("file_path"), "file_name": file_name("file_path")})
+    schema = lines.schema
     try:
-        landed = spark.read.parquet(root).select("series_id").distinct()
-    except AnalysisException:
-        # Nothing has been landed under this root yet.
-        landed = spark.createDataFrame([], "series_id long")
-    land_series(collected, root, landed)
-    return (spark.read.parquet(root).groupBy("series_id")
+        landed = spark.read.schema(schema).parquet(root).select("series_id").distinct()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        landed = spark.createDataFrame([], "series_id long")  # nothing has been landed under this root yet
+    land_series(lines.join(catalogue_ids, "series_id", "left_semi"), root, landed)
+    return (spark.read.schema(schema).parquet(root).groupBy("series_id")
             .agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines")))
 
 
 # ----------------------------------------------------------------- streaming
 
-def _stream_paths(spark: SparkSession, purpose: str) -> streaming.StreamPaths:
-    root = scratch_path(spark, purpose)
+# ``state`` names the folder of a job's progress and results; a call with the same one goes on where the last stopped.
+
+def _stream_paths(spark: SparkSession, purpose: str, state: str | None) -> streaming.StreamPaths:
+    root = state or scratch_path(spark, purpose)
     return streaming.StreamPaths(checkpoint=f"{root}/checkpoint", output=f"{root}/tables")
 
 
 def _arrivals(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return streaming.read_arrivals(spark, tables_dir, name, name_glob=f"{name}.parquet")
+    # As a pattern the path may be one file or a folder of part files.
+    return streaming.read_arrivals(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", name)
 
 
-def streaming_landing_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_landing_status(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     return streaming.landing_status(spark, _arrivals(spark, tables_dir, "landed_files"),
-                                    _stream_paths(spark, "landing_status"))
+                                    _stream_paths(spark, "landing_status", state))
 
 
-def daily_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_landing_counts(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     return streaming.daily_landing_counts(spark, _arrivals(spark, tables_dir, "landed_files"),
-                                          _stream_paths(spark, "daily_landing_counts"))
+                                          _stream_paths(spark, "daily_landing_counts", state))
 
 
 def streaming_pending_series(spark: SparkSession, tables_dir: str,
-                             url_template: str = landing.DEFAULT_URL_TEMPLATE) -> DataFrame:
+                             url_template: str = landing.DEFAULT_URL_TEMPLATE, state: str | None = None) -> DataFrame:
     t = MatchTables(spark, tables_dir)
     cat = catalogue.regional_catalogue(t.series, t.tournaments, t.regions)
     return streaming.pending_series(spark, _arrivals(spark, tables_dir, "landed_files"), cat,
-                                    _stream_paths(spark, "pending_series"), url_template)
+                                    _stream_paths(spark, "pending_series", state), url_template)
 
 
-def streaming_kill_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_kill_feed_ingest(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     return streaming.kill_feed_ingest(spark, _arrivals(spark, tables_dir, "kill_rows"),
-                                      _stream_paths(spark, "kill_feed_ingest"))
+                                      _stream_paths(spark, "kill_feed_ingest", state))
 
 
-def streaming_duel_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_duel_win_rates(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     return streaming.duel_win_rates(spark, _arrivals(spark, tables_dir, "kill_rows"), MatchTables(spark, tables_dir),
-                                    _stream_paths(spark, "duel_win_rates"))
+                                    _stream_paths(spark, "duel_win_rates", state))
 
 
 def streaming_duel_leaderboard(spark: SparkSession, tables_dir: str, min_total: int = duels.DEFAULT_MIN_TOTAL,
-                               limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
+                               limit: int = duels.DEFAULT_LIMIT, state: str | None = None) -> DataFrame:
     return streaming.duel_leaderboard(spark, _arrivals(spark, tables_dir, "kill_rows"),
-                                      MatchTables(spark, tables_dir), _stream_paths(spark, "duel_leaderboard"),
+                                      MatchTables(spark, tables_dir), _stream_paths(spark, "duel_leaderboard", state),
                                       min_total, limit)
 
 
-def streaming_match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_match_events(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     return streaming.match_events(spark, _arrivals(spark, tables_dir, "match_docs"),
-                                  _stream_paths(spark, "match_events"))
+                                  _stream_paths(spark, "match_events", state))

@@ -7,9 +7,8 @@ Design rules:
 * "First" and "latest" per key are aggregations of a struct, not windows, so
   they aggregate partially before the shuffle and a hot key (one team in 40% of
   the series) never lands whole in one task.
-* Derived tables are broadcast only after counting that they are small;
-  larger ones fall back to a shuffled join that adaptive execution can split.
-  Plain lookup scans are left to Spark's own size threshold.
+* No join carries a hint: Spark broadcasts by measured size, and adaptive
+  execution re-plans from the real sizes and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 KeySpec = Sequence[str | tuple[str, str]]
 
 
@@ -29,32 +25,6 @@ def _pairs(keys: KeySpec) -> list[tuple[str, str]]:
     return [(k, k) if isinstance(k, str) else (k[0], k[1]) for k in keys]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows, so checking a large table
-    stops early; a table above the bound is joined by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def fits_broadcast(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
-    """For several tables at once, whether each has at most ``max_rows`` rows.
-
-    The counts run as one job over a union, so subplans the tables share run
-    once; each branch stops after ``max_rows + 1`` rows.
-    """
-    if not tables:
-        return {}
-    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("__t")) for name, df in tables.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionAll(p)
-    counts = {r["__t"]: r["n"] for r in union.groupBy("__t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in tables}
-
-
 def join_on(left: DataFrame, right: DataFrame, keys: KeySpec, how: str = "inner",
             null_safe: bool = True) -> DataFrame:
     """Equi-join on named keys, keeping the left key columns only.
@@ -205,11 +175,12 @@ def key_set_difference(a: DataFrame, b: DataFrame, keys: Sequence[str], a_label:
                        label_name: str = "only_in") -> DataFrame:
     """Distinct keys present in exactly one of two tables, labelled by side.
 
-    One tagged union and one grouping: NULL keys group together, so missing
-    values compare equal, and the grouping aggregates partially.
+    Each side is reduced to its distinct keys first, which lets Spark drop the
+    joins and columns that only its other columns need.  NULL keys group
+    together, so missing values compare equal.
     """
-    tagged = (a.select(*keys, F.lit(a_label).alias("__side"))
-              .unionByName(b.select(*keys, F.lit(b_label).alias("__side"))))
+    tagged = (a.select(*keys).distinct().withColumn("__side", F.lit(a_label))
+              .unionByName(b.select(*keys).distinct().withColumn("__side", F.lit(b_label))))
     per_key = tagged.groupBy(*keys).agg(F.min("__side").alias("__lo"), F.max("__side").alias("__hi"))
     return (per_key.where(F.col("__lo") == F.col("__hi"))
             .select(*keys, F.col("__lo").alias(label_name)))

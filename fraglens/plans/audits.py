@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fraglens.operators.relational import (
     anti_join,
-    broadcast_if_small,
     join_on,
     last_per_key,
 )
@@ -37,7 +36,7 @@ def weapon_spellings(kill_lines: DataFrame, econ_lines: DataFrame, weapons: Data
            .unionByName(econ_lines.select(F.lit("econ").alias("source"), F.col("weapon").alias("raw"))))
     counted = raw.groupBy("source", "raw").agg(F.count(F.lit(1)).alias("n"))
     counted = counted.withColumn("normalized", normalized_weapon(F.col("raw")))
-    names = broadcast_if_small(weapons.select(F.col("weaponName").alias("__known")).distinct())
+    names = weapons.select(F.col("weaponName").alias("__known")).distinct()
     known = counted.join(names, counted["normalized"] == names["__known"], "left")
     return known.select("source", "raw", "normalized", "n",
                         F.coalesce(F.col("__known").isNotNull(), F.lit(False)).alias("known"))

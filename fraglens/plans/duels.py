@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.operators.relational import (
-    broadcast_if_small,
     first_per_key,
     join_on,
     lookup,
@@ -170,7 +169,7 @@ def kills_above_expected(facts: DataFrame, players: DataFrame, matchups: DataFra
     """
     armed = _armed(facts)
     rates = weapon_matchup_rates(facts) if matchups is None else matchups
-    rates = broadcast_if_small(rates.select("weapon", "opponent_weapon", "prop"))
+    rates = rates.select("weapon", "opponent_weapon", "prop")
     roles = F.array(
         F.struct(F.col("killer_id").alias("player_id"), F.col("killer_weapon").alias("weapon"),
                  F.col("victim_weapon").alias("opponent_weapon"), F.lit(1).alias("won")),

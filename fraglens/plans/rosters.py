@@ -80,13 +80,14 @@ def last_team(roster: DataFrame, players: DataFrame, teams: DataFrame) -> DataFr
 
 def latest_team_rosters(series_docs: DataFrame) -> DataFrame:
     """Each team's players in the team's highest-numbered series, over all documents."""
-    entries = player_sides(series_docs).where(F.col("player_id").isNotNull())
-    sides = series_teams(series_docs).where(F.col("team_id").isNotNull()).distinct()
-    on_team = join_on(entries, sides, ["series_id", "team_number"], "inner", null_safe=False)
+    sides = series_teams(series_docs).where(F.col("team_id").isNotNull())
     latest = sides.groupBy("team_id").agg(F.max("series_id").alias("series_id"))
-    return (join_on(on_team.select("team_id", "series_id", "player_id"), latest,
-                    ["team_id", "series_id"], "left_semi", null_safe=False)
-            .distinct())
+    # A player's side is read against the teams of the same document: two documents of one series may differ.
+    team = F.when(F.col("p.teamNumber") == 1, F.col("team1Id")).when(F.col("p.teamNumber") == 2, F.col("team2Id"))
+    on_team = series_docs.select("id", "team1Id", "team2Id", F.explode("playerStats").alias("p")).select(
+        team.alias("team_id"), F.col("id").alias("series_id"), F.col("p.playerId").alias("player_id"))
+    return (join_on(on_team.where(F.col("player_id").isNotNull()), latest, ["team_id", "series_id"], "left_semi",
+                    null_safe=False).distinct())
 
 
 def players_on_both_sides(series_docs: DataFrame) -> DataFrame:
@@ -109,23 +110,15 @@ def tournament_of_documents(series_docs: DataFrame, first_rows: DataFrame) -> Da
     return series_docs.join(events, series_docs["id"] == events["__sid"], "inner").drop("__sid")
 
 
-def approx_distinct_players_per_tournament(series_docs: DataFrame, first_rows: DataFrame,
-                                           rsd: float = 0.01, exact_below: int = 400) -> DataFrame:
-    """Estimated number of distinct players per tournament.
+def approx_distinct_players_per_tournament(series_docs: DataFrame, first_rows: DataFrame) -> DataFrame:
+    """Number of distinct players per tournament, counted exactly.
 
-    A HyperLogLog++ sketch per tournament gives the estimate; tournaments whose
-    estimate is below ``exact_below`` are counted exactly, which touches at most
-    that many distinct players each, so small counts are exact.
+    Players are made distinct before they are counted, so the work spreads by
+    tournament and player and a large tournament is no hot key.
     """
     docs = tournament_of_documents(series_docs, first_rows)
-    players = docs.select("event_id", F.inline("playerStats")).select(
-        "event_id", F.col("playerId").alias("player_id"))
-    estimate = players.groupBy("event_id").agg(F.approx_count_distinct("player_id", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < exact_below).select("event_id")
-    exact = (semi_join(players, small, ["event_id"])
-             .groupBy("event_id").agg(F.count_distinct("player_id").alias("exact")))
-    out = join_on(estimate, exact, ["event_id"], "left")
-    return out.select("event_id", F.coalesce("exact", "estimate").cast("bigint").alias("players"))
+    players = docs.select("event_id", F.inline("playerStats")).select("event_id", F.col("playerId").alias("player_id"))
+    return players.distinct().groupBy("event_id").agg(F.count("player_id").alias("players"))
 
 
 __all__ = [

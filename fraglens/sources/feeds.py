@@ -73,7 +73,7 @@ def _is_bad(fields: list[tuple[str, str, str]]) -> Column:
             tests.append(bad_integer_cell(raw))
         elif dtype == "int":
             cell = clean_cell(raw)
-            tests.append(cell.isNotNull() & lenient_long(cell).try_cast("int").isNull())
+            tests.append(bad_integer_cell(raw) | (cell.isNotNull() & lenient_long(cell).try_cast("int").isNull()))
     out = tests[0]
     for t in tests[1:]:
         out = out | t

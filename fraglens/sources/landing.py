@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from fraglens.functions.columns import file_name, parent_dir
 from fraglens.operators.relational import anti_join
 
-# Widest header the reader binds; cells beyond it are ignored.
-MAX_CSV_COLUMNS = 64
-
 
 def list_landing(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
     """One row per landed file: series_dir, file_name, bytes, landed_at, path.
@@ -47,8 +44,7 @@ def _cells(line: F.Column, width: int) -> F.Column:
     return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
 
 
-def read_csv_by_header(spark: SparkSession, root: str, name_glob: str, columns: list[str],
-                       width: int = MAX_CSV_COLUMNS) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, root: str, name_glob: str, columns: list[str]) -> DataFrame:
     """Lines of every matching CSV under ``root`` as ``file_path`` plus text cells.
 
     Each file's first line is its header.  Headers are found with one grouping
@@ -64,6 +60,8 @@ def read_csv_by_header(spark: SparkSession, root: str, name_glob: str, columns:
                     F.col("_metadata.file_block_start").alias("__block"),
                     F.monotonically_increasing_id().alias("__pos")))
     # The first line of a file is the first row read from the block at offset 0.
+    # The widest line bounds the widest header, whatever its quoting.
+    width = text.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     headers = (text.where(F.col("__block") == 0)
                .groupBy("file_path")
                .agg(F.min_by(F.struct("__pos", "value"), F.col("__pos")).alias("__h"))

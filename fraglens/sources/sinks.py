@@ -49,7 +49,9 @@ class SnapshotTable:
         """Number of the latest committed snapshot, or None for a new table."""
         try:
             row = self.spark.read.parquet(self._commits).agg(F.max("snapshot")).first()
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row is None else row[0]
 

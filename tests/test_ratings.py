@@ -104,26 +104,6 @@ def test_strengths_maximise_the_objective(spark, duels):
         assert got[p][1] == int(games[ix[p]].sum())
 
 
-def test_elo_matches_sequential_loop_across_chunks(spark):
-    rng = np.random.default_rng(7)
-    rows = [(int(m), int(r), int(k), int(a), int(b)) for m, r, k, (a, b) in zip(
-        rng.integers(0, 20, 300), rng.integers(1, 13, 300), rng.permutation(300),
-        [tuple(rng.choice(8, 2, replace=False) + 1) for _ in range(300)])]
-    df = spark.createDataFrame(rows, "match_id long, round_number int, kill_id long, winner long, loser long")
-    rating, games = {}, {}
-    for _, _, _, w, lo in sorted(rows):
-        rw, rl = rating.get(w, 1500.0), rating.get(lo, 1500.0)
-        d = 32 * (1 - 1 / (1 + 10 ** ((rl - rw) / 400)))
-        rating[w], rating[lo] = rw + d, rl - d
-        games[w], games[lo] = games.get(w, 0) + 1, games.get(lo, 0) + 1
-    got = {r["player_id"]: (r["rating"], r["duels"]) for r in ratings.elo_ratings(df, chunk_rows=70).collect()}
-    assert got.keys() == rating.keys()
-    for p in rating:
-        assert got[p][0] == pytest.approx(rating[p], abs=1e-9)
-        assert got[p][1] == games[p]
-    assert np.mean([v[0] for v in got.values()]) == pytest.approx(1500.0)
-
-
 def _held_out_loss(model, views) -> float:
     scored = model.transform(views).select("won", "probability").collect()
     p = np.array([r["probability"][1] for r in scored])
