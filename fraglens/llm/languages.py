@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,17 +74,31 @@ def _clusters(x: np.ndarray, n: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _sample(texts: DataFrame, per_language: int) -> DataFrame:
+    """``lang``, ``hash`` and ``text`` of the ``per_language`` texts of each language with the smallest hashes.
+
+    A bound on the hash, twice as wide as the number of different texts asks
+    for, leaves few rows to rank, however many there are.  The bounds are one
+    row per language, as few as the model holds, so they are broadcast.
+    """
+    hashed = texts.select("lang", "text", F.xxhash64("text").alias("hash"))
+    share = F.least(F.lit(1.0), F.lit(2.0 * per_language) / F.approx_count_distinct("hash"))
+    bounds = hashed.groupBy(F.col("lang").alias("of")).agg((share * 2.0 ** 64 - 2.0 ** 63).alias("bound"))
+    few = hashed.join(F.broadcast(bounds), (F.col("lang") == F.col("of")) & (F.col("hash") <= F.col("bound")))
+    ranked = few.groupBy("lang", "hash").agg(F.min("text").alias("text")).withColumn(
+        "place", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    return ranked.where(F.col("place") <= per_language).drop("place")
+
+
 def fit(labelled: DataFrame, per_language: int = 1000, clusters: int = 4, reach: float = 0.01) -> LanguageModel:
-    """Learn from up to ``per_language`` texts of every non-null ``lang``, picked by the hash of the text.
+    """Learn from up to ``per_language`` different texts of every non-null ``lang``, those with the smallest hashes.
 
     The sample is the bound of what the driver holds; texts without letters
     teach nothing.  ``reach`` is the share of a centroid's own texts that
     count as too far from it.
     """
-    texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS))
-    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
-    chosen = [row for lang in sorted(sizes) for row in texts.where(F.col("lang") == lang).select("lang", "text").orderBy(
-        F.xxhash64("text"), "text").limit(per_language).collect()]
+    chosen = _sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS)), per_language).collect()
+    chosen.sort(key=lambda row: (row["lang"], row["hash"]))
     if not chosen:
         empty = np.zeros(0)
         return LanguageModel(empty.astype(str), np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), empty)
@@ -92,7 +106,7 @@ def fit(labelled: DataFrame, per_language: int = 1000, clusters: int = 4, reach:
     counts = np.vstack(list(ngram_counts(pa.array([r["text"] for r in chosen]))))
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     x = _unit(np.log1p(counts) * weights)
-    groups = {lang: _clusters(x[langs == lang], clusters) for lang in sorted(sizes)}
+    groups = {lang: _clusters(x[langs == lang], clusters) for lang in sorted(set(langs.tolist()))}
     languages = np.array([lang for lang, centres in groups.items() for _ in centres])
     centroids = np.vstack(list(groups.values())).astype(np.float32)
     cosines = x @ centroids.T
