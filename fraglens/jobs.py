@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import file_name
-from fraglens.plans import audits, catalogue, duels, events, kills, landing, ratings, rosters
+from fraglens.plans import audits, catalogue, duels, events, kills, landing, ratings, rosters, rounds
 from fraglens.operators.relational import key_set_difference
 from fraglens.sources import feeds
 from fraglens.session import scratch_path
@@ -162,6 +162,11 @@ def latest_team_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rosters.latest_team_rosters(MatchTables(spark, tables_dir).series_docs)
 
 
+def player_team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's career as a sequence of stays with teams."""
+    return rosters.player_team_history(MatchTables(spark, tables_dir).series_docs)
+
+
 def players_on_both_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rosters.players_on_both_sides(MatchTables(spark, tables_dir).series_docs)
 
@@ -277,16 +282,18 @@ def match_events_table(spark: SparkSession, tables_dir: str, output: str | None
     return _written(events.actions_table(docs), "match_events", f"{root}/actions")
 
 
-def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = MatchTables(spark, tables_dir)
-    docs = t.match_docs_with(events=events.ENRICH_EVENT_FIELDS, economies=events.ENRICH_ECONOMY_FIELDS,
+def _enrichable(t: MatchTables) -> DataFrame:
+    return t.match_docs_with(events=events.ENRICH_EVENT_FIELDS, economies=events.ENRICH_ECONOMY_FIELDS,
                              locations=events.ENRICH_LOCATION_FIELDS)
-    return events.enriched_events(docs)
+
+
+def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.enriched_events(_enrichable(MatchTables(spark, tables_dir)))
 
 
 def scoped_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Season(spark, tables_dir)
-    return events.scoped_enriched_events(enriched_events(spark, tables_dir), s.bridge)
+    return events.enriched_events(events.scoped_documents(_enrichable(s.t), s.bridge))
 
 
 def weapon_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,6 +309,18 @@ def round_team_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.round_team_economy(_economies(t, "*"), t.series_docs)
 
 
+def players_remaining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every in-round action with the players each side still had at that moment."""
+    t = MatchTables(spark, tables_dir)
+    sides = rounds.match_sides(t.series_docs, _economies(t, ["playerId"]))
+    return rounds.players_remaining(_events(t, rounds.REMAINING_EVENT_FIELDS), sides)
+
+
+def trade_kills(spark: SparkSession, tables_dir: str, window_millis: int = 5000) -> DataFrame:
+    """How often each player's death is avenged within seconds, and how often they avenge others."""
+    return rounds.trade_kills(_events(MatchTables(spark, tables_dir), rounds.TRADE_EVENT_FIELDS), window_millis)
+
+
 def agent_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.agent_usage(_economies(MatchTables(spark, tables_dir), ["agentId", "playerId"]))
 
@@ -317,11 +336,14 @@ def location_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.location_grid_counts(samples)
 
 
-def _distances(t: MatchTables) -> DataFrame:
+def _distances(t: MatchTables, bridge: DataFrame | None = None) -> DataFrame:
+    """Duel distances, of the matches in ``bridge`` only if it is given."""
     docs = t.match_docs_with(
         events=["roundId", "roundNumber", "roundTimeMillis", "killId", "playerId", "referencePlayerId",
                 "damageType", "weaponId"],
         locations=["roundNumber", "roundTimeMillis", "playerId", "locationX", "locationY"])
+    if bridge is not None:
+        docs = events.scoped_documents(docs, bridge)
     return events.duel_distances(kills.match_events(docs), kills.match_locations(docs))
 
 
@@ -331,12 +353,12 @@ def duel_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distance_band_duel_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Season(spark, tables_dir)
-    return events.distance_band_duel_rates(s.nested_facts, _distances(s.t))
+    return events.distance_band_duel_rates(s.nested_facts, _distances(s.t, s.bridge))
 
 
 def player_distance_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Season(spark, tables_dir)
-    return duels.player_distance_win_rates(s.nested_facts, _distances(s.t))
+    return duels.player_distance_win_rates(s.nested_facts, _distances(s.t, s.bridge))
 
 
 def approx_duel_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,11 +461,23 @@ def duel_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expected_kill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kills above expected from a model of duel wins on weapons, distance and loadout edge."""
     s = Season(spark, tables_dir)
-    contexts = ratings.duel_contexts(s.nested_facts, _distances(s.t),
+    contexts = ratings.duel_contexts(s.nested_facts, _distances(s.t, s.bridge),
                                      _economies(s.t, ["roundId", "playerId", "loadoutValue"]))
     return ratings.expected_kill_model(contexts, s.t.players)
 
 
+def expected_kill_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every practice duel with its predicted outcome; every fifth match is kept from training."""
+    docs = MatchTables(spark, tables_dir).match_docs_with(
+        events=["roundId", "roundNumber", "roundTimeMillis", "killId", "playerId", "referencePlayerId", "damageType",
+                "weaponId"],
+        economies=["roundId", "playerId", "weaponId", "loadoutValue"],
+        locations=["roundNumber", "roundTimeMillis", "playerId", "locationX", "locationY"], name="scrim_docs")
+    practice = ratings.practice_duels(events.duel_distances(kills.match_events(docs), kills.match_locations(docs)),
+                                      kills.match_economies(docs))
+    return ratings.scored_duels(_written(practice, "practice_duels", None))
+
+
 # ----------------------------------------------------------------- merges and landing
 
 def catalogue_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

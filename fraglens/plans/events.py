@@ -88,9 +88,9 @@ def enriched_events(match_docs: DataFrame) -> DataFrame:
     return placed.select(*ENRICHED_COLUMNS)
 
 
-def scoped_enriched_events(enriched: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Enriched actions of matches some in-scope series lists, each row once."""
-    return semi_join(enriched, bridge.select("match_id"), ["match_id"], null_safe=False)
+def scoped_documents(match_docs: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Documents of matches some in-scope series lists, each once, so that only these are flattened."""
+    return semi_join(match_docs, bridge.select("match_id"), [("id", "match_id")], null_safe=False)
 
 
 def weapon_mismatch(enriched: DataFrame) -> DataFrame:

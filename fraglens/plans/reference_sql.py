@@ -357,6 +357,48 @@ SELECT match_id, player_id, CAST(sum(k) AS BIGINT) AS kills, CAST(sum(dd) AS BIG
        CAST(sum(p) AS BIGINT) AS plants, CAST(sum(f) AS BIGINT) AS defuses
 FROM parts WHERE player_id IS NOT NULL GROUP BY match_id, player_id"""
 
+TRADE_KILLS_SQL = f"""WITH {_ALL_EVENTS},
+k AS (SELECT DISTINCT match_id AS m, roundId AS r, roundTimeMillis AS t, playerId AS killer, referencePlayerId AS victim
+      FROM all_ev WHERE eventType = 'kill' AND match_id IS NOT NULL AND roundId IS NOT NULL AND roundTimeMillis IS NOT NULL
+        AND playerId <> referencePlayerId),
+pairs AS (SELECT a.m, a.r, a.t AS died_at, a.killer, a.victim, b.t AS avenged_at, b.killer AS avenger
+          FROM k a JOIN k b ON a.m = b.m AND a.r = b.r AND b.victim = a.killer AND b.t > a.t AND b.t <= a.t + 5000),
+died AS (SELECT victim AS player_id, count(*) AS n FROM k GROUP BY 1),
+avenged AS (SELECT victim AS player_id, count(*) AS n FROM (SELECT DISTINCT m, r, died_at, killer, victim FROM pairs) GROUP BY 1),
+avengers AS (SELECT avenger AS player_id, count(*) AS n FROM (SELECT DISTINCT m, r, avenged_at, avenger, killer FROM pairs) GROUP BY 1)
+SELECT p.player_id, coalesce(d.n, 0) AS deaths, coalesce(a.n, 0) AS traded_deaths, coalesce(g.n, 0) AS trade_kills,
+       coalesce(a.n, 0) / d.n AS traded_share
+FROM (SELECT killer AS player_id FROM k UNION SELECT victim FROM k) p LEFT JOIN died d USING (player_id)
+LEFT JOIN avenged a USING (player_id) LEFT JOIN avengers g USING (player_id)"""
+
+PLAYERS_REMAINING_SQL = f"""WITH {_ALL_EVENTS},
+stats AS (SELECT DISTINCT m.id AS match_id, p.playerId AS player, p.teamNumber AS side
+          FROM (SELECT unnest(matches) AS m, playerStats FROM series_docs) s, unnest(s.playerStats) AS u(p)),
+bought AS (SELECT DISTINCT id AS match_id, e.playerId AS player FROM match_docs, unnest(economies) AS u(e)),
+sides AS (SELECT * FROM stats JOIN bought USING (match_id, player) WHERE side IN (1, 2)),
+numbered AS (SELECT row_number() OVER () AS row_id, * FROM all_ev),
+alive AS (SELECT n.row_id, s.side, count(*) AS members, count(*) FILTER (WHERE NOT EXISTS (
+            SELECT 1 FROM all_ev k WHERE k.eventType = 'kill' AND k.match_id = n.match_id AND k.roundId = n.roundId
+              AND k.referencePlayerId = s.player AND k.roundTimeMillis < n.roundTimeMillis)) AS n
+          FROM numbered n JOIN sides s ON s.match_id = n.match_id
+          WHERE n.roundId IS NOT NULL AND n.roundTimeMillis IS NOT NULL GROUP BY 1, 2)
+SELECT n.match_id, n.roundId AS round_id, n.roundNumber AS round_number, n.roundTimeMillis AS round_time_millis,
+       n.eventType AS event_type, n.playerId AS player_id, n.referencePlayerId AS reference_player_id, n.killId AS kill_id,
+       n.bombId AS bomb_id, a.n AS team1_remaining, b.n AS team2_remaining, a.n - b.n AS differential
+FROM numbered n LEFT JOIN alive a ON a.row_id = n.row_id AND a.side = 1 LEFT JOIN alive b ON b.row_id = n.row_id AND b.side = 2"""
+
+PLAYER_TEAM_HISTORY_SQL = """WITH entries AS (
+  SELECT id AS series_id, p.playerId AS player_id, CASE p.teamNumber WHEN 1 THEN team1Id WHEN 2 THEN team2Id END AS team_id
+  FROM series_docs, unnest(playerStats) AS u(p)),
+played AS (SELECT player_id, series_id, min(team_id) AS team_id FROM entries
+           WHERE player_id IS NOT NULL AND series_id IS NOT NULL AND team_id IS NOT NULL GROUP BY 1, 2),
+runs AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY series_id)
+                 - row_number() OVER (PARTITION BY player_id, team_id ORDER BY series_id) AS run FROM played),
+stays AS (SELECT player_id, team_id, run, min(series_id) AS first_series_id, max(series_id) AS last_series_id,
+                 count(*) AS series FROM runs GROUP BY 1, 2, 3)
+SELECT player_id, CAST(row_number() OVER (PARTITION BY player_id ORDER BY first_series_id) AS INTEGER) AS stay, team_id,
+       first_series_id, last_series_id, series FROM stays"""
+
 OPENING_DUELS_SQL = f"""WITH {_ALL_EVENTS},
 k AS (SELECT DISTINCT match_id, roundId, roundTimeMillis, killId, playerId, referencePlayerId FROM all_ev
       WHERE killId IS NOT NULL AND damageType = 'weapon' AND roundTimeMillis IS NOT NULL),
@@ -624,6 +666,9 @@ def reference_sql() -> dict[str, str]:
         "location_grid_counts": LOCATION_GRID_COUNTS_SQL,
         "player_match_box_scores": PLAYER_MATCH_BOX_SCORES_SQL,
         "opening_duels": OPENING_DUELS_SQL,
+        "trade_kills": TRADE_KILLS_SQL,
+        "players_remaining": PLAYERS_REMAINING_SQL,
+        "player_team_history": PLAYER_TEAM_HISTORY_SQL,
         "kill_feed_table": KILL_FEED_TABLE_SQL,
         "streaming_kill_feed_ingest": KILL_FEED_TABLE_SQL,
         "econ_feed_table": ECON_FEED_TABLE_SQL,

@@ -6,7 +6,7 @@ entry per player per match with the side (1 or 2) the player was on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.operators.relational import (
@@ -126,3 +126,25 @@ __all__ = [
     "player_series_counts", "player_sides", "players_on_both_sides", "scoped_documents",
     "series_matches", "series_roster", "series_teams", "series_teams_wide", "tournament_of_documents",
 ]
+
+
+def player_team_history(series_docs: DataFrame) -> DataFrame:
+    """Each player's stays with teams, in the order of series ids.
+
+    A stay is a longest run of series with one team; series the player missed,
+    or without a team for them, do not end it.  If documents of one series
+    disagree, the smallest team id counts.
+    """
+    sides = F.array(F.struct(F.lit(1).alias("side"), F.col("team1Id").alias("team_id")),
+                    F.struct(F.lit(2).alias("side"), F.col("team2Id").alias("team_id")))
+    entries = series_docs.select(F.col("id").alias("series_id"), sides.alias("sides"),
+                                 F.explode(F.array_distinct("playerStats")).alias("p")).select(
+        "series_id", F.col("p.playerId").alias("player_id"),
+        F.filter("sides", lambda s: s["side"] == F.col("p.teamNumber"))[0]["team_id"].alias("team_id"))
+    played = entries.dropna().groupBy("player_id", "series_id").agg(F.min("team_id").alias("team_id"))
+    career = Window.partitionBy("player_id").orderBy("series_id")
+    moved = played.withColumn("moved", F.coalesce(F.lag("team_id").over(career) != F.col("team_id"), F.lit(True)))
+    stays = moved.withColumn("stay", F.sum(F.col("moved").cast("int")).over(career).cast("int"))
+    return stays.groupBy("player_id", "stay", "team_id").agg(
+        F.min("series_id").alias("first_series_id"), F.max("series_id").alias("last_series_id"),
+        F.count(F.lit(1)).alias("series"))

@@ -108,15 +108,15 @@ class MatchTables:
     def match_docs(self) -> DataFrame:
         return self.table("match_docs")
 
-    def match_docs_with(self, events=None, economies=None, locations=None) -> DataFrame:
-        """Match documents read with only the named child fields.
+    def match_docs_with(self, events=None, economies=None, locations=None, name: str = "match_docs") -> DataFrame:
+        """Match documents (or the practice matches of ``scrim_docs``) read with only the named child fields.
 
         Passing the narrow schema to the reader keeps the Parquet scan to the
         leaf columns a job uses, even when it explodes an array and reads
         several of its fields.
         """
         return self.spark.read.schema(match_docs_schema(events, economies, locations)).parquet(
-            self.path("match_docs"))
+            self.path(name))
 
     @property
     def kill_rows(self) -> DataFrame:

@@ -150,3 +150,44 @@ def test_expected_kill_model_scores_every_armed_duel(spark, sf001):
     assert rows and sum(r["duels"] for r in rows) == 2 * sum(r["wins"] for r in rows)
     # With an intercept the fitted probabilities sum to the observed wins.
     assert sum(r["kills_above_expected"] for r in rows) == pytest.approx(0.0, abs=1e-3)
+
+
+def test_expected_kill_model_learns_from_distance_alone(spark):
+    # Made-up duels with equal loadouts: the shotgun wins nine in ten up close and one in ten from afar.
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(2000):
+        near = bool(rng.random() < 0.5)
+        shotgun_wins = rng.random() < (0.9 if near else 0.1)
+        weapons = ("judge", "vandal") if shotgun_wins else ("vandal", "judge")
+        rows.append((i, i, i, 1, 2, *weapons, 400.0 if near else 2400.0, 3000, 3000))
+    contexts = spark.createDataFrame(rows, "kill_id long, match_id long, round_id long, killer_id long, "
+                                           "victim_id long, killer_weapon string, victim_weapon string, "
+                                           "distance double, killer_loadout long, victim_loadout long")
+    model = ratings.fit_expected_kill_model(ratings.duel_perspectives(contexts.where("kill_id % 5 <> 0")))
+    assert _held_out_loss(model, ratings.duel_perspectives(contexts.where("kill_id % 5 = 0"))) < 0.45
+
+
+def test_practice_duels_are_scored_on_matches_never_seen(spark, sf001, odd):
+    from fraglens import jobs
+    for folder in (sf001, odd):
+        rows = jobs.expected_kill_model_scores(spark, folder).collect()
+        assert all(0 < r["p_a"] < 1 and r["player_a"] < r["player_b"] for r in rows)
+        unseen = [r["p_a"] if r["a_won"] else 1 - r["p_a"] for r in rows if r["match_id"] % 5 == 0]
+        assert all(r["held_out"] == (r["match_id"] % 5 == 0) for r in rows)
+        assert -np.mean(np.log(unseen)) < 0.605
+
+
+def test_scored_duels_are_symmetric_and_ignore_held_out_outcomes(spark):
+    schema = ("match_id long, kill_id long, player_a long, player_b long, weapon_a long, weapon_b long, band long, "
+              "loadout_edge long, a_won boolean")
+    rows = [(m, m, 1, 2, m % 3, (m + 1) % 3, m % 2, 100 * (m % 7) - 300, m % 4 < 2) for m in range(1, 60)]
+    swapped = [(m, k, a, b, wb, wa, band, -edge, not won) for m, k, a, b, wa, wb, band, edge, won in rows if m % 5 == 0]
+    chances = lambda data: {(r["kill_id"], r["weapon_a"]): r["p_a"] for r in ratings.scored_duels(
+        spark.createDataFrame(data, schema).coalesce(1)).collect() if r["held_out"]}
+    plain = chances(rows)
+    other = chances([r for r in rows if r[0] % 5] + swapped)
+    for (kill, weapon), p in plain.items():
+        assert other[kill, (weapon + 1) % 3] == pytest.approx(1 - p, abs=1e-9)
+    assert {r["p_a"] for r in ratings.scored_duels(spark.createDataFrame(rows[4:5], schema)).collect()} == {0.5}
+    assert ratings.scored_duels(spark.createDataFrame([], schema)).collect() == []
