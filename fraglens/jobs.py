@@ -20,7 +20,7 @@ from fraglens.operators.relational import key_set_difference
 from fraglens.sources import feeds
 from fraglens.session import scratch_path
 from fraglens.sources.landing import land_series
-from fraglens.sources.sinks import SnapshotTable, write_table
+from fraglens.sources.sinks import Releases, SnapshotTable, write_table
 from fraglens.sources.tables import MatchTables, source_order
 from fraglens.streaming import jobs as streaming
 
@@ -480,6 +480,24 @@ def expected_kill_model_scores(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ----------------------------------------------------------------- merges and landing
 
+def season_release(spark: SparkSession, tables_dir: str, region: str = catalogue.DEFAULT_REGION,
+                   exclude: str = catalogue.DEFAULT_SEASON_EXCLUDE, output: str | None = None) -> DataFrame:
+    """Build a season's tables, each from those written before it, publish them together and return the manifest."""
+    release = Releases(spark, output or scratch_path(spark, "season_release"))
+    t = MatchTables(spark, tables_dir)
+    s = Season(spark, tables_dir, release.add("season_scope", catalogue.season_scope(t.series, t.tournaments, t.regions,
+                                                                                     region, exclude)))
+    s.roster = release.add("series_roster", s.roster)
+    s.bridge = release.add("series_matches", s.bridge)
+    last_teams = release.add("last_team", rosters.last_team(s.roster, t.players, t.teams))
+    nested = release.add("nested_kill_facts", s.nested_facts)
+    facts = release.add("csv_kill_facts", s.csv_facts)
+    release.add("reconcile_rounds", kills.reconcile_rounds(facts, nested))
+    rates = release.add("duel_win_rates", duels.duel_win_rates(facts))
+    release.add("duel_leaderboard", duels.duel_leaderboard(rates, last_teams))
+    return release.publish().select("table_name", "rows")
+
+
 def catalogue_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the catalogue scrapes into the series dimension at ``table_path``.
 

@@ -10,6 +10,7 @@ next run rewrites the same snapshot number and nothing is counted twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,60 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+class Releases:
+    """Sets of tables published together under one folder.
+
+    The tables of a release are written to a folder of their own that no
+    reader knows yet.  One manifest file, added last, publishes them all; a
+    run that fails before leaves the previous release as the latest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._draft = f"tables/{uuid.uuid4().hex}"
+        self._rows: dict[str, int] = {}
+
+    def manifest(self) -> DataFrame | None:
+        """``table_name``, ``rows`` and ``folder`` of the latest release, None before the first."""
+        manifests = _read_if_there(self.spark, f"{self.path}/manifests")
+        if manifests is None:
+            return None
+        latest = manifests.agg(F.max("release")).first()[0]
+        return manifests.where(F.col("release") == latest).select("table_name", "rows", "folder")
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the latest release."""
+        folder = self.manifest().where(F.col("table_name") == name).first()["folder"]
+        return self.spark.read.parquet(f"{self.path}/{folder}/{name}")
+
+    def add(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of the next release and read it back."""
+        path = f"{self.path}/{self._draft}/{name}"
+        write_table(df, path, mode="errorifexists")
+        written = self.spark.read.schema(df.schema).parquet(path)
+        self._rows[name] = written.count()
+        return written
+
+    def publish(self) -> DataFrame:
+        """Make all added tables the latest release and return its manifest."""
+        manifests = _read_if_there(self.spark, f"{self.path}/manifests")
+        number = 0 if manifests is None else manifests.agg(F.max("release")).first()[0] + 1
+        rows = [(number, name, n, self._draft) for name, n in self._rows.items()]
+        self.spark.createDataFrame(rows, "release long, table_name string, rows long, folder string").coalesce(
+            1).write.mode("append").parquet(f"{self.path}/manifests")
+        return self.manifest()
+
+
 class SnapshotTable:
     """A keyed table updated by merges, one committed snapshot per merge."""
 
@@ -47,13 +102,8 @@ class SnapshotTable:
 
     def latest_snapshot(self) -> int | None:
         """Number of the latest committed snapshot, or None for a new table."""
-        try:
-            row = self.spark.read.parquet(self._commits).agg(F.max("snapshot")).first()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return None if row is None else row[0]
+        commits = _read_if_there(self.spark, self._commits)
+        return None if commits is None else commits.agg(F.max("snapshot")).first()[0]
 
     def current(self) -> DataFrame | None:
         n = self.latest_snapshot()

@@ -11,6 +11,7 @@ from fraglens import jobs
 from fraglens.plans.rosters import latest_team_rosters
 from fraglens.sources.feeds import kill_feed
 from fraglens.sources.landing import read_csv_by_header
+from fraglens.sources.sinks import Releases
 
 
 def test_header_of_any_width(spark, scratch):
@@ -61,3 +62,28 @@ def test_rosters_read_sides_inside_each_document(spark):
     docs = spark.createDataFrame([(1, 10, 20, [(5, 1), (6, 2)]), (1, 30, 40, [(7, 1), (8, 2)])],
                                  "id long, team1Id long, team2Id long, playerStats array<struct<playerId:long,teamNumber:int>>")
     assert {(r["team_id"], r["player_id"]) for r in latest_team_rosters(docs).collect()} == {(10, 5), (20, 6), (30, 7), (40, 8)}
+
+
+def test_season_release_holds_every_table_and_repeats_its_manifest(spark, sf001, scratch):
+    first = {r["table_name"]: r["rows"] for r in jobs.season_release(spark, sf001, output=scratch).collect()}
+    assert len(first) == 9
+    release = Releases(spark, scratch)
+    for name, rows in first.items():
+        alone, published = getattr(jobs, name)(spark, sf001), release.read(name)
+        assert published.columns == alone.columns
+        assert published.count() == rows and published.exceptAll(alone).isEmpty() and alone.count() == rows, name
+    assert {r["table_name"]: r["rows"] for r in jobs.season_release(spark, sf001, output=scratch).collect()} == first
+
+
+def test_failed_release_leaves_the_previous_one(spark, scratch):
+    release = Releases(spark, scratch)
+    assert release.manifest() is None
+    release.add("numbers", spark.range(3))
+    release.add("none", spark.range(0))
+    assert {(r["table_name"], r["rows"]) for r in release.publish().collect()} == {("numbers", 3), ("none", 0)}
+    broken = Releases(spark, scratch)
+    broken.add("numbers", spark.range(9))
+    with pytest.raises(Exception, match="made to fail"):
+        broken.add("none", spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")))
+    assert Releases(spark, scratch).read("numbers").count() == 3
+    assert Releases(spark, scratch).read("none").count() == 0
