@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +81,7 @@ def _kill_feed(t: MatchTables) -> DataFrame:
 
 
 def _written(df: DataFrame, purpose: str, output: str | None, partition_by: list[str] | None = None) -> DataFrame:
-    """``df`` written to ``output`` (default: a fresh folder in the shared one) and read back."""
+    """``df`` written to the new folder ``output`` (default: one in the shared checkpoint folder) and read back."""
     path = output or scratch_path(df.sparkSession, purpose)
     write_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
@@ -537,15 +536,8 @@ def land_series_incremental(spark: SparkSession, tables_dir: str, landing_root:
     catalogue_ids = catalogue.regional_catalogue(t.series, t.tournaments, t.regions).select("series_id").distinct()
     lines = t.kill_rows.unionByName(t.econ_rows, allowMissingColumns=True)
     lines = lines.withColumns({"series_id": feeds.series_of_path("file_path"), "file_name": file_name("file_path")})
-    schema = lines.schema
-    try:
-        landed = spark.read.schema(schema).parquet(root).select("series_id").distinct()
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        landed = spark.createDataFrame([], "series_id long")  # nothing has been landed under this root yet
-    land_series(lines.join(catalogue_ids, "series_id", "left_semi"), root, landed)
-    return (spark.read.schema(schema).parquet(root).groupBy("series_id")
+    land_series(lines.join(catalogue_ids, "series_id", "left_semi"), root)
+    return (spark.read.schema(lines.schema).parquet(root).groupBy("series_id")
             .agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fraglens.functions.columns import file_name, parent_dir
 from fraglens.operators.relational import anti_join
+from fraglens.sources.sinks import read_if_there
 
 
 def list_landing(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
@@ -78,16 +79,17 @@ def read_csv_by_header(spark: SparkSession, root: str, name_glob: str, columns:
     return data.select("file_path", *picked)
 
 
-def land_series(collected: DataFrame, landing_root: str, landed_ids: DataFrame,
-                key: str = "series_id") -> DataFrame:
+def land_series(collected: DataFrame, landing_root: str, key: str = "series_id") -> DataFrame:
     """Write collected rows of series not yet landed under ``<landing_root>/series_id=<id>``.
 
-    ``landed_ids`` holds the ids already present (a listing or manifest).  The
-    write uses dynamic partition overwrite: each series directory appears only
-    when the job commits, and a rerun after a stop rewrites exactly the series it
-    had not finished.  Returns the rows that were landed.
+    A series counts as landed when its directory is there.  Dynamic partition
+    overwrite makes each directory appear whole and only when the job commits,
+    so a rerun after a stop lands exactly the series that were not finished;
+    directories already there are never written.  Returns the rows that were
+    landed.
     """
-    pending = anti_join(collected, landed_ids.select(key).distinct(), [key])
+    landed = read_if_there(collected.sparkSession, landing_root, collected.schema)
+    pending = collected if landed is None else anti_join(collected, landed.select(key).distinct(), [key])
     # Rebalancing by the series id gathers each series into few files, while
     # adaptive execution splits a series too large for one task and merges
     # small ones.

@@ -1,11 +1,10 @@
-"""Writing results: plain tables and merge-by-key snapshot tables.
-
-A :class:`SnapshotTable` keeps every merge as a new immutable snapshot folder
-and records committed snapshots in a small commit log next to it.  A merge
-reads the latest committed snapshot, combines it with the new rows, keeps one
-row per key by an explicit order, and commits the result as the next
-snapshot.  A run stopped before its commit leaves the log unchanged, so the
-next run rewrites the same snapshot number and nothing is counted twice.
+"""Writing results: plain tables, releases and merge-by-key snapshot tables.
+
+Nothing here replaces or removes files that are already there.  Every write
+goes to a folder of its own, and a small log added afterwards makes it the
+current one, so a reader finds either the old or the new result, and a run
+stopped before its log entry changes nothing.  Folders that the log no longer
+names stay for their readers until the owner of the storage expires them.
 """
 
 from __future__ import annotations
@@ -13,28 +12,30 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from fraglens.operators.relational import last_per_key
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a result as Parquet, optionally partitioned by columns."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+    """Write a result as Parquet to a new folder, optionally partitioned by columns; an existing folder is an error."""
     if partition_by:
         # Few files per partition value; adaptive execution splits a hot value.
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode(mode)
+    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, None if nothing is there."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -57,7 +58,7 @@ class Releases:
 
     def manifest(self) -> DataFrame | None:
         """``table_name``, ``rows`` and ``folder`` of the latest release, None before the first."""
-        manifests = _read_if_there(self.spark, f"{self.path}/manifests")
+        manifests = read_if_there(self.spark, f"{self.path}/manifests")
         if manifests is None:
             return None
         latest = manifests.agg(F.max("release")).first()[0]
@@ -71,14 +72,14 @@ class Releases:
     def add(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table of the next release and read it back."""
         path = f"{self.path}/{self._draft}/{name}"
-        write_table(df, path, mode="errorifexists")
+        write_table(df, path)
         written = self.spark.read.schema(df.schema).parquet(path)
         self._rows[name] = written.count()
         return written
 
     def publish(self) -> DataFrame:
         """Make all added tables the latest release and return its manifest."""
-        manifests = _read_if_there(self.spark, f"{self.path}/manifests")
+        manifests = read_if_there(self.spark, f"{self.path}/manifests")
         number = 0 if manifests is None else manifests.agg(F.max("release")).first()[0] + 1
         rows = [(number, name, n, self._draft) for name, n in self._rows.items()]
         self.spark.createDataFrame(rows, "release long, table_name string, rows long, folder string").coalesce(
@@ -87,50 +88,61 @@ class Releases:
 
 
 class SnapshotTable:
-    """A keyed table updated by merges, one committed snapshot per merge."""
+    """A keyed table updated by merges that rewrite only the part of it they touch.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Rows lie in buckets by a hash of their key.  A merge reads the current
+    rows of the buckets its updates fall into, writes those buckets to a new
+    folder, and then logs one entry per bucket naming that folder.  ``buckets``
+    is fixed by the first merge; later ones take it from the log.
+    """
+
+    LOG = "snapshot long, bucket int, buckets int, folder string"
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.path}/commits"
+    def _entries(self) -> list:
+        """The latest log entry of every bucket."""
+        log = read_if_there(self.spark, f"{self.path}/commits", self.LOG)
+        if log is None:
+            return []
+        return log.groupBy("bucket").agg(F.max_by(F.struct("snapshot", "buckets", "folder"), "snapshot").alias("e")).select(
+            "bucket", "e.*").collect()
 
-    def _snapshot_path(self, n: int) -> str:
-        return f"{self.path}/snapshots/snapshot={n}"
+    def _read(self, entries: list, schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{e['folder']}/__bucket={e['bucket']}" for e in entries]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def latest_snapshot(self) -> int | None:
-        """Number of the latest committed snapshot, or None for a new table."""
-        commits = _read_if_there(self.spark, self._commits)
-        return None if commits is None else commits.agg(F.max("snapshot")).first()[0]
-
-    def current(self) -> DataFrame | None:
-        n = self.latest_snapshot()
-        return None if n is None else self.spark.read.parquet(self._snapshot_path(n))
+        """Number of the latest merge that changed the table, or None for a new table."""
+        return max((e["snapshot"] for e in self._entries()), default=None)
 
     def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[Column],
               updates_first: bool = False) -> DataFrame:
-        """Merge ``updates`` by ``keys``; per key the row largest in ``order`` wins.
+        """Merge ``updates`` by ``keys`` and return the whole table; per key the row largest in ``order`` wins.
 
         With ``updates_first`` any update replaces the existing row of its key
         (later deliveries win), ``order`` then only ranks rows within the
         update.  Otherwise ``order`` decides across both, and an update wins a
         tie, so reapplying the same rows changes nothing either way.
         """
-        n = self.latest_snapshot()
-        columns = updates.columns
-        incoming = updates.select(*columns, F.lit(1).alias("__rank"))
-        if n is None:
-            combined = incoming
-        else:
-            existing = self.spark.read.parquet(self._snapshot_path(n)).select(*columns)
-            combined = existing.select(*columns, F.lit(0).alias("__rank")).unionByName(incoming)
+        entries = self._entries()
+        buckets = entries[0]["buckets"] if entries else self.buckets
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        combined = updates.withColumn("__rank", F.lit(1))
+        if entries:
+            touched = {r[0] for r in updates.select(bucket).distinct().collect()}  # at most ``buckets`` numbers
+            existing = self._read([e for e in entries if e["bucket"] in touched], updates.schema)
+            combined = existing.withColumn("__rank", F.lit(0)).unionByName(combined)
         ranking = [F.col("__rank"), *order] if updates_first else [*order, F.col("__rank")]
-        merged = last_per_key(combined, list(keys), ranking).select(*columns)
-        target = 0 if n is None else n + 1
-        merged.write.mode("overwrite").parquet(self._snapshot_path(target))
-        commit = self.spark.range(1).select(F.lit(target).alias("snapshot"),
-                                            F.current_timestamp().alias("committed_at"))
-        commit.write.mode("append").parquet(self._commits)
-        return self.spark.read.parquet(self._snapshot_path(target))
+        merged = last_per_key(combined, list(keys), ranking).select(*updates.columns, bucket.alias("__bucket"))
+        folder = f"snapshots/{uuid.uuid4().hex}"
+        write_table(merged, f"{self.path}/{folder}", ["__bucket"])
+        snapshot = max((e["snapshot"] for e in entries), default=-1) + 1
+        written = self.spark.read.schema(merged.schema).parquet(f"{self.path}/{folder}").select("__bucket").distinct()
+        written.select(F.lit(snapshot).cast("long").alias("snapshot"), F.col("__bucket").alias("bucket"),
+                       F.lit(buckets).alias("buckets"), F.lit(folder).alias("folder")).coalesce(1).write.mode(
+            "append").parquet(f"{self.path}/commits")
+        return self._read(self._entries(), updates.schema)

@@ -1,17 +1,15 @@
 """Incremental jobs on Structured Streaming.
 
-Every job reads arriving files of one table as a stream, keeps its progress
-and aggregation state in a checkpoint folder, and publishes its result table
-from ``foreachBatch``.  Publishing is idempotent per micro-batch: aggregate
-results are rewritten whole, appended rows land in a folder named by the
-batch id with dynamic partition overwrite, so a batch replayed after a stop
-replaces its own output instead of adding to it.  No watermark is set where
-late rows must still count.
-
-``run_until_caught_up`` drives a job with ``Trigger.AvailableNow``: it
-processes everything that has arrived and stops, which is how a scheduled
-incremental run works; a long-running service uses a processing-time trigger
-with the same job.
+Every job reads arriving files of one table as a stream and keeps its progress
+and aggregation state in a checkpoint folder.  A job that keeps an aggregate
+current publishes it whole after every micro-batch, as a new release: readers
+find the previous one until the next is complete, and a batch replayed after a
+stop publishes the same result again.  A job that appends rows uses Spark's
+Parquet sink, whose own log counts every batch exactly once; read its tables
+with Spark.  No watermark is set where late rows must still count.
+
+Jobs run with ``Trigger.AvailableNow``: they process everything that has
+arrived and stop, which is how a scheduled incremental run works.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from fraglens import schemas
 from fraglens.operators.iterative import cut_lineage
 from fraglens.plans import catalogue, duels, events, kills, landing, rosters
 from fraglens.sources import feeds
+from fraglens.sources.sinks import Releases
 from fraglens.sources.tables import MatchTables
 
 
@@ -51,21 +50,32 @@ def read_arrivals(spark: SparkSession, source_dir: str, name: str, name_glob: st
     return reader.parquet(source_dir)
 
 
-def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                        output_mode: str = "update") -> None:
-    """Process every arrived file once, resuming from ``checkpoint``, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+def kept_current(spark: SparkSession, state: DataFrame, result: Callable[[DataFrame], DataFrame], paths: StreamPaths,
+                 name: str) -> DataFrame:
+    """Process every arrived file once, publishing ``result(state)`` after each micro-batch; return the latest.
 
+    Before anything has arrived, the result of an empty state is published.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        release = Releases(batch.sparkSession, paths.table(name))
+        release.add(name, result(batch))
+        release.publish()
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    (state.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", paths.checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    published = Releases(spark, paths.table(name))
+    if published.manifest() is None:
+        publish(spark.createDataFrame([], state.schema), 0)
+    return published.read(name)
 
 
-def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def appended(tables: dict[str, DataFrame], paths: StreamPaths) -> None:
+    """Add the rows of every stream that have not been written yet to the table of its name."""
+    running = [rows.writeStream.format("parquet").option("checkpointLocation", f"{paths.checkpoint}/{name}")
+               .trigger(availableNow=True).start(paths.table(name)) for name, rows in tables.items()]
+    for query in running:
+        query.awaitTermination()
 
 
 # ----------------------------------------------------------------- landing listing
@@ -79,14 +89,12 @@ def landing_status(spark: SparkSession, listing: DataFrame, paths: StreamPaths)
         F.sum("bytes").alias("bytes"),
         F.max((F.col("file_name") == "kill.csv") & (F.col("bytes") > 0)).alias("has_kill"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch.select("series_dir", "first_landed_at", "last_landed_at", "files",
-                                F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
-                                F.coalesce("has_kill", F.lit(False)).alias("has_kill")),
-                   paths.table("landing_status"))
+    def status(current: DataFrame) -> DataFrame:
+        return current.select("series_dir", "first_landed_at", "last_landed_at", "files",
+                              F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
+                              F.coalesce("has_kill", F.lit(False)).alias("has_kill"))
 
-    run_until_caught_up(state, publish, paths.checkpoint, "complete")
-    return spark.read.parquet(paths.table("landing_status"))
+    return kept_current(spark, state, status, paths, "landing_status")
 
 
 def daily_landing_counts(spark: SparkSession, listing: DataFrame, paths: StreamPaths) -> DataFrame:
@@ -94,14 +102,12 @@ def daily_landing_counts(spark: SparkSession, listing: DataFrame, paths: StreamP
     state = listing.groupBy(landing.utc_day("landed_at"), "series_dir").agg(
         F.count("file_name").alias("files"), F.sum("bytes").alias("bytes"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("day").agg(
+    def per_day(current: DataFrame) -> DataFrame:
+        return current.groupBy("day").agg(
             F.count(F.lit(1)).alias("dirs"), F.sum("files").cast("bigint").alias("files"),
             F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
-        _overwrite(per_day, paths.table("daily_landing_counts"))
 
-    run_until_caught_up(state, publish, paths.checkpoint, "complete")
-    return spark.read.parquet(paths.table("daily_landing_counts"))
+    return kept_current(spark, state, per_day, paths, "daily_landing_counts")
 
 
 def pending_series(spark: SparkSession, listing: DataFrame, catalogue_df: DataFrame, paths: StreamPaths,
@@ -109,26 +115,19 @@ def pending_series(spark: SparkSession, listing: DataFrame, catalogue_df: DataFr
     """Catalogue series still waiting for collection, kept current as landings arrive."""
     dirs = listing.groupBy("series_dir").agg(F.count(F.lit(1)).alias("rows"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(landing.pending_series(catalogue_df, batch.select("series_dir"), url_template),
-                   paths.table("pending_series"))
+    def pending(landed: DataFrame) -> DataFrame:
+        return landing.pending_series(catalogue_df, landed.select("series_dir"), url_template)
 
-    run_until_caught_up(dirs, publish, paths.checkpoint, "complete")
-    return spark.read.parquet(paths.table("pending_series"))
+    return kept_current(spark, dirs, pending, paths, "pending_series")
 
 
 # ----------------------------------------------------------------- kill lines
 
 def kill_feed_ingest(spark: SparkSession, kill_lines: DataFrame, paths: StreamPaths) -> DataFrame:
     """Parse arriving kill lines into the typed table, bad lines into the quarantine."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = feeds.kill_feed(batch)
-        _append_batch(parsed.good, paths.table("kill_feed"), batch_id)
-        _append_batch(parsed.quarantine, paths.table("kill_quarantine"), batch_id)
-
-    run_until_caught_up(kill_lines, publish, paths.checkpoint, "append")
-    return spark.read.parquet(paths.table("kill_feed")).drop("batch_id")
+    parsed = feeds.kill_feed(kill_lines)
+    appended({"kill_feed": parsed.good, "kill_quarantine": parsed.quarantine}, paths)
+    return spark.read.schema(parsed.good.schema).parquet(paths.table("kill_feed"))
 
 
 def _season_statics(t: MatchTables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -163,12 +162,7 @@ def _rates(state: DataFrame) -> DataFrame:
 
 def duel_win_rates(spark: SparkSession, kill_lines: DataFrame, t: MatchTables, paths: StreamPaths) -> DataFrame:
     """Player duel win rates kept current as kill lines arrive; other tables are read whole."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(_rates(batch), paths.table("duel_win_rates"))
-
-    run_until_caught_up(_rate_state(kill_lines, t), publish, paths.checkpoint, "complete")
-    return spark.read.parquet(paths.table("duel_win_rates"))
+    return kept_current(spark, _rate_state(kill_lines, t), _rates, paths, "duel_win_rates")
 
 
 def duel_leaderboard(spark: SparkSession, kill_lines: DataFrame, t: MatchTables, paths: StreamPaths,
@@ -177,26 +171,20 @@ def duel_leaderboard(spark: SparkSession, kill_lines: DataFrame, t: MatchTables,
     scope_ids = catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions))
     last = cut_lineage(rosters.last_team(rosters.series_roster(t.series_docs, scope_ids), t.players, t.teams))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(duels.duel_leaderboard(_rates(batch), last, min_total, limit), paths.table("duel_leaderboard"))
+    def board(state: DataFrame) -> DataFrame:
+        return duels.duel_leaderboard(_rates(state), last, min_total, limit)
 
-    run_until_caught_up(_rate_state(kill_lines, t), publish, paths.checkpoint, "complete")
-    return spark.read.parquet(paths.table("duel_leaderboard"))
+    return kept_current(spark, _rate_state(kill_lines, t), board, paths, "duel_leaderboard")
 
 
 # ----------------------------------------------------------------- match documents
 
 def match_events(spark: SparkSession, match_docs: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Flatten arriving match documents into the actions, purchases and samples tables."""
+    """Flatten arriving match documents into the actions, purchases and samples tables.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _append_batch(events.actions_table(batch), paths.table("actions"), batch_id)
-            _append_batch(events.purchases_table(batch), paths.table("purchases"), batch_id)
-            _append_batch(events.samples_table(batch), paths.table("samples"), batch_id)
-        finally:
-            batch.unpersist()
-
-    run_until_caught_up(match_docs, publish, paths.checkpoint, "append")
-    return spark.read.parquet(paths.table("actions")).drop("batch_id")
+    Each table is a stream of its own that reads only its part of the documents.
+    """
+    actions = events.actions_table(match_docs)
+    appended({"actions": actions, "purchases": events.purchases_table(match_docs),
+              "samples": events.samples_table(match_docs)}, paths)
+    return spark.read.schema(actions.schema).parquet(paths.table("actions"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fraglens.schemas import KILL_CSV_COLUMNS
 from fraglens.sources.feeds import kill_feed
 from fraglens.sources.landing import land_series, list_landing, read_csv_by_header
-from fraglens.sources.sinks import SnapshotTable
+from fraglens.sources.sinks import SnapshotTable, write_table
 
 
 def _put(root: str, rel: str, text: str) -> None:
@@ -65,9 +67,8 @@ def test_quarantine_keeps_bad_lines_whole(spark):
 def test_landing_twice_lands_nothing_new(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "series_id long, v string")
     root = f"{scratch}/landing"
-    land_series(rows, root, spark.createDataFrame([], "series_id long"))
-    landed = spark.read.parquet(root).select("series_id").distinct()
-    again = land_series(rows.union(spark.createDataFrame([(3, "d")], "series_id long, v string")), root, landed)
+    land_series(rows, root)
+    again = land_series(rows.union(spark.createDataFrame([(3, "d")], "series_id long, v string")), root)
     assert {r["series_id"] for r in again.collect()} == {3}
     assert spark.read.parquet(root).count() == 4
 
@@ -83,3 +84,27 @@ def test_snapshot_merge_is_rerunnable(spark, scratch):
     out3 = {r["id"]: r["v"] for r in table.merge(later, ["id"], [F.col("o")], updates_first=True).collect()}
     assert out3 == {1: "b", 2: "z"}
     assert table.latest_snapshot() == 2
+
+
+def test_merge_leaves_untouched_buckets_in_place(spark, scratch):
+    rows = spark.range(1000).select("id", F.lit("old").alias("v"), F.lit(0).alias("o"))
+    SnapshotTable(spark, scratch, buckets=8).merge(rows, ["id"], [F.col("o")])
+    # Another bucket count is ignored: the table keeps the one it began with.
+    table = SnapshotTable(spark, scratch, buckets=3)
+    change = spark.createDataFrame([(7, "new", 1), (None, "new", 1)], "id long, v string, o int")
+    merged = table.merge(change, ["id"], [F.col("o")])
+    assert merged.count() == 1001 and {r["id"] for r in merged.where("v = 'new'").collect()} == {7, None}
+    assert len({f.rsplit("/", 2)[0] for f in merged.inputFiles()}) == 2
+    assert table.merge(change.limit(0), ["id"], [F.col("o")]).count() == 1001
+
+
+def test_first_merge_without_rows(spark, scratch):
+    none = spark.createDataFrame([], "id long, v string")
+    assert SnapshotTable(spark, scratch).merge(none, ["id"], [F.col("v")]).isEmpty()
+
+
+def test_writing_never_replaces_a_folder(spark, scratch):
+    write_table(spark.range(3), f"{scratch}/t")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_table(spark.range(9), f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 3

@@ -92,7 +92,7 @@ def _plan(df) -> str:
 
 
 def test_leaderboard_plan_is_jvm_only_and_broadcasts_lookups(spark, sf001):
-    plan = _plan(jobs.duel_leaderboard(spark, sf001, min_total=20))
+    plan = _plan(jobs.ranked_duelists(spark, sf001, min_total=20))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
@@ -111,6 +111,17 @@ PLANNED_JOBS = sorted(name for name in reference_sql() if not name.startswith("s
 
 @pytest.mark.parametrize("name", PLANNED_JOBS)
 def test_every_plan_is_jvm_only_without_pair_products(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
+    # A job that writes its table returns the written files; what it computed is looked at here.
+    computed = {"csv_kill_facts": lambda: jobs.Season(spark, sf001).csv_facts,
+                "nested_kill_facts": lambda: jobs.Season(spark, sf001).nested_facts,
+                "duel_leaderboard": lambda: jobs.ranked_duelists(spark, sf001)}
+    plan = _plan(computed.get(name, lambda: getattr(jobs, name)(spark, sf001))())
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_streams_before_anything_has_arrived(spark, scratch):
+    spark.createDataFrame([], schemas.LANDED_FILES).write.parquet(f"{scratch}/landed_files.parquet")
+    spark.createDataFrame([], schemas.KILL_ROWS).write.parquet(f"{scratch}/kill_rows.parquet")
+    for job in (jobs.streaming_landing_status, jobs.daily_landing_counts, jobs.streaming_kill_feed_ingest):
+        assert job(spark, scratch, state=f"{scratch}/{job.__name__}").isEmpty()
