@@ -31,8 +31,9 @@ class Season:
     needs several of them plans each exactly once.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, scope: DataFrame | None = None):
-        self.t = MatchTables(spark, tables_dir)
+    def __init__(self, spark: SparkSession, tables_dir: str, scope: DataFrame | None = None,
+                 landing_root: str | None = None):
+        self.t = MatchTables(spark, tables_dir, landing_root)
         self._scope = scope
 
     @cached_property
@@ -181,8 +182,10 @@ def approx_distinct_players_per_tournament(spark: SparkSession, tables_dir: str)
 
 # ----------------------------------------------------------------- kill facts and duels
 
-def csv_kill_facts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    return _written(Season(spark, tables_dir).csv_facts, "csv_kill_facts", output)
+def csv_kill_facts(spark: SparkSession, tables_dir: str, output: str | None = None,
+                   landing_root: str | None = None) -> DataFrame:
+    """Kill facts from the tables of landed lines, or straight from the CSV files under ``landing_root``."""
+    return _written(Season(spark, tables_dir, landing_root=landing_root).csv_facts, "csv_kill_facts", output)
 
 
 def nested_kill_facts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -371,12 +374,16 @@ def approx_kill_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ----------------------------------------------------------------- feeds and audits
 
-def kill_feed_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    return _split_feed(feeds.kill_feed(MatchTables(spark, tables_dir).kill_rows), "kill_feed", output, ["series_id"])
+def kill_feed_table(spark: SparkSession, tables_dir: str, output: str | None = None,
+                    landing_root: str | None = None) -> DataFrame:
+    lines = MatchTables(spark, tables_dir, landing_root).kill_rows
+    return _split_feed(feeds.kill_feed(lines), "kill_feed", output, ["series_id"])
 
 
-def econ_feed_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    return _split_feed(feeds.econ_feed(MatchTables(spark, tables_dir).econ_rows), "econ_feed", output, None)
+def econ_feed_table(spark: SparkSession, tables_dir: str, output: str | None = None,
+                    landing_root: str | None = None) -> DataFrame:
+    lines = MatchTables(spark, tables_dir, landing_root).econ_rows
+    return _split_feed(feeds.econ_feed(lines), "econ_feed", output, None)
 
 
 def weapon_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:

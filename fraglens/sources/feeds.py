@@ -2,9 +2,9 @@
 
 A line arrives as its file path and its cells as text, named by the file's own
 header.  Cells are trimmed; empty text and ``NA`` are missing; integer cells may
-carry a fractional part, which is truncated.  A line with an integer cell that
-holds anything else is moved whole and unchanged to the quarantine, so bad input
-is kept for inspection instead of silently becoming NULL.
+end in ``.0``.  A line with an integer cell that holds anything else is moved
+whole and unchanged to the quarantine, so bad input is kept for inspection
+instead of silently becoming NULL.
 """
 
 from __future__ import annotations

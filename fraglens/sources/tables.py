@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraglens import schemas
+from fraglens.sources.landing import read_csv_by_header
 
 # Columns that record where a row sits in its source: file, then row in file.
 SOURCE_FILE = "_source_file"
@@ -59,11 +60,16 @@ def source_order() -> list:
 
 
 class MatchTables:
-    """The input tables under one folder, read lazily and at most once each."""
+    """The input tables under one folder, read lazily and at most once each.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``landing_root`` the kill and purchase lines come from the CSV files
+    landed there, each read by its own header, instead of from tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, landing_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.landing_root = landing_root
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -118,13 +124,18 @@ class MatchTables:
         return self.spark.read.schema(match_docs_schema(events, economies, locations)).parquet(
             self.path(name))
 
+    def _lines(self, name: str, files: str, columns: list[str]) -> DataFrame:
+        if self.landing_root is None:
+            return self.table(name)
+        return read_csv_by_header(self.spark, self.landing_root, files, columns)
+
     @property
     def kill_rows(self) -> DataFrame:
-        return self.table("kill_rows")
+        return self._lines("kill_rows", "*kill.csv*", schemas.KILL_CSV_COLUMNS)
 
     @property
     def econ_rows(self) -> DataFrame:
-        return self.table("econ_rows")
+        return self._lines("econ_rows", "*econ.csv*", schemas.ECON_CSV_COLUMNS)
 
     @property
     def landed_files(self) -> DataFrame:

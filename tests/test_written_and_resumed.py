@@ -87,3 +87,15 @@ def test_failed_release_leaves_the_previous_one(spark, scratch):
         broken.add("none", spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")))
     assert Releases(spark, scratch).read("numbers").count() == 3
     assert Releases(spark, scratch).read("none").count() == 0
+
+
+def test_facts_straight_from_landed_files(spark, sf0001, scratch):
+    for name in ("kill_rows", "econ_rows"):
+        for path, lines in spark.read.parquet(f"{sf0001}/{name}.parquet").toPandas().groupby("file_path"):
+            os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+            # Columns in another order than the tables have them.
+            lines[sorted(lines.columns.drop("file_path"))].to_csv(f"{scratch}/{path}", index=False)
+    for job in (jobs.csv_kill_facts, jobs.kill_feed_table, jobs.econ_feed_table):
+        landed, table = job(spark, sf0001, landing_root=f"{scratch}/data"), job(spark, sf0001)
+        assert table.count() > 0 and landed.count() == table.count(), job.__name__
+        assert landed.exceptAll(table).isEmpty(), job.__name__
