@@ -4,7 +4,9 @@ Fixed cutoffs punish sources that are merely unusual: a source of tables is
 full of bars, German words are long.  Here every measure of a document is
 compared with what is usual among the documents of the same language and
 source.  What is usual comes from quantile sketches, which every task builds
-over its own rows and Spark merges, so no group is ever gathered.
+over its own rows and Spark merges, so no group is ever gathered.  Bad
+documents lie above the usual, so only the half below the median tells how far
+a group spreads, and a group of a few documents is held to its language.
 """
 
 from __future__ import annotations
@@ -26,7 +28,11 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 @dataclass(frozen=True)
 class Rule:
-    """Reject where ``measure / per`` lies over ``max(floor, median + spreads * (q75 - q25))`` of the group."""
+    """Reject where ``measure / per`` lies over ``max(floor, median + spreads * 2 * (median - q25))`` of the group.
+
+    Twice ``median - q25`` is the distance between the quartiles of an even
+    spread, and bad documents do not widen it until they are half of the group.
+    """
 
     measure: str
     per: str
@@ -37,9 +43,17 @@ class Rule:
     def share(self) -> Column:
         return F.col(self.measure) / F.greatest(F.col(self.per), F.lit(1))
 
+    @property
+    def limit(self) -> Column:
+        """The largest share to keep, as an aggregate over a group."""
+        usual = F.percentile_approx(self.share, [0.25, 0.5], 1000)
+        return F.greatest(F.lit(self.floor), usual[1] + self.spreads * 2 * (usual[1] - usual[0]))
+
 
 #: The floors keep groups without any spread from rejecting ordinary documents.
 RULES = (Rule("n_symbols", "n_words", 0.1), Rule("n_dup_lines", "n_lines", 0.5), Rule("word_chars", "n_words", 8.0))
+#: Fewer documents do not show what is usual: a few bad ones among them would be the median.
+ENOUGH_DOCUMENTS = 10
 
 
 def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -101,25 +115,42 @@ def measured(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     return rows.mapInArrow(_measure, schema)
 
 
+def _limits(facts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """The ``limits`` of every language and source, one for each rule.
+
+    A group with too few documents takes those of its language, and a language
+    with too few those of all documents.
+    """
+    levels = stored(facts.select("row.lang", "row.source", *MEASURES).rollup("lang", "source").agg(
+        F.grouping_id().alias("level"), F.count(F.lit(1)).alias("documents"),
+        F.array(*(rule.limit for rule in rules)).alias("limits")), "quality_limits")
+    enough = F.when(F.col("documents") >= ENOUGH_DOCUMENTS, F.col("limits"))
+    groups = levels.where("level = 0").select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
+                                              enough.alias("own"))
+    languages = levels.where("level = 1").select("lang", enough.alias("of_language"))
+    everything = levels.where("level = 3").select(F.col("limits").alias("of_all"))
+    return (groups.join(languages, F.col("group_lang").eqNullSafe(F.col("lang"))).crossJoin(everything)
+            .select("group_lang", "group_source", F.coalesce("own", "of_language", "of_all").alias("limits")))
+
+
 def quality_verdicts(docs: DataFrame, carry: list[str] | None = None, rules: tuple[Rule, ...] = RULES,
                      min_words: int = 50, max_repeat_share: float = 0.5) -> DataFrame:
     """``row`` (the ``carry`` columns, with ``lang`` and ``source``), the measures, ``base_failed`` and ``kept``.
 
     Too short or too repetitive documents fail whatever their source
     (``base_failed``).  The others set the limits of their language and source
-    and are then held against them.  Null languages and sources are groups of
+    and are then held against them; where these are fewer than
+    :data:`ENOUGH_DOCUMENTS`, the whole language sets the limits, or all
+    documents do.  Null languages and sources are groups of
     their own; repeated rows count once each and get the same verdict; an
     empty table gives an empty result.
     """
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     facts = stored(measured(docs, carry).withColumn("base_failed", failed), "quality_measures")
-    keys = [F.col("row.lang").alias("group_lang"), F.col("row.source").alias("group_source")]
-    usual = facts.where(~F.col("base_failed")).groupBy(*keys).agg(
-        *(F.percentile_approx(rule.share, [0.25, 0.5, 0.75], 1000).alias(f"usual_{i}") for i, rule in enumerate(rules)))
+    usual = _limits(facts.where(~F.col("base_failed")), rules)
     within = F.lit(True)
     for i, rule in enumerate(rules):
-        low, middle, high = (F.col(f"usual_{i}")[k] for k in range(3))
-        within &= rule.share <= F.greatest(F.lit(rule.floor), middle + rule.spreads * (high - low))
+        within &= rule.share <= F.col("limits")[i]
     joined = facts.join(usual, facts["row.lang"].eqNullSafe(usual["group_lang"])
                         & facts["row.source"].eqNullSafe(usual["group_source"]), "left")
     return joined.select("row", *MEASURES, "base_failed", (~F.col("base_failed") & within).alias("kept"))

@@ -91,6 +91,17 @@ def test_quality_limits_follow_the_source(spark):
     assert {d for d, *_ in rows} - {r["doc_id"] for r in good_documents(docs).collect()} == {20, 60}
 
 
+def test_bad_documents_do_not_set_their_own_quality_limit(spark):
+    # Made-up texts: plain words, and words followed by three symbols each.
+    plain, heavy = (" ".join(f"word{i}{end}" for i in range(80)) for end in ("", "#$%"))
+    rows = [(i, plain, "en", "news") for i in range(20)]
+    rows += [(100 + i, heavy if i < 8 else plain, "en", "poor") for i in range(20)]
+    rows += [(200, heavy, "en", "alone"), (210, plain, "en", "few"), (211, heavy, "en", "few"), (212, heavy, "en", "few")]
+    rows += [(220, heavy, "fi", "rare language"), (230, heavy, None, None), (231, plain, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in good_documents(docs).collect()} == {d for d, text, *_ in rows if text == plain}
+
+
 def test_shards(documents, prose):
     rows = sharded(documents, 4).collect()
     shard_of = {}
