@@ -21,6 +21,7 @@ def prose():
     rows += [(40 + i, original) for i in range(4)]
     rows += [(50 + i, " ".join(w if pick.random() > 0.01 * i else "edit" for w in original.split())) for i in range(8)]
     rows += [(60, "ab " * 600), (61, ""), (62, None), (63, " \n\t "), (64, "one two"), (65, text(9000)), (66, "é" * 900)]
+    rows += [(67, f"{text(30)}<|endoftext|>{text(30)} <|endoftext|> {text(5)}")]  # made up: texts joined by an end mark
     return rows
 
 

@@ -18,6 +18,7 @@ from fraglens.llm.passages import cut_repeated_passages
 from fraglens.llm.quality import good_documents, quality_verdicts
 from fraglens.llm.shards import cut_points, sharded, smallest_capacity
 from fraglens.llm.suffixes import cut_repeated_strings, suffix_array
+from fraglens.llm.tokens import word_ids
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 OPERATORS = {
@@ -145,6 +146,15 @@ def test_packing_round_trip(documents, prose):
         assert [at for at, _ in sorted(parts)] == [0, *ends[:-1]] and (ends[-1] == 128 or number == max(sequences))
 
 
+def test_ids_of_added_tokens():
+    from tokenizers import Tokenizer
+    model, words = Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json")), word_ids(VOCABULARY)
+    # Made-up texts around the vocabulary's end-of-text mark.
+    end = "<|endoftext|>"
+    for text in (end, f"one two{end}three four", f"one  {end}  two {end}{end}\n three", f"a <|endoftext| > b {end} ", "<|endoftext|"):
+        assert np.frombuffer(words.of(text), "<u2").tolist() == model.encode(text, add_special_tokens=False).ids
+
+
 def test_mixture_meets_its_weights(spark):
     docs = spark.createDataFrame([(i, "ten bytes.", "a" if i < 9000 else "b") for i in range(10000)],
                                  "doc_id long, text string, source string")
