@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.llm.chats import rendered_chats
+from fraglens.llm.encoding import decoded, encoded
+from fraglens.llm.importance import resampled
 from fraglens.llm.languages import fit, held_out, with_language
 from fraglens.llm.mixing import mixed
 from fraglens.llm.near_duplicates import near_duplicates
@@ -91,3 +93,18 @@ def document_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame
     """What each document keeps once every string of 400 bytes that occurs twice is cut."""
     cut = cut_repeated_strings(read_documents(spark, tables_dir), carry=["doc_id"])
     return cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    tokens = decoded(encoded(read_documents(spark, tables_dir), vocabulary_path(), ["doc_id"]), vocabulary_path())
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return tokens.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twentieth of the documents that most resembles the benchmark texts, with every document's weight."""
+    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return resampled(read_documents(spark, tables_dir), benchmark, carry=["doc_id"]).select(
+        "row.doc_id", "n_features", "weight", "score", "rank", "n_words")
