@@ -3,19 +3,22 @@
 1. Documents are cut into pre-tokens.  A block of documents becomes one row: its
    distinct pre-tokens, and for every place in its texts the number of the
    pre-token that stands there.
-2. The distinct pre-tokens of all blocks are dealt out by their own text, so
-   equal ones meet in one task, which encodes them once.
+2. The distinct pre-tokens of all blocks are dealt out by a hash of their text,
+   so equal ones meet in one task, which encodes them once.
 3. Their ids return to the blocks, where they are laid out place by place.
 
-Blocks are written bucketed, so only pre-tokens and their ids are shuffled.  A
-pre-token found everywhere has one row for each block, not for each place.
+Blocks are written bucketed, so only pre-tokens and their ids are shuffled, many
+to a row.  A pre-token found everywhere is sent once by each block, not for each
+place.
 """
 
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ from fraglens.llm.words import slices, text_bytes
 from fraglens.operators.iterative import bucketed
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16_000_000  # text of one block; a longer text is a block of its own
+BLOCK_BYTES = 64_000_000  # text of one block; a longer text is a block of its own
 
 
 class PreTokens(dict):
@@ -66,29 +69,50 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 def _unpack(packed: bytes, count: int) -> np.ndarray:
     planes = pa.decompress(packed, 4 * count, "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4")[:, 0].astype(np.int64)
 
 
-def _lists(values: pa.Array, sizes: list[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("text")
-        for first, last in slices(text_bytes(texts)[1], BLOCK_BYTES):
-            found = PreTokens()
-            packed = [found.of(text or "") for text in texts[first:last].to_pylist()]
-            places = np.frombuffer(b"".join(packed), "<u4")
-            frequent_first = np.argsort(-np.bincount(places, minlength=len(found.numbers)), kind="stable")
-            number = np.empty_like(frequent_first)
-            number[frequent_first] = np.arange(len(number))
-            words = pa.array(list(found.numbers), pa.string()).take(pa.array(frequent_first))
-            sizes = pa.array([len(x) // 4 for x in packed], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [_lists(batch.column("row")[first:last], [last - first]), _lists(sizes, [last - first]),
-                 pa.array([_pack(number[places])], pa.binary()), _lists(words, [len(words)])],
-                ["rows", "sizes", "places", "words"])
+_PACKET = {"bucket": pa.int32(), "n": pa.int32(), "numbers": pa.binary(), "lengths": pa.binary(), "bytes": pa.int32(),
+           "text": pa.binary()}
+
+
+def _packets(words: list[bytes], buckets: int) -> pa.StructArray:
+    """The words, one packet for each bucket of their hashes, with their numbers."""
+    bucket = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
+    order = np.argsort(bucket, kind="stable")
+    rows = []
+    for numbers in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if words else ():
+        own = [words[i] for i in numbers.tolist()]
+        text = b"".join(own)
+        rows.append((bucket[numbers[0]], len(own), _pack(np.diff(numbers, prepend=0)), _pack(np.array(list(map(len, own)))),
+                     len(text), pa.compress(text, "zstd", asbytes=True)))
+    columns = zip(*rows) if rows else [[]] * len(_PACKET)
+    return pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(columns, _PACKET.values())], list(_PACKET))
+
+
+def _blocks(buckets: int):
+    """Documents to blocks of many, each one row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            for first, last in slices(text_bytes(texts)[1], BLOCK_BYTES):
+                found = PreTokens()
+                packed = [found.of(text or "") for text in texts[first:last].to_pylist()]
+                places = np.frombuffer(b"".join(packed), "<u4")
+                frequent_first = np.argsort(-np.bincount(places, minlength=len(found.numbers)), kind="stable")
+                number = np.empty_like(frequent_first)
+                number[frequent_first] = np.arange(len(number))
+                words = list(found.numbers)
+                packets = _packets([words[i].encode() for i in frequent_first.tolist()], buckets)
+                sizes = pa.array([len(x) // 4 for x in packed], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [_one_list(batch.column("row")[first:last]), _one_list(sizes), pa.array([_pack(number[places])], pa.binary()),
+                     _one_list(packets)], ["rows", "sizes", "places", "packets"])
+    return run
 
 
 def _ranks(path: str) -> dict[bytes, int]:
@@ -96,36 +120,62 @@ def _ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@cache
-def _encoder(path: str):
-    import tiktoken
+class WordIds(dict):
+    """The ids of every word met so far."""
+
+    def __init__(self, path: str):
+        import tiktoken
 
-    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=_ranks(path), special_tokens={}).encode_ordinary
+        self.encode = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=_ranks(path), special_tokens={}).encode_ordinary
+
+    def __missing__(self, word: bytes) -> list[int]:
+        ids = self[word] = self.encode(word.decode())
+        return ids
+
+
+@cache
+def _encoder(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def _encoded_words(path: str):
-    """Ids of words that come sorted, so that equal ones are neighbours."""
+    """Packets of words, bucket by bucket, to packets of ids; a word of a bucket is encoded when it first comes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(path)
+        known, now = _encoder(path), None
         for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids = pa.array([encode(word) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("number"), ids.take(words.indices)],
-                                             ["block", "number", "ids"])
+            counts, all_ids, totals = [], [], []
+            for bucket, n, lengths, size, text in zip(*(batch.column(c).to_pylist() for c in ("bucket", "n", "lengths", "bytes", "text"))):
+                if bucket != now:
+                    known.clear()
+                    now = bucket
+                text = pa.decompress(text, size, "zstd", asbytes=True)
+                ends = np.cumsum(_unpack(lengths, n)).tolist()
+                ids = [known[text[a:b]] for a, b in zip([0, *ends], ends)]
+                counts.append(_pack(np.array(list(map(len, ids)))))
+                flat = np.array(list(chain.from_iterable(ids)))
+                all_ids.append(_pack(flat))
+                totals.append(len(flat))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("n"), batch.column("numbers"), pa.array(counts, pa.binary()),
+                 pa.array(totals, pa.int32()), pa.array(all_ids, pa.binary())], ["block", "n", "numbers", "counts", "total", "ids"])
     return run
 
 
-def _laid_out(blocks: pa.Table, words: pa.Table) -> pa.Table:
+def _laid_out(blocks: pa.Table, packets: pa.Table) -> pa.Table:
     """The documents of one block with their ids."""
-    words = words.sort_by("number")["ids"].combine_chunks()
-    ids, begins = words.flatten().to_numpy(), words.offsets.to_numpy()
+    numbers, counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for p in packets.to_pylist():
+        numbers.append(np.cumsum(_unpack(p["numbers"], p["n"])))
+        counts.append(_unpack(p["counts"], p["n"]))
+        ids.append(_unpack(p["ids"], p["total"]))
+    numbers, counts, ids = (np.concatenate(x) for x in (numbers, counts, ids))
+    begin, length = np.zeros_like(numbers), np.zeros_like(numbers)  # of each word's ids, by its number
+    begin[numbers], length[numbers] = np.cumsum(counts) - counts, counts
     rows, sizes = (blocks[c].combine_chunks().flatten() for c in ("rows", "sizes"))
-    sizes = sizes.to_numpy()
-    places = _unpack(blocks["places"][0].as_py(), int(sizes.sum()))
-    counts = np.diff(begins)[places] if len(places) else np.zeros(0, np.int64)
-    ends = np.r_[0, np.cumsum(counts)]
-    source = np.repeat(begins[:-1][places] - ends[:-1], counts) + np.arange(ends[-1]) if len(places) else np.zeros(0, int)
-    offsets = ends[np.r_[0, np.cumsum(sizes)]]
+    places = _unpack(blocks["places"][0].as_py(), int(np.sum(sizes.to_numpy())))
+    ends = np.r_[0, np.cumsum(length[places])]
+    source = np.repeat(begin[places] - ends[:-1], length[places]) + np.arange(ends[-1])
+    offsets = ends[np.r_[0, np.cumsum(sizes.to_numpy())]]
     return pa.table({"row": rows, "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[source], pa.int32()))})
 
 
@@ -139,16 +189,19 @@ def encoded(docs: DataFrame, vocabulary: str, carry: list[str] | None = None) ->
     """
     columns = [c for c in docs.columns if c != "text"] if carry is None else carry
     rows = docs.select(F.struct(*(docs[c] for c in columns)).alias("row"), docs["text"].alias("text"))
-    row = rows.schema["row"].dataType
-    long, text = T.LongType(), T.StringType()
-    blocks = rows.mapInArrow(_blocks, T.StructType([
-        T.StructField("rows", T.ArrayType(row)), T.StructField("sizes", T.ArrayType(long)),
-        T.StructField("places", T.BinaryType()), T.StructField("words", T.ArrayType(text))]))
+    row, binary, number = rows.schema["row"].dataType, T.BinaryType(), T.IntegerType()
+    kinds = {pa.int32(): number, pa.binary(): binary}
+    packet = T.StructType([T.StructField(name, kinds[kind]) for name, kind in _PACKET.items()])
+    # One packet for each shuffle partition: however large the corpus, a block sends no more rows than it has readers.
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = rows.mapInArrow(_blocks(buckets), T.StructType([
+        T.StructField("rows", T.ArrayType(row)), T.StructField("sizes", T.ArrayType(T.LongType())),
+        T.StructField("places", binary), T.StructField("packets", T.ArrayType(packet))]))
     with bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block", "token_blocks") as table:
-        words = (table.select("block", F.posexplode("words").alias("number", "word")).repartition("word")
-                 .sortWithinPartitions("word").mapInArrow(_encoded_words(vocabulary), "block long, number int, ids array<int>"))
+        words = (table.select("block", F.inline("packets")).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+            _encoded_words(vocabulary), "block long, n int, numbers binary, counts binary, total int, ids binary"))
         return table.select("block", "rows", "sizes", "places").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-            _laid_out, T.StructType([T.StructField("row", row), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+            _laid_out, T.StructType([T.StructField("row", row), T.StructField("ids", T.ArrayType(number))]))
 
 
 @cache
