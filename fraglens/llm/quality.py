@@ -4,9 +4,11 @@ Fixed cutoffs punish sources that are merely unusual: a source of tables is
 full of bars, German words are long.  Here every measure of a document is
 compared with what is usual among the documents of the same language and
 source.  What is usual comes from quantile sketches, which every task builds
-over its own rows and Spark merges, so no group is ever gathered.  Bad
-documents lie above the usual, so only the half below the median tells how far
-a group spreads, and a group of a few documents is held to its language.
+over its own rows and Spark merges, so no group is ever gathered.
+
+No limit is a constant.  Bad documents lie above the usual, so only the lower
+half of a group tells what is usual and how far the group spreads; and a group
+shows only as much as its number of documents proves.
 """
 
 from __future__ import annotations
@@ -28,32 +30,24 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 @dataclass(frozen=True)
 class Rule:
-    """Reject where ``measure / per`` lies over ``max(floor, median + spreads * 2 * (median - q25))`` of the group.
+    """Compare how much of ``measure`` a document has for each ``per``.
 
-    Twice ``median - q25`` is the distance between the quartiles of an even
-    spread, and bad documents do not widen it until they are half of the group.
+    Only what lies beyond chance counts: a document with n symbols is held to
+    ``n - 3 * sqrt(n)`` of them, so that a price or two in a text never matter.
     """
 
     measure: str
     per: str
-    floor: float
-    spreads: float = 8.0
 
     @property
     def share(self) -> Column:
-        return F.col(self.measure) / F.greatest(F.col(self.per), F.lit(1))
-
-    @property
-    def limit(self) -> Column:
-        """The largest share to keep, as an aggregate over a group."""
-        usual = F.percentile_approx(self.share, [0.25, 0.5], 1000)
-        return F.greatest(F.lit(self.floor), usual[1] + self.spreads * 2 * (usual[1] - usual[0]))
+        n = F.col(self.measure)
+        return F.greatest(n - 3 * F.sqrt(n), F.lit(0.0)) / F.greatest(F.col(self.per), F.lit(1))
 
 
-#: The floors keep groups without any spread from rejecting ordinary documents.
-RULES = (Rule("n_symbols", "n_words", 0.1), Rule("n_dup_lines", "n_lines", 0.5), Rule("word_chars", "n_words", 8.0))
-#: Fewer documents do not show what is usual: a few bad ones among them would be the median.
-ENOUGH_DOCUMENTS = 10
+RULES = (Rule("n_symbols", "n_words"), Rule("n_dup_lines", "n_lines"), Rule("word_chars", "n_words"))
+STEPS = 40  # quantiles are sketched at every 40th up to the median
+SPREADS = 16  # a limit lies so many times as far above the usual as the half of it lies below
 
 
 def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -118,19 +112,31 @@ def measured(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
 def _limits(facts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """The ``limits`` of every language and source, one for each rule.
 
-    A group with too few documents takes those of its language, and a language
-    with too few those of all documents.
+    The usual share of n documents is their quantile at ``1/2 - 1/sqrt(n)``:
+    all but surely, their true median is no smaller.  Up to four documents thus
+    show nothing, a few little more than their smallest share, and many their
+    median.  A source may be looser than its language, and a language looser
+    than all documents, as far as it shows so.
     """
-    levels = stored(facts.select("row.lang", "row.source", *MEASURES).rollup("lang", "source").agg(
+    steps = [i / STEPS for i in range(STEPS // 2 + 1)]
+    at = F.floor((0.5 - 1 / F.sqrt("documents")) * STEPS).cast("int")
+
+    def limit(sketch: Column) -> Column:
+        usual, half = F.get(sketch, at), F.get(sketch, F.floor(at / 2).cast("int"))
+        return F.when(at >= 0, usual + SPREADS * (usual - half))
+
+    levels = facts.select("row.lang", "row.source", *MEASURES).rollup("lang", "source").agg(
         F.grouping_id().alias("level"), F.count(F.lit(1)).alias("documents"),
-        F.array(*(rule.limit for rule in rules)).alias("limits")), "quality_limits")
-    enough = F.when(F.col("documents") >= ENOUGH_DOCUMENTS, F.col("limits"))
+        *(F.percentile_approx(rule.share, steps, 1000).alias(f"sketch{i}") for i, rule in enumerate(rules)))
+    levels = stored(levels.select("lang", "source", "level", F.array(*(limit(F.col(f"sketch{i}")) for i in range(len(rules))))
+                                  .alias("limits")), "quality_limits")
     groups = levels.where("level = 0").select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
-                                              enough.alias("own"))
-    languages = levels.where("level = 1").select("lang", enough.alias("of_language"))
+                                              F.col("limits").alias("own"))
+    languages = levels.where("level = 1").select("lang", F.col("limits").alias("of_language"))
     everything = levels.where("level = 3").select(F.col("limits").alias("of_all"))
+    loosest = F.array(*(F.greatest(F.col("own")[i], F.col("of_language")[i], F.col("of_all")[i]) for i in range(len(rules))))
     return (groups.join(languages, F.col("group_lang").eqNullSafe(F.col("lang"))).crossJoin(everything)
-            .select("group_lang", "group_source", F.coalesce("own", "of_language", "of_all").alias("limits")))
+            .select("group_lang", "group_source", loosest.alias("limits")))
 
 
 def quality_verdicts(docs: DataFrame, carry: list[str] | None = None, rules: tuple[Rule, ...] = RULES,
@@ -139,18 +145,17 @@ def quality_verdicts(docs: DataFrame, carry: list[str] | None = None, rules: tup
 
     Too short or too repetitive documents fail whatever their source
     (``base_failed``).  The others set the limits of their language and source
-    and are then held against them; where these are fewer than
-    :data:`ENOUGH_DOCUMENTS`, the whole language sets the limits, or all
-    documents do.  Null languages and sources are groups of
-    their own; repeated rows count once each and get the same verdict; an
-    empty table gives an empty result.
+    and are then held against them; a table of up to four such documents sets
+    none and keeps them.  Null languages and sources are groups of their own;
+    repeated rows count once each and get the same verdict; an empty table
+    gives an empty result.
     """
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     facts = stored(measured(docs, carry).withColumn("base_failed", failed), "quality_measures")
     usual = _limits(facts.where(~F.col("base_failed")), rules)
     within = F.lit(True)
     for i, rule in enumerate(rules):
-        within &= rule.share <= F.col("limits")[i]
+        within &= F.coalesce(rule.share <= F.col("limits")[i], F.lit(True))
     joined = facts.join(usual, facts["row.lang"].eqNullSafe(usual["group_lang"])
                         & facts["row.source"].eqNullSafe(usual["group_source"]), "left")
     return joined.select("row", *MEASURES, "base_failed", (~F.col("base_failed") & within).alias("kept"))

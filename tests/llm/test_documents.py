@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -103,6 +104,37 @@ def test_bad_documents_do_not_set_their_own_quality_limit(spark):
     assert {r["doc_id"] for r in good_documents(docs).collect()} == {d for d, text, *_ in rows if text == plain}
 
 
+def _measured_by_force(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
+    repeated = {i + k for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for k in range(3)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated))
+
+
+def test_quality_measures(documents, prose, spark):
+    # Made-up texts with repeated lines, symbols and control characters.
+    extra = [(900, "a b\n\na b\n a b\n\t\na b"), (901, "x #$ <é>|\x00|\x1f & %*"), (902, "a a a a"), (903, "a b a b a"), (904, "\x0b\x0c\r")]
+    docs = documents.union(spark.createDataFrame([(d, t, None, None, 0, 0) for d, t in extra], documents.schema))
+    rows = quality_verdicts(docs, ["doc_id", "lang", "source"]).collect()
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    expected = {d: _measured_by_force(t) for d, t in prose + extra}
+    assert {r["row"]["doc_id"]: tuple(r[n] for n in names) for r in rows} == expected
+    for r in rows:
+        n, repeated = r["n_words"], r["n_repeat_words"]
+        assert r["base_failed"] == (n < 50 or 100 * repeated > 50 * n) and not (r["kept"] and r["base_failed"])
+
+
+def test_one_more_document_hardly_moves_the_quality_limits(spark):
+    # Made-up texts: a plain source, and a new one that grows around one text of very long words.
+    text = lambda size: " ".join("w" * size + f"{i:02}" for i in range(100))
+    plain = [(i, text(4 + i % 2), "en", "plain") for i in range(60)]
+    for count in range(1, 16):
+        rows = plain + [(100 + i, text(5), "en", "new") for i in range(count)] + [(200, text(30), "en", "new")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        assert {r["doc_id"] for r in good_documents(docs).collect()} == {d for d, *_ in rows} - {200}
+
+
 def test_shards(documents, prose):
     rows = sharded(documents, 4).collect()
     shard_of = {}
