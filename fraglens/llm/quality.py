@@ -32,22 +32,30 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 class Rule:
     """Compare how much of ``measure`` a document has for each ``per``.
 
-    Only what lies beyond chance counts: a document with n symbols is held to
-    ``n - 3 * sqrt(n)`` of them, so that a price or two in a text never matter.
+    Chance is left out of account: a count of n may stand for anything within
+    ``3 * sqrt(n)`` of it.  So a document breaks the rule only if the least that
+    its count may stand for is more than the most that is usual.
     """
 
     measure: str
     per: str
 
-    @property
-    def share(self) -> Column:
+    def _share(self, deviations: int) -> Column:
         n = F.col(self.measure)
-        return F.greatest(n - 3 * F.sqrt(n), F.lit(0.0)) / F.greatest(F.col(self.per), F.lit(1))
+        return F.greatest(n + deviations * F.sqrt(n), F.lit(0.0)) / F.greatest(F.col(self.per), F.lit(1))
+
+    @property
+    def least(self) -> Column:
+        return self._share(-3)
+
+    @property
+    def most(self) -> Column:
+        return self._share(3)
 
 
 RULES = (Rule("n_symbols", "n_words"), Rule("n_dup_lines", "n_lines"), Rule("word_chars", "n_words"))
 STEPS = 40  # quantiles are sketched at every 40th up to the median
-SPREADS = 16  # a limit lies so many times as far above the usual as the half of it lies below
+SPREADS = 8  # a limit lies so many times as far above the usual as the half of it lies below
 
 
 def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -127,7 +135,7 @@ def _limits(facts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
     levels = facts.select("row.lang", "row.source", *MEASURES).rollup("lang", "source").agg(
         F.grouping_id().alias("level"), F.count(F.lit(1)).alias("documents"),
-        *(F.percentile_approx(rule.share, steps, 1000).alias(f"sketch{i}") for i, rule in enumerate(rules)))
+        *(F.percentile_approx(rule.most, steps, 1000).alias(f"sketch{i}") for i, rule in enumerate(rules)))
     levels = stored(levels.select("lang", "source", "level", F.array(*(limit(F.col(f"sketch{i}")) for i in range(len(rules))))
                                   .alias("limits")), "quality_limits")
     groups = levels.where("level = 0").select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
@@ -155,7 +163,7 @@ def quality_verdicts(docs: DataFrame, carry: list[str] | None = None, rules: tup
     usual = _limits(facts.where(~F.col("base_failed")), rules)
     within = F.lit(True)
     for i, rule in enumerate(rules):
-        within &= F.coalesce(rule.share <= F.col("limits")[i], F.lit(True))
+        within &= F.coalesce(rule.least <= F.col("limits")[i], F.lit(True))
     joined = facts.join(usual, facts["row.lang"].eqNullSafe(usual["group_lang"])
                         & facts["row.source"].eqNullSafe(usual["group_source"]), "left")
     return joined.select("row", *MEASURES, "base_failed", (~F.col("base_failed") & within).alias("kept"))
