@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import file_name
-from fraglens.plans import audits, catalogue, duels, events, kills, landing, ratings, rosters, rounds
+from fraglens.plans import audits, catalogue, duels, events, kills, landing, lineups, ratings, rosters, rounds
 from fraglens.operators.relational import key_set_difference
 from fraglens.sources import feeds
 from fraglens.session import scratch_path
@@ -126,6 +126,11 @@ def duplicate_series_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.duplicate_series_ids(MatchTables(spark, tables_dir).series)
 
 
+def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version the catalogue has held of each series, and when it was valid."""
+    return catalogue.catalogue_history(MatchTables(spark, tables_dir).series)
+
+
 def team_pair_meetings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.team_pair_meetings(MatchTables(spark, tables_dir).series)
 
@@ -180,6 +185,21 @@ def approx_distinct_players_per_tournament(spark: SparkSession, tables_dir: str)
     return rosters.approx_distinct_players_per_tournament(t.series_docs, catalogue.first_series_rows(t.series))
 
 
+def shared_tournament_players(spark: SparkSession, tables_dir: str, output: str | None = None,
+                              earlier: str | None = None) -> DataFrame:
+    """How many players any two tournaments share, estimated from one stored summary per tournament.
+
+    The summaries of the documents under ``tables_dir`` are written to the new
+    folder ``output``, merged with those that a former run left in ``earlier``;
+    documents summarised then are not read again.
+    """
+    t = MatchTables(spark, tables_dir)
+    found = lineups.tournament_summaries(rosters.tournament_of_documents(t.series_docs, catalogue.first_series_rows(t.series)))
+    if earlier:
+        found = lineups.merged_summaries(found, spark.read.parquet(earlier))
+    return lineups.shared_tournament_players(_written(found, "tournament_summaries", output))
+
+
 # ----------------------------------------------------------------- kill facts and duels
 
 def csv_kill_facts(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -323,6 +343,36 @@ def trade_kills(spark: SparkSession, tables_dir: str, window_millis: int = 5000)
     return rounds.trade_kills(_events(MatchTables(spark, tables_dir), rounds.TRADE_EVENT_FIELDS), window_millis)
 
 
+def revenge_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest chain of revenge in every round."""
+    return rounds.revenge_chains(_events(MatchTables(spark, tables_dir), rounds.TRADE_EVENT_FIELDS))
+
+
+def player_survival_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's chance of still being alive at any moment of a round."""
+    t = MatchTables(spark, tables_dir)
+    return rounds.player_survival_curves(_events(t, ["roundId", "roundTimeMillis", "eventType", "referencePlayerId"]),
+                                         _economies(t, ["roundId", "playerId"]))
+
+
+def player_win_probability_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each player's actions raised their own side's chance of winning the round."""
+    t = MatchTables(spark, tables_dir)
+    return rounds.win_probability_added(_events(t, rounds.ODDS_EVENT_FIELDS), t.series_docs, t.players)
+
+
+def nearest_position_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every in-round action with its actor's position at the nearest sampled moment."""
+    return events.nearest_position_samples(MatchTables(spark, tables_dir).match_docs_with(
+        events=events.NEAREST_EVENT_FIELDS, locations=events.ENRICH_LOCATION_FIELDS))
+
+
+def agent_lineups(spark: SparkSession, tables_dir: str, min_percent: float = 1) -> DataFrame:
+    """Which agents teams pick together."""
+    t = MatchTables(spark, tables_dir)
+    return lineups.agent_lineups(t.series_docs, _economies(t, ["playerId", "agentId"]), min_percent)
+
+
 def agent_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.agent_usage(_economies(MatchTables(spark, tables_dir), ["agentId", "playerId"]))
 
@@ -585,6 +635,12 @@ def streaming_kill_feed_ingest(spark: SparkSession, tables_dir: str, state: str
                                       _stream_paths(spark, "kill_feed_ingest", state))
 
 
+def streaming_duels(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Kill lines matched with the victims' purchase lines, both feeds arriving live."""
+    return streaming.duels(spark, _arrivals(spark, tables_dir, "kill_rows"), _arrivals(spark, tables_dir, "econ_rows"),
+                           _stream_paths(spark, "duels", state))
+
+
 def streaming_duel_win_rates(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     return streaming.duel_win_rates(spark, _arrivals(spark, tables_dir, "kill_rows"), MatchTables(spark, tables_dir),
                                     _stream_paths(spark, "duel_win_rates", state))

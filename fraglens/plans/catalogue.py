@@ -7,7 +7,7 @@ delivery order, carried by the ``_source_file`` / ``_source_row`` columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import in_set, lacks_text
@@ -129,6 +129,27 @@ def catalogue_current(series: DataFrame) -> DataFrame:
         F.col("startDate").alias("start_date"), *_team_fields())
 
 
+def catalogue_history(series: DataFrame) -> DataFrame:
+    """Every version that the catalogue held of each series, with the scrapes from and to which it was valid.
+
+    A version is a longest run of scrapes that agree in all fields, so a
+    repeated scrape adds none and a return to earlier values is a new one.
+    Scrapes of an id are numbered from 1 in delivery order.
+    """
+    scrapes = series.select("id", F.col("eventId").alias("event_id"), F.col("eventName").alias("event_name"),
+                            F.col("startDate").alias("start_date"), *_team_fields(), *source_order())
+    fields = [c for c in scrapes.columns if c not in ("id", SOURCE_FILE, SOURCE_ROW)]
+    delivered = Window.partitionBy("id").orderBy(*source_order())
+    values = F.struct(*fields)
+    numbered = scrapes.select("id", values.alias("values"), F.row_number().over(delivered).cast("bigint").alias("scrape"),
+                              F.lag(values).over(delivered).eqNullSafe(values).alias("same"))
+    versions = numbered.withColumn("version", F.count_if(~F.col("same")).over(Window.partitionBy("id").orderBy("scrape")))
+    history = versions.groupBy("id", "version").agg(F.min("scrape").alias("first_scrape"), F.max("scrape").alias("last_scrape"),
+                                                    F.first("values").alias("values"))
+    is_last = F.col("version") == F.max("version").over(Window.partitionBy("id"))
+    return history.select("id", "version", "first_scrape", "last_scrape", is_last.alias("is_current"), "values.*")
+
+
 def team_pair_meetings(series: DataFrame) -> DataFrame:
     """How many distinct series each unordered pair of different teams played."""
     firsts = first_series_rows(series).select("id", F.col("team1.id").alias("t1"), F.col("team2.id").alias("t2"))
@@ -173,7 +194,7 @@ def any_region_scope(series: DataFrame, tournaments: DataFrame, regions: DataFra
 
 
 __all__ = [
-    "any_region_scope", "catalogue_current", "catalogue_document_team_conflicts",
+    "any_region_scope", "catalogue_current", "catalogue_history", "catalogue_document_team_conflicts",
     "catalogue_outside_regions", "duplicate_series_ids", "first_series_rows",
     "main_event_catalogue", "regional_catalogue", "scope_ids", "season_scope",
     "series_per_region", "series_region_of_first_row", "team_pair_meetings",

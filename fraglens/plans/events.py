@@ -9,12 +9,12 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraglens.functions.columns import clean_names, snake_case_type
-from fraglens.operators.relational import join_on, lookup, semi_join, share_of_group
+from fraglens.operators.relational import first_per_key, join_on, lookup, nulls_last, semi_join, share_of_group
 
 
 # ----------------------------------------------------------------- flat tables
@@ -88,6 +88,42 @@ def enriched_events(match_docs: DataFrame) -> DataFrame:
     return placed.select(*ENRICHED_COLUMNS)
 
 
+NEAREST_EVENT_FIELDS = ["roundId", "roundNumber", "roundTimeMillis", "eventType", "playerId", "killId", "bombId"]
+
+
+def nearest_position_samples(match_docs: DataFrame) -> DataFrame:
+    """Every action with its actor's position at the nearest moment of the round at which they were sampled.
+
+    Actions and samples of a player's round stand in one timeline, where the last
+    sample up to an action and the first one after it are carried along; no
+    action is paired with all samples.  Of several samples at one instant the
+    smallest position counts, and of two equally near ones the earlier.
+    """
+    keys = ["match_id", "round_number", "player_id"]
+    actions = actions_table(match_docs)
+    placeable = F.lit(True)
+    for c in (*keys, "round_time_millis"):
+        placeable &= F.col(c).isNotNull()
+    position = ["location_x", "location_y", "view_radians"]
+    samples = first_per_key(samples_table(match_docs).where(placeable).select(*keys, "round_time_millis", *position),
+                            [*keys, "round_time_millis"], [x for c in position for x in nulls_last(c)])
+    sample = F.struct(F.col("round_time_millis").alias("at"), *position)
+    timeline = actions.where(placeable).withColumn("sample", F.lit(None).cast(samples.select(sample).schema[0].dataType)).unionByName(
+        samples.select(*keys, "round_time_millis", sample.alias("sample")), allowMissingColumns=True)
+    order = Window.partitionBy(*keys).orderBy("round_time_millis", F.col("sample").isNull())
+    before = F.last("sample", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("sample", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    now = F.col("round_time_millis")
+    earlier = F.col("after").isNull() | (now - F.col("before.at") <= F.col("after.at") - now)
+    nearest = F.when(F.col("before").isNotNull() & earlier, F.col("before")).otherwise(F.col("after"))
+    placed = timeline.withColumn("is_sample", F.col("sample").isNotNull()).withColumns({"before": before, "after": after}).where(
+        "NOT is_sample").withColumn("nearest", nearest)
+    rest = actions.where(~placeable).withColumn("nearest", F.lit(None).cast(placed.schema["nearest"].dataType))
+    return placed.select(*actions.columns, "nearest").unionByName(rest).select(
+        "match_id", "round_id", "round_number", "round_time_millis", "event_type", "player_id", "kill_id", "bomb_id",
+        *(F.col(f"nearest.{c}").alias(c) for c in position), (F.col("nearest.at") - now).alias("gap_millis"))
+
+
 def scoped_documents(match_docs: DataFrame, bridge: DataFrame) -> DataFrame:
     """Documents of matches some in-scope series lists, each once, so that only these are flattened."""
     return semi_join(match_docs, bridge.select("match_id"), [("id", "match_id")], null_safe=False)

@@ -623,6 +623,88 @@ SELECT player_id, ign, band, CAST(sum(won) AS BIGINT) AS n, count(*) AS total,
 FROM parties GROUP BY player_id, ign, band HAVING sum(won) > 0"""
 
 
+REVENGE_CHAINS_SQL = f"""WITH RECURSIVE {_ALL_EVENTS},
+k AS (SELECT DISTINCT match_id AS m, roundId AS r, roundTimeMillis AS t, playerId AS killer, referencePlayerId AS victim
+      FROM all_ev WHERE eventType = 'kill' AND match_id IS NOT NULL AND roundId IS NOT NULL AND roundTimeMillis IS NOT NULL
+        AND playerId <> referencePlayerId),
+chains AS (SELECT m, r, t, killer, 1 AS n FROM k
+           UNION SELECT k.m, k.r, k.t, k.killer, c.n + 1 FROM chains c JOIN k ON k.m = c.m AND k.r = c.r AND k.victim = c.killer AND k.t > c.t)
+SELECT m AS match_id, r AS round_id, n AS kills, t AS ended_at_millis, killer AS last_killer_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY m, r ORDER BY n DESC, t, killer) AS k FROM chains) WHERE k = 1"""
+
+PLAYER_SURVIVAL_CURVES_SQL = f"""WITH {_ALL_EVENTS}, {_ALL_ECON},
+played AS (SELECT DISTINCT match_id AS m, roundId AS r, playerId AS p FROM all_ec WHERE roundId IS NOT NULL AND playerId IS NOT NULL),
+ended AS (SELECT p, dies, CASE WHEN dies THEN died ELSE over END AS t FROM (
+  SELECT p, EXISTS (SELECT 1 FROM all_ev e WHERE e.match_id = m AND e.roundId = r AND e.eventType = 'kill' AND e.referencePlayerId = p) AS dies,
+         (SELECT min(roundTimeMillis) FROM all_ev e WHERE e.match_id = m AND e.roundId = r AND e.eventType = 'kill' AND e.referencePlayerId = p) AS died,
+         (SELECT max(roundTimeMillis) FROM all_ev e WHERE e.match_id = m AND e.roundId = r) AS over FROM played)),
+steps AS (SELECT d.p, d.t, count(*) AS deaths, any_value(n) AS at_risk
+          FROM ended d, LATERAL (SELECT count(*) AS n FROM ended o WHERE o.p = d.p AND o.t >= d.t) WHERE d.dies AND d.t IS NOT NULL GROUP BY 1, 2)
+SELECT p AS player_id, t AS round_time_millis, at_risk, deaths,
+       product(1 - deaths / at_risk) OVER (PARTITION BY p ORDER BY t) AS survival FROM steps"""
+
+PLAYER_WIN_PROBABILITY_ADDED_SQL = f"""WITH {_ALL_EVENTS},
+listed AS (SELECT m.id AS match_id, p.playerId AS player, min(p.teamNumber) AS side
+           FROM (SELECT unnest(matches) AS m, playerStats FROM series_docs) s, unnest(s.playerStats) AS u(p)
+           WHERE p.teamNumber IN (1, 2) GROUP BY 1, 2 HAVING min(p.teamNumber) = max(p.teamNumber)),
+acts AS (SELECT e.*, l.side, CASE WHEN roundNumber <= 12 THEN 0 WHEN roundNumber <= 24 THEN 1 ELSE roundNumber % 2 END AS swapped
+         FROM (SELECT DISTINCT * FROM all_ev) e JOIN listed l ON l.match_id = e.match_id AND l.player = e.playerId
+         WHERE roundNumber IS NOT NULL),
+votes AS (SELECT match_id, CASE WHEN (side + swapped + CASE eventType WHEN 'defuse' THEN 1 ELSE 0 END) % 2 = 1 THEN 1 ELSE -1 END AS v
+          FROM acts WHERE eventType IN ('plant', 'defuse')),
+began AS (SELECT match_id, sum(v) AS v FROM votes GROUP BY 1 HAVING sum(v) <> 0),
+signed AS (SELECT a.*, sign(coalesce(b.v, (SELECT sum(v) FROM votes))) * CASE WHEN (side + swapped) % 2 = 1 THEN 1 ELSE -1 END AS toward
+           FROM acts a LEFT JOIN began b USING (match_id))
+SELECT s.playerId AS player_id, p.ign, count(*) AS actions,
+       sum(toward * (attackingWinProbabilityAfter - attackingWinProbabilityBefore)) AS win_probability_added
+FROM signed s LEFT JOIN players p ON p.id = s.playerId
+WHERE attackingWinProbabilityAfter - attackingWinProbabilityBefore IS NOT NULL AND toward <> 0 GROUP BY 1, 2"""
+
+NEAREST_POSITION_SAMPLES_SQL = f"""WITH {_ALL_EVENTS}, {_ALL_LOC},
+acts AS (SELECT row_number() OVER () AS row_id, * FROM all_ev),
+ranked AS (SELECT a.row_id, l.locationX AS x, l.locationY AS y, l.viewRadians AS v, l.roundTimeMillis - a.roundTimeMillis AS gap,
+                  row_number() OVER (PARTITION BY a.row_id ORDER BY abs(l.roundTimeMillis - a.roundTimeMillis), l.roundTimeMillis,
+                    l.locationX NULLS LAST, l.locationY NULLS LAST, l.viewRadians NULLS LAST) AS k
+           FROM acts a JOIN all_loc l ON l.match_id = a.match_id AND l.roundNumber = a.roundNumber AND l.playerId = a.playerId
+           WHERE a.roundTimeMillis IS NOT NULL AND l.roundTimeMillis IS NOT NULL)
+SELECT a.match_id, a.roundId AS round_id, a.roundNumber AS round_number, a.roundTimeMillis AS round_time_millis, a.eventType AS event_type,
+       a.playerId AS player_id, a.killId AS kill_id, a.bombId AS bomb_id, x AS location_x, y AS location_y, v AS view_radians, gap AS gap_millis
+FROM acts a LEFT JOIN ranked r ON r.row_id = a.row_id AND r.k = 1"""
+
+CATALOGUE_HISTORY_SQL = f"""WITH {_SERIES_ORDERED},
+scrapes AS (SELECT id, eventId AS event_id, eventName AS event_name, startDate AS start_date, team1.id AS team1_id, team1.name AS team1_name,
+                   team2.id AS team2_id, team2.name AS team2_name, row_number() OVER (PARTITION BY id ORDER BY rn) AS scrape FROM series_o),
+changes AS (SELECT s.*, NOT EXISTS (SELECT 1 FROM scrapes b WHERE b.id = s.id AND b.scrape = s.scrape - 1
+              AND ROW(b.event_id, b.event_name, b.start_date, b.team1_id, b.team1_name, b.team2_id, b.team2_name)
+                  IS NOT DISTINCT FROM ROW(s.event_id, s.event_name, s.start_date, s.team1_id, s.team1_name, s.team2_id, s.team2_name)) AS new
+            FROM scrapes s),
+counted AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY id ORDER BY scrape) AS version FROM changes)
+SELECT * EXCLUDE (v), v AS version, v = max(v) OVER (PARTITION BY id) AS is_current FROM (
+  SELECT id, version AS v, min(scrape) AS first_scrape, max(scrape) AS last_scrape,
+         event_id, event_name, start_date, team1_id, team1_name, team2_id, team2_name FROM counted GROUP BY ALL)"""
+
+AGENT_LINEUPS_SQL = f"""WITH RECURSIVE {_ALL_ECON},
+listed AS (SELECT DISTINCT m.id AS match_id, p.playerId AS player, p.teamNumber AS side
+           FROM (SELECT unnest(matches) AS m, playerStats FROM series_docs) s, unnest(s.playerStats) AS u(p) WHERE p.teamNumber IN (1, 2)),
+picks AS (SELECT DISTINCT match_id, side, agentId AS agent FROM listed l JOIN all_ec e USING (match_id)
+          WHERE e.playerId = l.player AND agentId IS NOT NULL),
+subsets AS (SELECT match_id, side, agent AS last, [agent] AS agents FROM picks
+            UNION ALL SELECT s.match_id, s.side, p.agent, list_append(s.agents, p.agent)
+            FROM subsets s JOIN picks p ON p.match_id = s.match_id AND p.side = s.side AND p.agent > s.last),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT match_id, side FROM picks))
+SELECT agents, count(*) AS lineups, count(*) / any_value(n) AS share FROM subsets, total
+WHERE len(agents) >= 2 GROUP BY agents HAVING count(*) * 100 >= any_value(n)"""
+
+STREAMING_DUELS_SQL = f"""WITH kills AS (
+  SELECT {_int('matchId')} AS match_id, {_int('roundId')} AS round_id, TRY_CAST({_int('roundNumber')} AS INTEGER) AS round_number,
+         {_int('killId')} AS kill_id, {_int('killerId')} AS killer_id, {_int('victimId')} AS victim_id, lower({_cell('weapon')}) AS killer_weapon
+  FROM kill_rows WHERE contains({_FILE}, 'kill.csv') AND {_int('killId')} IS NOT NULL AND {_cell('damageType')} = 'weapon'),
+buys AS (SELECT {_int('roundId')} AS round_id, {_int('playerId')} AS player_id, lower({_cell('weapon')}) AS victim_weapon
+         FROM econ_rows WHERE contains({_FILE}, 'econ.csv'))
+SELECT k.*, b.victim_weapon FROM kills k JOIN buys b ON b.round_id IS NOT DISTINCT FROM k.round_id AND b.player_id IS NOT DISTINCT FROM k.victim_id
+WHERE killer_weapon IN {_RIFLE} AND victim_weapon IN {_RIFLE}"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per result table name."""
     return {
@@ -694,5 +776,12 @@ def reference_sql() -> dict[str, str]:
         "weapon_category_duel_leaderboard": WEAPON_CATEGORY_DUEL_LEADERBOARD_SQL,
         "player_distance_win_rates": PLAYER_DISTANCE_WIN_RATES_SQL,
         "streaming_duel_win_rates": DUEL_WIN_RATES_SQL,
+        "streaming_duels": STREAMING_DUELS_SQL,
+        "revenge_chains": REVENGE_CHAINS_SQL,
+        "player_survival_curves": PLAYER_SURVIVAL_CURVES_SQL,
+        "player_win_probability_added": PLAYER_WIN_PROBABILITY_ADDED_SQL,
+        "nearest_position_samples": NEAREST_POSITION_SAMPLES_SQL,
+        "catalogue_history": CATALOGUE_HISTORY_SQL,
+        "agent_lineups": AGENT_LINEUPS_SQL,
         "streaming_duel_leaderboard": DUEL_LEADERBOARD_SQL,
     }

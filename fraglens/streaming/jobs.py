@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens import schemas
+from fraglens.functions.columns import file_name
 from fraglens.operators.iterative import cut_lineage
-from fraglens.plans import catalogue, duels, events, kills, landing, rosters
+from fraglens.plans import catalogue, events, kills, landing, rosters
+from fraglens.plans import duels as duel_plans
+from fraglens.plans.duels import DEFAULT_DUEL_WEAPONS
 from fraglens.sources import feeds
 from fraglens.sources.sinks import Releases
 from fraglens.sources.tables import MatchTables
@@ -130,6 +133,27 @@ def kill_feed_ingest(spark: SparkSession, kill_lines: DataFrame, paths: StreamPa
     return spark.read.schema(parsed.good.schema).parquet(paths.table("kill_feed"))
 
 
+def duels(spark: SparkSession, kill_lines: DataFrame, econ_lines: DataFrame, paths: StreamPaths,
+          weapons=DEFAULT_DUEL_WEAPONS) -> DataFrame:
+    """Append every duel once both of its lines have arrived: the kill, and the victim's purchase of that round.
+
+    Either line may come first and the other at any later time, so both wait in
+    the join's state, which lies on disk.  Only kills and purchases of the
+    chosen ``weapons`` can make a duel; the others are dropped before they
+    would have to wait.
+    """
+    chosen = list(weapons)
+    fought = kills.csv_weapon_kills(kill_lines.where(file_name("file_path").contains("kill.csv"))).where(
+        F.col("killer_weapon").isin(chosen))
+    bought = kills.csv_purchases(econ_lines.where(file_name("file_path").contains("econ.csv"))).where(F.col("weapon").isin(chosen))
+    met = fought.join(bought.withColumnRenamed("round_id", "bought_in"), F.col("round_id").eqNullSafe(F.col("bought_in"))
+                      & F.col("victim_id").eqNullSafe(F.col("player_id"))).select(
+        "match_id", fought["round_id"], "round_number", "kill_id", "killer_id", "victim_id", "killer_weapon",
+        F.col("weapon").alias("victim_weapon"))
+    appended({"duels": met}, paths)
+    return spark.read.schema(met.schema).parquet(paths.table("duels"))
+
+
 def _season_statics(t: MatchTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """In-scope series ids, series-to-match bridge and in-scope purchase lines, materialised once.
 
@@ -144,10 +168,10 @@ def _season_statics(t: MatchTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return scope_ids, bridge, purchases
 
 
-def _rate_state(kill_lines: DataFrame, t: MatchTables, weapons=duels.DEFAULT_DUEL_WEAPONS) -> DataFrame:
+def _rate_state(kill_lines: DataFrame, t: MatchTables, weapons=DEFAULT_DUEL_WEAPONS) -> DataFrame:
     scope_ids, bridge, purchases = _season_statics(t)
     facts = kills.csv_kill_facts(kill_lines, purchases, scope_ids, bridge, t.players, t.teams, t.weapons)
-    chosen = duels.duels_by_weapon(facts, weapons)
+    chosen = duel_plans.duels_by_weapon(facts, weapons)
     sides = F.array(
         F.struct(F.col("killer_id").alias("player_id"), F.col("killer_ign").alias("ign"), F.lit(1).alias("won")),
         F.struct(F.col("victim_id").alias("player_id"), F.col("victim_ign").alias("ign"), F.lit(0).alias("won")))
@@ -166,13 +190,13 @@ def duel_win_rates(spark: SparkSession, kill_lines: DataFrame, t: MatchTables, p
 
 
 def duel_leaderboard(spark: SparkSession, kill_lines: DataFrame, t: MatchTables, paths: StreamPaths,
-                     min_total: int = duels.DEFAULT_MIN_TOTAL, limit: int = duels.DEFAULT_LIMIT) -> DataFrame:
+                     min_total: int = duel_plans.DEFAULT_MIN_TOTAL, limit: int = duel_plans.DEFAULT_LIMIT) -> DataFrame:
     """The duel leaderboard, republished whole after every micro-batch."""
     scope_ids = catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions))
     last = cut_lineage(rosters.last_team(rosters.series_roster(t.series_docs, scope_ids), t.players, t.teams))
 
     def board(state: DataFrame) -> DataFrame:
-        return duels.duel_leaderboard(_rates(state), last, min_total, limit)
+        return duel_plans.duel_leaderboard(_rates(state), last, min_total, limit)
 
     return kept_current(spark, _rate_state(kill_lines, t), board, paths, "duel_leaderboard")
 
