@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from fraglens.llm.words import window_hashes, word_tables
 
 GROUP = 4  # words hashed together for the minimiser
 PART_BYTES = 16_000_000  # packed text that a task sorts at once
+TASK_BYTES = 128_000_000  # text whose strings one task puts in order, where there are enough tasks
 _NO_ID = np.iinfo(np.int64).max
 _SECOND = np.uint64(0xD1B54A32D192ED03)
 
@@ -47,27 +49,60 @@ def runs_of(minimisers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[0, cuts], np.r_[cuts, len(minimisers)]
 
 
-PACKET = {"doc_id": pa.int64(), "text_hash": pa.int64(), "begin": pa.int32(), "n": pa.int32(), "packed": pa.binary()}
+STRING = {"doc_id": pa.int64(), "text_hash": pa.int64(), "begin": pa.int32(), "n": pa.int32(), "packed": pa.binary()}
 
 
-def packets(rows: list[tuple], buckets: int, columns: dict[str, pa.DataType] = PACKET) -> pa.RecordBatch:
-    """One compressed packet per bucket of rows that hold a minimiser and then ``columns``."""
-    bucket = np.fromiter((r[0] for r in rows), np.uint64, len(rows)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    table = pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(list(zip(*rows))[1:], columns.values())],
-                                       list(columns)).take(pa.array(order))
-    begins, ends = runs_of(bucket[order])
-    written = []
-    for x, y in zip(begins.tolist(), ends.tolist()):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_batch(table.slice(x, y - x))
-        written.append(sink.getvalue().to_pybytes())
-    return pa.RecordBatch.from_arrays([pa.array(bucket[order][begins].astype(np.int64)), pa.array(written, pa.binary())],
-                                      ["bucket", "packet"])
+@dataclass(frozen=True)
+class Dealing:
+    """How strings travel to their minimiser's bucket: ``buckets`` of them in ``tasks`` groups, one packet per group.
 
+    Buckets are as small as a task sorts at once, so their number grows with
+    the text.  Packets do not shrink with them: they follow the number of
+    tasks, each of which takes many buckets and puts their strings in order.
+    """
+
+    buckets: int
+    tasks: int
+    columns: dict[str, pa.DataType]
+
+    @classmethod
+    def of(cls, docs: DataFrame, part_bytes: int, columns: dict[str, pa.DataType]) -> Dealing:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
+        return cls(size * 3 // part_bytes * 2 + 1, tasks, columns)
+
+    @property
+    def schema(self) -> pa.Schema:
+        return pa.schema({"bucket": pa.int64(), **self.columns})
+
+    def packets(self, rows: list[tuple]) -> pa.RecordBatch:
+        """One compressed packet per task of rows that hold a minimiser and then the columns."""
+        bucket = (np.fromiter((r[0] for r in rows), np.uint64, len(rows)) % np.uint64(self.buckets)).astype(np.int64)
+        task = bucket % self.tasks
+        order = np.argsort(task, kind="stable")
+        columns = [pa.array(x, kind) for x, kind in zip(list(zip(*rows))[1:], self.columns.values())]
+        table = pa.RecordBatch.from_arrays([pa.array(bucket), *columns], schema=self.schema).take(pa.array(order))
+        begins, ends = runs_of(task[order])
+        written = [table.slice(x, y - x).serialize() for x, y in zip(begins.tolist(), ends.tolist())]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(task[order][begins]), pa.array([x.size for x in written], pa.int64()),
+             pa.array([pa.compress(x, "zstd", asbytes=True) for x in written], pa.binary())], ["task", "size", "packet"])
+
+    def _unpacked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, packet in zip(batch.column("size").to_pylist(), batch.column("packet")):
+                yield pa.ipc.read_record_batch(pa.decompress(packet.as_buffer(), size, "zstd"), self.schema)
+
+    def worked_off(self, packets: DataFrame, work, part_bytes: int, result: str) -> DataFrame:
+        """Apply ``work(strings, split)`` to every bucket; one over ``part_bytes`` comes in parts, each marked as ``split``."""
+        few = self.tasks == int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = packets.repartition("task") if few else packets.repartition(self.tasks, "task")
+        names = {pa.int64(): "long", pa.int32(): "int", pa.binary(): "binary", pa.bool_(): "boolean"}
+        strings = dealt.mapInArrow(self._unpacked, ", ".join(f"{field.name} {names[field.type]}" for field in self.schema))
+        return strings.sortWithinPartitions("bucket").mapInArrow(in_parts(work, part_bytes), result)
 
-def _super_kmers(window: int, buckets: int):
+
+def _super_kmers(window: int, dealing: Dealing):
     """Documents to packets of packed strings; ``packed`` is null where an earlier equal string decides it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,10 +127,10 @@ def _super_kmers(window: int, buckets: int):
                             held += len(packed)
                         rows.append((low, doc, text_hash, begin, n, packed))
                 if held > PART_BYTES:
-                    yield packets(rows, buckets)
+                    yield dealing.packets(rows)
                     smallest, rows, held = {}, [], 0
             if rows:
-                yield packets(rows, buckets)
+                yield dealing.packets(rows)
     return run
 
 
@@ -144,24 +179,23 @@ def _repeats(strings: pa.Table, window: int, undecided: bool) -> pa.RecordBatch:
 
 
 def in_parts(work, part_bytes: int):
-    """Apply ``work(strings, split)`` to the packets of each bucket, given in bucket order.
-
-    A bucket over ``part_bytes`` comes in parts, each marked as ``split``.
-    """
+    """Apply ``work(strings, split)`` to the strings of each bucket, given in bucket order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, parts, held, split = None, [], 0, False
+        now, parts, held, split = None, [], 0, False
         for batch in batches:
-            for now, packet in zip(batch.column("bucket").to_pylist(), batch.column("packet")):
+            buckets = batch.column("bucket").to_numpy()
+            for begin, end in zip(*(x.tolist() for x in runs_of(buckets))) if len(buckets) else ():
+                bucket = buckets[begin]
                 if parts and (now != bucket or held > part_bytes):
                     split |= now == bucket
-                    yield work(pa.concat_tables(parts), split)
+                    yield work(pa.Table.from_batches(parts), split)
                     parts, held = [], 0
                 split &= now == bucket
-                bucket = now
-                parts.append(pa.ipc.open_stream(packet.as_buffer()).read_all())
+                now = bucket
+                parts.append(batch.slice(begin, end - begin))
                 held += parts[-1].nbytes
         if parts:
-            yield work(pa.concat_tables(parts), split)
+            yield work(pa.Table.from_batches(parts), split)
     return run
 
 
@@ -170,13 +204,11 @@ def repeated_runs(docs: DataFrame, window: int = 50, part_bytes: int = PART_BYTE
 
     ``docs`` has a non-null ``doc_id``, ``text_hash`` and ``text``.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size * 3 // part_bytes * 2 + 1
-    found = (docs.where(F.length("text") >= 2 * window - 1)
-             .mapInArrow(_super_kmers(window, buckets), "bucket long, packet binary")
-             .repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(in_parts(lambda strings, split: _repeats(strings, window, split), part_bytes),
-                         "doc_id long, text_hash long, first long, last long, window binary"))
+    dealing = Dealing.of(docs, part_bytes, STRING)
+    found = dealing.worked_off(
+        docs.where(F.length("text") >= 2 * window - 1).mapInArrow(_super_kmers(window, dealing), "task long, size long, packet binary"),
+        lambda strings, split: _repeats(strings, window, split), part_bytes,
+        "doc_id long, text_hash long, first long, last long, window binary")
     found = stored(found, "repeated_runs")
     open_windows = found.where("window IS NOT NULL")
     earliest = open_windows.groupBy("window").agg(F.min("doc_id").alias("earliest"))

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraglens.llm.passages import PACKET, PART_BYTES, in_parts, packets, runs_of, sliding_min
+from fraglens.llm.passages import PART_BYTES, STRING, Dealing, runs_of, sliding_min
 from fraglens.llm.storage import stored
 from fraglens.llm.words import slices, text_bytes, window_hashes
 
 GROUP = 24  # bytes hashed together for the minimiser
 SORT_BYTES = 1 << 20  # text suffix-sorted at once, where minimisers allow
-_COLUMNS = {"minimiser": pa.uint64(), **PACKET, "copied": pa.bool_()}
+_COLUMNS = {"minimiser": pa.int64(), **STRING, "copied": pa.bool_()}
 _SECOND = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -98,7 +98,7 @@ def _repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
     return [repeated[a:a + size - length + 1] for a, size in zip(begins.tolist(), sizes.tolist())]
 
 
-def _strings(length: int, buckets: int):
+def _strings(length: int, dealing: Dealing):
     """Documents to packets of byte runs whose windows share a minimiser; equal runs of a batch travel once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,12 +122,12 @@ def _strings(length: int, buckets: int):
                         if copied:
                             rows[known][-1] = True
                         held += 0 if copied else len(packed)
-                        rows.append([low, low, ids[i], hashes[i], begin, end - begin, None if copied else packed, copied])
+                        rows.append([low, low >> 1, ids[i], hashes[i], begin, end - begin, None if copied else packed, copied])
                 if held > PART_BYTES:
-                    yield packets(rows, buckets, _COLUMNS)
+                    yield dealing.packets(rows)
                     seen, rows, held = {}, [], 0
             if rows:
-                yield packets(rows, buckets, _COLUMNS)
+                yield dealing.packets(rows)
     return run
 
 
@@ -215,11 +215,11 @@ def cut_repeated_strings(docs: DataFrame, length: int = 400, part_bytes: int = P
                        F.coalesce(docs["doc_id"], F.lit((1 << 63) - 1)).alias("doc_id"),
                        F.coalesce(F.crc32(docs["text"]), F.lit(0)).alias("text_hash"))
     long = rows.where(F.octet_length("text") >= length).select("doc_id", "text_hash", "text")
-    buckets = (long.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 3 // part_bytes * 2 + 1
-    found = (long.mapInArrow(_strings(length, buckets), "bucket long, packet binary")
-             .repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(in_parts(lambda strings, split: _repeats(strings, split, length), part_bytes),
-                         "doc_id long, text_hash long, first long, last long, window binary"))
+    dealing = Dealing.of(long, part_bytes, _COLUMNS)
+    found = dealing.worked_off(
+        long.mapInArrow(_strings(length, dealing), "task long, size long, packet binary"),
+        lambda strings, split: _repeats(strings, split, length), part_bytes,
+        "doc_id long, text_hash long, first long, last long, window binary")
     found = stored(found, "repeated_strings")
     windows = found.where("window IS NOT NULL")
     repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
