@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraglens.llm.storage import stored
+
 MEAN_AT_ONCE = 16  # larger means are sums of several draws, as exp(-mean) would vanish
 
 
@@ -53,7 +55,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, exponent: fl
     inside, so any run of output rows is a fair sample of the mixture.  Null
     sources mix as one source; repeated rows are repeated alike.
     """
-    rates = repetition_rates(docs, weights, exponent)
+    rates = stored(repetition_rates(docs, weights, exponent), "repetition_rates")  # its size is known when documents meet it
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"),
                        F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("key"))
     uniform = lambda i: F.shiftrightunsigned(F.xxhash64("key", i), 11) / F.lit(float(1 << 53))

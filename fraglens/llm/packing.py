@@ -82,9 +82,7 @@ def packed_pieces(docs: DataFrame, vocabulary: str, sequence: int = 1024, piece:
     whole = totals.agg(F.sum("queued"), F.sum("share"), F.count(F.lit(1))).first()
     all_tokens, all_shares, sources = whole[0] or 0, whole[1] or 1.0, whole[2] or 1
     earned = F.greatest(F.col("share") / all_shares, F.lit(1e-3 / sources)) * sequence
-    credit = stored(totals.select(F.col("source").alias("of"), earned.alias("credit"), (F.col("queued") / earned).alias("rounds")),
-                    "source_credit")
-    rounds = credit.agg(F.max("rounds")).first()[0] or 1.0
+    credit = stored(totals.select(F.col("source").alias("of"), earned.alias("credit")), "source_credit")
     buckets = all_tokens // BUCKET_TOKENS + 16
 
     queue = queue.withColumn("bucket", F.pmod("turn", F.lit(buckets)))
@@ -94,8 +92,9 @@ def packed_pieces(docs: DataFrame, vocabulary: str, sequence: int = 1024, piece:
               .withColumn("length", F.least(F.lit(piece).cast("long"), F.col("doc_tokens") - F.col("start")))
               .join(credit, F.col("source").eqNullSafe(F.col("of")))
               .withColumn("round", F.ceil((F.col("before") + F.col("start") + F.col("length")) / F.col("credit")))
-              .withColumn("bucket", F.floor(F.col("round") * buckets / (rounds + 1)))
-              .select("key", "start", "length", "round", "bucket", F.xxhash64("source", "round").alias("order")))
+              .select("key", "start", "length", "round", F.xxhash64("source", "round").alias("order")))
+    # Ranges of equally many pieces: rounds may be full at first and nearly empty once only a source of little weight is left.
+    pieces = stored(pieces.repartitionByRange(buckets, "round", "order").withColumn("bucket", F.spark_partition_id()), "piece_order")
     pieces = with_total_before(pieces, "at", F.col("length"), [], "bucket", ["round", "order", "key", "start"])
 
     first, last = F.col("at"), F.col("at") + F.col("length")

@@ -178,6 +178,39 @@ def test_packing_round_trip(documents, prose):
         assert [at for at, _ in sorted(parts)] == [0, *ends[:-1]] and (ends[-1] == 128 or number == max(sequences))
 
 
+def test_packed_sequences_hold_the_target_proportions(spark):
+    docs = spark.createDataFrame([(i, "word " * (20 + i % 50), "ab"[i % 2]) for i in range(400)], "doc_id long, text string, source string")
+    rows = packed_pieces(docs, VOCABULARY, sequence=256, piece=16, weights={"a": 3.0, "b": 1.0}, carry=["source"]).select(
+        "row.source", "sequence_id", "length").collect()
+    held = Counter()
+    for r in rows:
+        held[r["sequence_id"], r["source"]] += r["length"]
+    last = max(i for i, source in held if source == "a")  # from here on only the other source is left
+    assert last > 20
+    for i in range(last):
+        # A source may be one piece behind, and a sequence begins as far within a round; this never adds up over sequences.
+        assert abs(sum(held[k, "a"] for k in range(i + 1)) - 192 * (i + 1)) <= 3 * 16
+        assert abs(held[i, "a"] - 192) <= 3 * 16 and held[i, "a"] + held[i, "b"] == 256
+    assert sum(held.values()) == sum(r["doc_tokens"] for r in packed_pieces(docs, VOCABULARY, carry=["doc_id"]).where("start = 0").collect())
+
+
+def test_repetitions_match_the_inverted_distribution(spark):
+    docs = spark.createDataFrame([(i, "ten bytes." * (1 + i % 3), "abc"[i % 3]) for i in range(600)], "doc_id long, text string, source string")
+    weights = {"a": 1.0, "b": 4.0}
+    found = Counter((r["doc_id"], r["source"]) for r in mixed(docs, weights).select("row.*").collect())
+    drawn = docs.select("doc_id", "source", F.octet_length("text").alias("bytes"), F.xxhash64(F.xxhash64(F.lit(0), "doc_id", "text"), F.lit(1)).alias("h")).collect()
+    total = {s: sum(r["bytes"] + 1 for r in drawn if r["source"] == s) for s in "abc"}
+    for r in drawn:
+        mean = weights.get(r["source"], 0) / 5 * sum(total.values()) / total[r["source"]]
+        uniform, count, chance = ((r["h"] % 2 ** 64) >> 11) / 2 ** 53, 0, np.exp(-mean)
+        upto = chance
+        while upto <= uniform:
+            count += 1
+            chance *= mean / count
+            upto += chance
+        assert found[r["doc_id"], r["source"]] == count
+
+
 def test_ids_of_added_tokens():
     from tokenizers import Tokenizer
     model, words = Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json")), word_ids(VOCABULARY)
