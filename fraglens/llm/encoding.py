@@ -30,7 +30,7 @@ from fraglens.llm.words import slices, text_bytes
 from fraglens.operators.iterative import bucketed
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16_000_000  # text of one block; a longer text is a block of its own
+BLOCK_BYTES = 8_000_000  # text of one block; a longer text is a block of its own
 
 
 class PreTokens(dict):
@@ -158,6 +158,7 @@ def _encoded_words(path: str):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("block"), batch.column("n"), batch.column("numbers"), pa.array(counts, pa.binary()),
                  pa.array(totals, pa.int32()), pa.array(all_ids, pa.binary())], ["block", "n", "numbers", "counts", "total", "ids"])
+        known.clear()
     return run
 
 
