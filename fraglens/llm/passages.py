@@ -28,7 +28,7 @@ from fraglens.llm.words import window_hashes, word_tables
 
 GROUP = 4  # words hashed together for the minimiser
 PART_BYTES = 16_000_000  # packed text that a task sorts at once
-TASK_BYTES = 128_000_000  # text whose strings one task puts in order, where there are enough tasks
+PARTS = 8
 _NO_ID = np.iinfo(np.int64).max
 _SECOND = np.uint64(0xD1B54A32D192ED03)
 
@@ -54,52 +54,67 @@ STRING = {"doc_id": pa.int64(), "text_hash": pa.int64(), "begin": pa.int32(), "n
 
 @dataclass(frozen=True)
 class Dealing:
-    """How strings travel to their minimiser's bucket: ``buckets`` of them in ``tasks`` groups, one packet per group.
+    """How strings travel: by their minimiser to one of many groups, one packet per group and batch.
 
-    Buckets are as small as a task sorts at once, so their number grows with
-    the text.  Packets do not shrink with them: they follow the number of
-    tasks, each of which takes many buckets and puts their strings in order.
+    A group is as much as a task holds at once.  It comes in ``PARTS`` buckets,
+    which are sorted one after the other.
     """
 
-    buckets: int
-    tasks: int
+    groups: int
+    part_bytes: int
     columns: dict[str, pa.DataType]
 
     @classmethod
     def of(cls, docs: DataFrame, part_bytes: int, columns: dict[str, pa.DataType]) -> Dealing:
+        """Groups of about twice ``part_bytes`` of text, which their strings repeat three times."""
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
-        return cls(size * 3 // part_bytes * 2 + 1, tasks, columns)
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(max(tasks, size // (2 * part_bytes) + 1), part_bytes, columns)
 
     @property
     def schema(self) -> pa.Schema:
         return pa.schema({"bucket": pa.int64(), **self.columns})
 
     def packets(self, rows: list[tuple]) -> pa.RecordBatch:
-        """One compressed packet per task of rows that hold a minimiser and then the columns."""
-        bucket = (np.fromiter((r[0] for r in rows), np.uint64, len(rows)) % np.uint64(self.buckets)).astype(np.int64)
-        task = bucket % self.tasks
-        order = np.argsort(task, kind="stable")
+        """One compressed packet per group of rows that hold a minimiser and then the columns."""
+        bucket = (np.fromiter((r[0] for r in rows), np.uint64, len(rows)) % np.uint64(self.groups * PARTS)).astype(np.int64)
+        group = bucket // PARTS
+        order = np.argsort(group, kind="stable")
         columns = [pa.array(x, kind) for x, kind in zip(list(zip(*rows))[1:], self.columns.values())]
         table = pa.RecordBatch.from_arrays([pa.array(bucket), *columns], schema=self.schema).take(pa.array(order))
-        begins, ends = runs_of(task[order])
+        begins, ends = runs_of(group[order])
         written = [table.slice(x, y - x).serialize() for x, y in zip(begins.tolist(), ends.tolist())]
         return pa.RecordBatch.from_arrays(
-            [pa.array(task[order][begins]), pa.array([x.size for x in written], pa.int64()),
-             pa.array([pa.compress(x, "zstd", asbytes=True) for x in written], pa.binary())], ["task", "size", "packet"])
-
-    def _unpacked(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for size, packet in zip(batch.column("size").to_pylist(), batch.column("packet")):
-                yield pa.ipc.read_record_batch(pa.decompress(packet.as_buffer(), size, "zstd"), self.schema)
-
-    def worked_off(self, packets: DataFrame, work, part_bytes: int, result: str) -> DataFrame:
-        """Apply ``work(strings, split)`` to every bucket; one over ``part_bytes`` comes in parts, each marked as ``split``."""
-        few = self.tasks == int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = packets.repartition("task") if few else packets.repartition(self.tasks, "task")
-        names = {pa.int64(): "long", pa.int32(): "int", pa.binary(): "binary", pa.bool_(): "boolean"}
-        strings = dealt.mapInArrow(self._unpacked, ", ".join(f"{field.name} {names[field.type]}" for field in self.schema))
-        return strings.sortWithinPartitions("bucket").mapInArrow(in_parts(work, part_bytes), result)
+            [pa.array(group[order][begins]), pa.array([x.size for x in written], pa.int64()),
+             pa.array([pa.compress(x, "zstd", asbytes=True) for x in written], pa.binary())], ["group", "size", "packet"])
+
+    def worked_off(self, packets: DataFrame, work, result: str) -> DataFrame:
+        """Apply ``work(strings, split)`` to the buckets of every group; a group too large to hold comes in parts, marked as ``split``."""
+        return packets.repartition("group").sortWithinPartitions("group").mapInArrow(self._in_parts(work), result)
+
+    def _in_parts(self, work):
+        def settled(parts: list[pa.RecordBatch], split: bool) -> Iterator[pa.RecordBatch]:
+            strings = pa.Table.from_batches(parts)
+            buckets = strings["bucket"].to_numpy()
+            order = np.argsort(buckets, kind="stable")
+            for begin, end in zip(*(x.tolist() for x in runs_of(buckets[order]))):
+                yield work(strings.take(pa.array(order[begin:end])), split)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            now, parts, held, split = None, [], 0, False
+            for batch in batches:
+                for group, size, packet in zip(batch.column("group").to_pylist(), batch.column("size").to_pylist(), batch.column("packet")):
+                    if parts and (now != group or held > 8 * self.part_bytes):
+                        split |= now == group
+                        yield from settled(parts, split)
+                        parts, held = [], 0
+                    split &= now == group
+                    now = group
+                    parts.append(pa.ipc.read_record_batch(pa.decompress(packet.as_buffer(), size, "zstd"), self.schema))
+                    held += size
+            if parts:
+                yield from settled(parts, split)
+        return run
 
 
 def _super_kmers(window: int, dealing: Dealing):
@@ -178,27 +193,6 @@ def _repeats(strings: pa.Table, window: int, undecided: bool) -> pa.RecordBatch:
                                        pa.array(hashes, pa.binary())], ["doc_id", "text_hash", "first", "last", "window"])
 
 
-def in_parts(work, part_bytes: int):
-    """Apply ``work(strings, split)`` to the strings of each bucket, given in bucket order."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, parts, held, split = None, [], 0, False
-        for batch in batches:
-            buckets = batch.column("bucket").to_numpy()
-            for begin, end in zip(*(x.tolist() for x in runs_of(buckets))) if len(buckets) else ():
-                bucket = buckets[begin]
-                if parts and (now != bucket or held > part_bytes):
-                    split |= now == bucket
-                    yield work(pa.Table.from_batches(parts), split)
-                    parts, held = [], 0
-                split &= now == bucket
-                now = bucket
-                parts.append(batch.slice(begin, end - begin))
-                held += parts[-1].nbytes
-        if parts:
-            yield work(pa.Table.from_batches(parts), split)
-    return run
-
-
 def repeated_runs(docs: DataFrame, window: int = 50, part_bytes: int = PART_BYTES) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``runs`` (first word, word after the last) of what repeats earlier documents.
 
@@ -206,8 +200,8 @@ def repeated_runs(docs: DataFrame, window: int = 50, part_bytes: int = PART_BYTE
     """
     dealing = Dealing.of(docs, part_bytes, STRING)
     found = dealing.worked_off(
-        docs.where(F.length("text") >= 2 * window - 1).mapInArrow(_super_kmers(window, dealing), "task long, size long, packet binary"),
-        lambda strings, split: _repeats(strings, window, split), part_bytes,
+        docs.where(F.length("text") >= 2 * window - 1).mapInArrow(_super_kmers(window, dealing), "group long, size long, packet binary"),
+        lambda strings, split: _repeats(strings, window, split),
         "doc_id long, text_hash long, first long, last long, window binary")
     found = stored(found, "repeated_runs")
     open_windows = found.where("window IS NOT NULL")

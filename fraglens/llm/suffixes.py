@@ -217,8 +217,8 @@ def cut_repeated_strings(docs: DataFrame, length: int = 400, part_bytes: int = P
     long = rows.where(F.octet_length("text") >= length).select("doc_id", "text_hash", "text")
     dealing = Dealing.of(long, part_bytes, _COLUMNS)
     found = dealing.worked_off(
-        long.mapInArrow(_strings(length, dealing), "task long, size long, packet binary"),
-        lambda strings, split: _repeats(strings, split, length), part_bytes,
+        long.mapInArrow(_strings(length, dealing), "group long, size long, packet binary"),
+        lambda strings, split: _repeats(strings, split, length),
         "doc_id long, text_hash long, first long, last long, window binary")
     found = stored(found, "repeated_strings")
     windows = found.where("window IS NOT NULL")

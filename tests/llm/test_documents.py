@@ -8,6 +8,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fraglens.llm.languages import fit, held_out, with_language
 from fraglens.llm.mixing import mixed
 from fraglens.llm.near_duplicates import near_duplicates, without_near_duplicates
 from fraglens.llm.packing import packed_pieces
-from fraglens.llm.passages import cut_repeated_passages
+from fraglens.llm.passages import STRING, Dealing, _super_kmers, cut_repeated_passages
 from fraglens.llm.quality import good_documents, quality_verdicts
 from fraglens.llm.shards import cut_points, sharded, smallest_capacity
 from fraglens.llm.suffixes import cut_repeated_strings, suffix_array
@@ -62,6 +64,16 @@ def test_repeated_strings(documents, prose, part_bytes):
     assert {r["row"]["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == expected
 
 
+def test_packets_keep_their_size_as_the_corpus_grows(sf01):
+    rows = pq.read_table(f"{sf01}/documents.parquet", columns=["doc_id", "text"]).combine_chunks()
+    batch = pa.RecordBatch.from_arrays([rows["doc_id"].chunk(0), rows["doc_id"].chunk(0), rows["text"].chunk(0)], ["doc_id", "text_hash", "text"])
+    sent = []
+    for gigabytes in (0.5, 30):
+        dealing = Dealing(max(200, int(gigabytes * 1e9) // 32_000_000), 16_000_000, STRING)
+        sent.append(sum(x.column("packet").nbytes for x in _super_kmers(50, dealing)(iter([batch]))))
+    assert sent[1] < 1.1 * sent[0]
+
+
 def test_suffix_array_on_short_alphabets():
     pick = np.random.default_rng(1)
     for size in range(80):
