@@ -13,14 +13,12 @@ from fraglens.functions.columns import (
     lenient_int,
     lenient_long,
     parent_dir,
-    prefix_columns,
     snake_case,
     snake_case_columns,
-    widen_struct,
 )
 
 __all__ = [
     "bad_integer_cell", "clean_cell", "clean_names", "columns_matching", "file_name",
     "id_text", "in_set", "lacks_text", "lenient_double", "lenient_int", "lenient_long",
-    "parent_dir", "prefix_columns", "snake_case", "snake_case_columns", "widen_struct",
+    "parent_dir", "snake_case", "snake_case_columns",
 ]

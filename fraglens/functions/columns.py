@@ -67,11 +67,6 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def prefix_columns(df: DataFrame, prefix: str) -> DataFrame:
-    """Prefix every column, so one dimension can be joined in several roles."""
-    return df.toDF(*[f"{prefix}{c}" for c in df.columns])
-
-
 def columns_matching(df: DataFrame, pattern: str) -> list[str]:
     """Names of the columns matching a regex anywhere, ignoring case."""
     rx = re.compile(pattern, re.IGNORECASE)
@@ -164,8 +159,3 @@ def in_set(col: Column | str, values: Iterable) -> Column:
     if any(v is None for v in vals):
         test = test | c.isNull()
     return F.coalesce(test, F.lit(False))
-
-
-def widen_struct(col: str, fields: Iterable[str], sep: str = "_") -> list[Column]:
-    """Columns ``col_field`` for each field of a struct column; NULL struct gives NULLs."""
-    return [F.col(col).getField(f).alias(f"{col}{sep}{f}") for f in fields]

@@ -19,7 +19,7 @@ from fraglens.operators.relational import key_set_difference
 from fraglens.sources import feeds
 from fraglens.session import scratch_path
 from fraglens.sources.landing import land_series
-from fraglens.sources.sinks import Releases, SnapshotTable, write_table
+from fraglens.sources.sinks import Releases, merged, write_table
 from fraglens.sources.tables import MatchTables, source_order
 from fraglens.streaming import jobs as streaming
 
@@ -554,31 +554,36 @@ def season_release(spark: SparkSession, tables_dir: str, region: str = catalogue
     return release.publish().select("table_name", "rows")
 
 
-def catalogue_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the catalogue scrapes into the series dimension at ``table_path``.
+def _merged_into(current: str | None, updates: DataFrame, keys: list[str], order: list, purpose: str, output: str | None,
+                 updates_first: bool = False) -> DataFrame:
+    """Write the table in the folder ``current``, if any, with ``updates`` applied to the new folder ``output``."""
+    before = updates.sparkSession.read.schema(updates.schema).parquet(current) if current else None
+    return _written(merged(before, updates, keys, order, updates_first), purpose, output)
+
+
+def catalogue_upsert(spark: SparkSession, tables_dir: str, current: str | None = None, output: str | None = None) -> DataFrame:
+    """Merge the catalogue scrapes into the series dimension in the folder ``current``.
 
     Rows apply in delivery order, a later row replacing the whole earlier row
-    of its id.  Without ``table_path`` a fresh table under the checkpoint
-    folder is used.
+    of its id.  The merged dimension is written to the new folder ``output``,
+    which the next merge takes as ``current``.
     """
     t = MatchTables(spark, tables_dir)
     rows = t.series.select("id", F.col("eventId").alias("event_id"), F.col("eventName").alias("event_name"),
                            F.col("startDate").alias("start_date"), F.col("team1.id").alias("team1_id"),
                            F.col("team1.name").alias("team1_name"), F.col("team2.id").alias("team2_id"),
                            F.col("team2.name").alias("team2_name"), "_source_file", "_source_row")
-    table = SnapshotTable(spark, table_path or scratch_path(spark, "series_dimension"))
-    merged = table.merge(rows, ["id"], source_order(), updates_first=True)
-    return merged.drop("_source_file", "_source_row")
+    return _merged_into(current, rows, ["id"], source_order(), "series_dimension", output, updates_first=True).drop(
+        "_source_file", "_source_row")
 
 
-def upsert_kill_facts(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge landed kill lines into the kill table keyed by kill id; the latest landed file wins."""
+def upsert_kill_facts(spark: SparkSession, tables_dir: str, current: str | None = None, output: str | None = None) -> DataFrame:
+    """Merge landed kill lines into the kill table in the folder ``current``; the latest landed file wins."""
     t = MatchTables(spark, tables_dir)
     lines = audits.kill_lines_with_landing(feeds.kill_feed_with_path(t.kill_rows), t.landed_files)
     latest = audits.latest_kill_lines(lines).select(*audits.KILL_TABLE_COLUMNS, "file_path")
-    table = SnapshotTable(spark, table_path or scratch_path(spark, "kill_table"))
-    merged = table.merge(latest, ["kill_id"], audits.kill_table_order())
-    return merged.select(*audits.KILL_TABLE_COLUMNS)
+    return _merged_into(current, latest, ["kill_id"], audits.kill_table_order(), "kill_table", output).select(
+        *audits.KILL_TABLE_COLUMNS)
 
 
 def land_series_incremental(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:

@@ -99,19 +99,14 @@ def feed_kill_differences(events: DataFrame, kill_feed_rows: DataFrame) -> DataF
 
 def match_round_summary(events: DataFrame, kill_feed_rows: DataFrame) -> DataFrame:
     """Per round: nested kills, CSV kills, plants and defuses, side by side."""
-    nested = events.select(
-        "match_id", F.col("roundId").alias("round_id"),
-        F.when(F.col("eventType") == "kill", F.col("killId")).alias("nk"),
-        F.lit(None).cast("bigint").alias("ck"),
-        F.when(F.col("eventType") == "plant", F.col("bombId")).alias("pl"),
-        F.when(F.col("eventType") == "defuse", F.col("bombId")).alias("df"))
-    csv = exact_kill_files(kill_feed_rows).select(
-        "match_id", "round_id", F.lit(None).cast("bigint").alias("nk"), F.col("kill_id").alias("ck"),
-        F.lit(None).cast("bigint").alias("pl"), F.lit(None).cast("bigint").alias("df"))
-    both = nested.unionByName(csv).where(F.col("match_id").isNotNull() & F.col("round_id").isNotNull())
-    return both.groupBy("match_id", "round_id").agg(
-        F.count_distinct("nk").alias("nested_kills"), F.count_distinct("ck").alias("csv_kills"),
-        F.count_distinct("pl").alias("plants"), F.count_distinct("df").alias("defuses"))
+    of_kind = {"kill": F.col("killId"), "plant": F.col("bombId"), "defuse": F.col("bombId")}
+    value = F.coalesce(*(F.when(F.col("eventType") == kind, column) for kind, column in of_kind.items()))
+    nested = events.select("match_id", F.col("roundId").alias("round_id"), F.col("eventType").alias("kind"), value.alias("value"))
+    csv = exact_kill_files(kill_feed_rows).select("match_id", "round_id", F.lit("line").alias("kind"), F.col("kill_id").alias("value"))
+    found = nested.unionByName(csv).where(F.col("match_id").isNotNull() & F.col("round_id").isNotNull()).distinct()
+    counts = {"nested_kills": "kill", "csv_kills": "line", "plants": "plant", "defuses": "defuse"}
+    return found.groupBy("match_id", "round_id").agg(
+        *(F.count(F.when(F.col("kind") == kind, F.col("value"))).alias(name) for name, kind in counts.items()))
 
 
 KILL_TABLE_COLUMNS = ["kill_id", "match_id", "round_id", "round_number", "killer_id", "victim_id", "weapon",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import in_set, lacks_text
-from fraglens.operators.relational import first_per_key, last_per_key
+from fraglens.operators.relational import first_per_key
 from fraglens.sources.tables import SOURCE_FILE, SOURCE_ROW, source_order
 
 DEFAULT_REGION = "North America"
@@ -121,14 +121,6 @@ def duplicate_series_ids(series: DataFrame) -> DataFrame:
     return per_id.where(F.col("rows") >= 2)
 
 
-def catalogue_current(series: DataFrame) -> DataFrame:
-    """One current row per series id: the last scrape in delivery order wins."""
-    last = last_per_key(series, ["id"], source_order())
-    return last.select(
-        "id", F.col("eventId").alias("event_id"), F.col("eventName").alias("event_name"),
-        F.col("startDate").alias("start_date"), *_team_fields())
-
-
 def catalogue_history(series: DataFrame) -> DataFrame:
     """Every version that the catalogue held of each series, with the scrapes from and to which it was valid.
 
@@ -194,7 +186,7 @@ def any_region_scope(series: DataFrame, tournaments: DataFrame, regions: DataFra
 
 
 __all__ = [
-    "any_region_scope", "catalogue_current", "catalogue_history", "catalogue_document_team_conflicts",
+    "any_region_scope", "catalogue_history", "catalogue_document_team_conflicts",
     "catalogue_outside_regions", "duplicate_series_ids", "first_series_rows",
     "main_event_catalogue", "regional_catalogue", "scope_ids", "season_scope",
     "series_per_region", "series_region_of_first_row", "team_pair_meetings",

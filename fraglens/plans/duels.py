@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraglens.operators.relational import (
@@ -161,26 +161,24 @@ def weapon_matchup_rates(facts: DataFrame) -> DataFrame:
             .withColumn("prop", F.col("wins") / F.col("total")))
 
 
-def kills_above_expected(facts: DataFrame, players: DataFrame, matchups: DataFrame | None = None) -> DataFrame:
+def kills_above_expected(facts: DataFrame, players: DataFrame) -> DataFrame:
     """Each player's duel wins minus the wins expected from weapon matchup rates.
 
-    The matchup table has one row per pair of weapon names, so it is broadcast
-    after a size check; the per-player sums aggregate partially.
+    Duels are counted once per player and pair of weapons; the rate of a pair
+    is a total over these counts, so the facts are read and joined only once.
     """
-    armed = _armed(facts)
-    rates = weapon_matchup_rates(facts) if matchups is None else matchups
-    rates = rates.select("weapon", "opponent_weapon", "prop")
     roles = F.array(
         F.struct(F.col("killer_id").alias("player_id"), F.col("killer_weapon").alias("weapon"),
                  F.col("victim_weapon").alias("opponent_weapon"), F.lit(1).alias("won")),
         F.struct(F.col("victim_id").alias("player_id"), F.col("victim_weapon").alias("weapon"),
                  F.col("killer_weapon").alias("opponent_weapon"), F.lit(0).alias("won")),
     )
-    duels = armed.select(F.inline(roles))
-    scored = join_on(duels, rates, ["weapon", "opponent_weapon"], "left", null_safe=False)
-    per_player = scored.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("duels"), F.sum("won").cast("bigint").alias("wins"),
-        F.sum("prop").alias("expected_wins"))
+    counted = _armed(facts).select(F.inline(roles)).groupBy("player_id", "weapon", "opponent_weapon").agg(
+        F.count(F.lit(1)).alias("duels"), F.sum("won").alias("wins"))
+    matchup = Window.partitionBy("weapon", "opponent_weapon")
+    expected = F.col("duels") * F.sum("wins").over(matchup) / F.sum("duels").over(matchup)
+    per_player = counted.withColumn("expected", expected).groupBy("player_id").agg(
+        F.sum("duels").alias("duels"), F.sum("wins").alias("wins"), F.sum("expected").alias("expected_wins"))
     per_player = per_player.withColumn("kills_above_expected", F.col("wins") - F.col("expected_wins"))
     named = lookup(per_player, players, [("player_id", "id")], {"ign": "ign"})
     return named.select("player_id", "ign", "duels", "wins", "expected_wins", "kills_above_expected")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraglens.functions.columns import columns_matching, lenient_double
 from fraglens.operators.iterative import cut_lineage
 from fraglens.operators.relational import first_per_key, join_on, last_per_key, lookup, semi_join
 
@@ -155,10 +156,11 @@ def win_probability_added(events: DataFrame, series_docs: DataFrame, players: Da
     votes on who attacked first, and the rounds in which sides change places do
     the rest; a match without a bomb follows the majority of all matches.  An
     action counts if its player, round number and both odds are known and its
-    player is listed on one side.  Repeated actions count once.  A player's own
+    player is listed on one side.  Odds may arrive as text.  Repeated actions count once.  A player's own
     side also loses: team kills, and trades that leave it worse off, are negative.
     """
     sides = listed_sides(series_docs)
+    events = events.withColumns({odds: lenient_double(odds) for odds in columns_matching(events, "probability")})
     actions = join_on(events.distinct().where(F.col("roundNumber").isNotNull()), sides, ["match_id", ("playerId", "player_id")],
                       "inner", null_safe=False)
     swapped = _swapped(F.col("roundNumber"))

@@ -1,10 +1,9 @@
-"""Writing results: plain tables, releases and merge-by-key snapshot tables.
+"""Writing results: plain tables, releases of several tables, and merges by key.
 
 Nothing here replaces or removes files that are already there.  Every write
-goes to a folder of its own, and a small log added afterwards makes it the
-current one, so a reader finds either the old or the new result, and a run
-stopped before its log entry changes nothing.  Folders that the log no longer
-names stay for their readers until the owner of the storage expires them.
+goes to a folder of its own.  A release adds one small manifest afterwards that
+makes it the latest, so a reader finds either the old or the new tables.
+Former folders stay for their readers until the owner of the storage expires them.
 """
 
 from __future__ import annotations
@@ -87,62 +86,17 @@ class Releases:
         return self.manifest()
 
 
-class SnapshotTable:
-    """A keyed table updated by merges that rewrite only the part of it they touch.
+def merged(current: DataFrame | None, updates: DataFrame, keys: Sequence[str], order: Sequence[Column],
+           updates_first: bool = False) -> DataFrame:
+    """The ``current`` table with ``updates`` applied: per key the row largest in ``order`` stays.
 
-    Rows lie in buckets by a hash of their key.  A merge reads the current
-    rows of the buckets its updates fall into, writes those buckets to a new
-    folder, and then logs one entry per bucket naming that folder.  ``buckets``
-    is fixed by the first merge; later ones take it from the log.
+    With ``updates_first`` any update replaces the current row of its key
+    (later deliveries win), ``order`` then only ranks rows within the update.
+    Otherwise ``order`` decides across both, and an update wins a tie; so
+    applying the same updates again changes nothing either way.
     """
-
-    LOG = "snapshot long, bucket int, buckets int, folder string"
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def _entries(self) -> list:
-        """The latest log entry of every bucket."""
-        log = read_if_there(self.spark, f"{self.path}/commits", self.LOG)
-        if log is None:
-            return []
-        return log.groupBy("bucket").agg(F.max_by(F.struct("snapshot", "buckets", "folder"), "snapshot").alias("e")).select(
-            "bucket", "e.*").collect()
-
-    def _read(self, entries: list, schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{e['folder']}/__bucket={e['bucket']}" for e in entries]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def latest_snapshot(self) -> int | None:
-        """Number of the latest merge that changed the table, or None for a new table."""
-        return max((e["snapshot"] for e in self._entries()), default=None)
-
-    def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[Column],
-              updates_first: bool = False) -> DataFrame:
-        """Merge ``updates`` by ``keys`` and return the whole table; per key the row largest in ``order`` wins.
-
-        With ``updates_first`` any update replaces the existing row of its key
-        (later deliveries win), ``order`` then only ranks rows within the
-        update.  Otherwise ``order`` decides across both, and an update wins a
-        tie, so reapplying the same rows changes nothing either way.
-        """
-        entries = self._entries()
-        buckets = entries[0]["buckets"] if entries else self.buckets
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-        combined = updates.withColumn("__rank", F.lit(1))
-        if entries:
-            touched = {r[0] for r in updates.select(bucket).distinct().collect()}  # at most ``buckets`` numbers
-            existing = self._read([e for e in entries if e["bucket"] in touched], updates.schema)
-            combined = existing.withColumn("__rank", F.lit(0)).unionByName(combined)
-        ranking = [F.col("__rank"), *order] if updates_first else [*order, F.col("__rank")]
-        merged = last_per_key(combined, list(keys), ranking).select(*updates.columns, bucket.alias("__bucket"))
-        folder = f"snapshots/{uuid.uuid4().hex}"
-        write_table(merged, f"{self.path}/{folder}", ["__bucket"])
-        snapshot = max((e["snapshot"] for e in entries), default=-1) + 1
-        written = self.spark.read.schema(merged.schema).parquet(f"{self.path}/{folder}").select("__bucket").distinct()
-        written.select(F.lit(snapshot).cast("long").alias("snapshot"), F.col("__bucket").alias("bucket"),
-                       F.lit(buckets).alias("buckets"), F.lit(folder).alias("folder")).coalesce(1).write.mode(
-            "append").parquet(f"{self.path}/commits")
-        return self._read(self._entries(), updates.schema)
+    rows = updates.withColumn("__update", F.lit(True))
+    if current is not None:
+        rows = current.withColumn("__update", F.lit(False)).unionByName(rows)
+    ranking = [F.col("__update"), *order] if updates_first else [*order, F.col("__update")]
+    return last_per_key(rows, list(keys), ranking).select(*updates.columns)

@@ -59,6 +59,12 @@ def test_win_probability_goes_to_the_side_that_gains(spark):
     turned = _matches(spark, [(7, ([_event(1, 1, 20, 3, kind="plant", odds=(0.5, 0.75)), _event(2, 2, 5, 1, 3, odds=(0.5, 0.25))], [], []))])
     got = {r["player_id"]: r["win_probability_added"] for r in rounds.win_probability_added(_events(turned), _series(spark), players).collect()}
     assert got == {3: 0.25, 1: 0.25}
+    # Odds that arrive as text count alike, and are missing where they are no number.
+    as_text = _events(turned).withColumns({c: F.concat(F.lit(" "), F.col(c).cast("string")) for c in (
+        "attackingWinProbabilityBefore", "attackingWinProbabilityAfter")}).withColumn(
+        "attackingWinProbabilityAfter", F.when(F.col("playerId") == 1, "NA").otherwise(F.col("attackingWinProbabilityAfter")))
+    got = {r["player_id"]: r["win_probability_added"] for r in rounds.win_probability_added(as_text, _series(spark), players).collect()}
+    assert got == {3: 0.25}
 
 
 def _random_kills(seed):

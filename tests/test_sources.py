@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fraglens import jobs
 from fraglens.schemas import KILL_CSV_COLUMNS
 from fraglens.sources.feeds import kill_feed
 from fraglens.sources.landing import land_series, list_landing, read_csv_by_header
-from fraglens.sources.sinks import SnapshotTable, write_table
+from fraglens.sources.sinks import merged, write_table
 
 
 def _put(root: str, rel: str, text: str) -> None:
@@ -73,34 +74,30 @@ def test_landing_twice_lands_nothing_new(spark, scratch):
     assert spark.read.parquet(root).count() == 4
 
 
-def test_snapshot_merge_is_rerunnable(spark, scratch):
-    table = SnapshotTable(spark, f"{scratch}/dim")
+def test_merge_is_rerunnable(spark):
     first = spark.createDataFrame([(1, "a", 0), (1, "b", 1), (2, "c", 0)], "id long, v string, o long")
-    out1 = {r["id"]: r["v"] for r in table.merge(first, ["id"], [F.col("o")], updates_first=True).collect()}
-    assert out1 == {1: "b", 2: "c"}
-    out2 = {r["id"]: r["v"] for r in table.merge(first, ["id"], [F.col("o")], updates_first=True).collect()}
-    assert out2 == out1
+    table = merged(None, first, ["id"], [F.col("o")], updates_first=True)
+    assert {r["id"]: r["v"] for r in table.collect()} == {1: "b", 2: "c"}
+    again = merged(table, first, ["id"], [F.col("o")], updates_first=True)
+    assert sorted(again.collect()) == sorted(table.collect())
     later = spark.createDataFrame([(2, "z", 0)], "id long, v string, o long")
-    out3 = {r["id"]: r["v"] for r in table.merge(later, ["id"], [F.col("o")], updates_first=True).collect()}
-    assert out3 == {1: "b", 2: "z"}
-    assert table.latest_snapshot() == 2
-
-
-def test_merge_leaves_untouched_buckets_in_place(spark, scratch):
-    rows = spark.range(1000).select("id", F.lit("old").alias("v"), F.lit(0).alias("o"))
-    SnapshotTable(spark, scratch, buckets=8).merge(rows, ["id"], [F.col("o")])
-    # Another bucket count is ignored: the table keeps the one it began with.
-    table = SnapshotTable(spark, scratch, buckets=3)
-    change = spark.createDataFrame([(7, "new", 1), (None, "new", 1)], "id long, v string, o int")
-    merged = table.merge(change, ["id"], [F.col("o")])
-    assert merged.count() == 1001 and {r["id"] for r in merged.where("v = 'new'").collect()} == {7, None}
-    assert len({f.rsplit("/", 2)[0] for f in merged.inputFiles()}) == 2
-    assert table.merge(change.limit(0), ["id"], [F.col("o")]).count() == 1001
-
-
-def test_first_merge_without_rows(spark, scratch):
-    none = spark.createDataFrame([], "id long, v string")
-    assert SnapshotTable(spark, scratch).merge(none, ["id"], [F.col("v")]).isEmpty()
+    assert {r["id"]: r["v"] for r in merged(again, later, ["id"], [F.col("o")], updates_first=True).collect()} == {1: "b", 2: "z"}
+
+
+def test_merge_changes_only_the_keys_of_its_updates(spark):
+    rows = spark.range(1000).select("id", F.lit("old").alias("v"), F.lit(1).alias("o"))
+    change = spark.createDataFrame([(7, "new", 1), (8, "stale", 0), (None, "new", 1)], "id long, v string, o int")
+    table = merged(rows, change, ["id"], [F.col("o")])
+    assert table.count() == 1001 and {r["id"] for r in table.where("v <> 'old'").collect()} == {7, None}
+    assert merged(table, change.limit(0), ["id"], [F.col("o")]).count() == 1001
+    assert merged(None, change.limit(0), ["id"], [F.col("o")]).isEmpty()
+
+
+@pytest.mark.parametrize("job", [jobs.catalogue_upsert, jobs.upsert_kill_facts])
+def test_merged_tables_go_on_from_the_former_one(spark, odd, scratch, job):
+    first = job(spark, odd, output=f"{scratch}/first")
+    again = job(spark, odd, current=f"{scratch}/first", output=f"{scratch}/second")
+    assert first.count() == again.count() > 0 and again.exceptAll(first).isEmpty()
 
 
 def test_writing_never_replaces_a_folder(spark, scratch):
