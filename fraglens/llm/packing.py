@@ -93,8 +93,10 @@ def packed_pieces(docs: DataFrame, vocabulary: str, sequence: int = 1024, piece:
               .join(credit, F.col("source").eqNullSafe(F.col("of")))
               .withColumn("round", F.ceil((F.col("before") + F.col("start") + F.col("length")) / F.col("credit")))
               .select("key", "start", "length", "round", F.xxhash64("source", "round").alias("order")))
-    # Ranges of equally many pieces: rounds may be full at first and nearly empty once only a source of little weight is left.
-    pieces = stored(pieces.repartitionByRange(buckets, "round", "order").withColumn("bucket", F.spark_partition_id()), "piece_order")
+    if weights is None:  # all queues end together, so every round holds equally many tokens
+        pieces = pieces.withColumn("bucket", F.floor(F.col("round") * buckets / (all_tokens / sequence + 2)))
+    else:  # ranges of equally many pieces: rounds are nearly empty once only a source of little weight is left
+        pieces = stored(pieces.repartitionByRange(buckets, "round", "order").withColumn("bucket", F.spark_partition_id()), "piece_order")
     pieces = with_total_before(pieces, "at", F.col("length"), [], "bucket", ["round", "order", "key", "start"])
 
     first, last = F.col("at"), F.col("at") + F.col("length")
