@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraglens.llm.storage import stored
 from fraglens.llm.words import slices, text_bytes
 
 UNKNOWN = "und"
@@ -90,29 +91,61 @@ def _sample(texts: DataFrame, per_language: int) -> DataFrame:
     return ranked.where(F.col("place") <= per_language).drop("place")
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first = 0
+        for counts in ngram_counts(batch.column("text")):
+            own = batch.slice(first, len(counts))
+            first += len(counts)
+            yield pa.RecordBatch.from_arrays([own.column("lang"), own.column("hash"), pa.array(
+                [row.tobytes() for row in counts], pa.binary())], ["lang", "hash", "counts"])
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The counts of one language's texts in order of their hashes, so that a repeated run learns the same."""
+    return np.frombuffer(b"".join(rows.sort_by("hash")["counts"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+
+
+def _frequencies(rows: pa.Table) -> pa.Table:
+    seen = (_matrix(rows) > 0).sum(axis=0)
+    return pa.table({"texts": [len(rows)], "seen": [seen.tolist()]})
+
+
+def _centroids(weights: np.ndarray, clusters: int, reach: float):
+    def run(rows: pa.Table) -> pa.Table:
+        x = _unit(np.log1p(_matrix(rows)) * weights)
+        centres = _clusters(x, clusters)
+        cosines = x @ centres.T
+        nearest = cosines.argmax(axis=1)
+        limits = [float(np.quantile(cosines[nearest == i, i], reach)) if (nearest == i).any() else 0.0
+                  for i in range(len(centres))]
+        return pa.table({"lang": [rows["lang"][0].as_py()] * len(centres), "place": list(range(len(centres))),
+                         "centroid": pa.array(centres.tolist(), pa.list_(pa.float32())), "reach": limits})
+    return run
+
+
 def fit(labelled: DataFrame, per_language: int = 1000, clusters: int = 4, reach: float = 0.01) -> LanguageModel:
     """Learn from up to ``per_language`` different texts of every non-null ``lang``, those with the smallest hashes.
 
-    The sample is the bound of what the driver holds; texts without letters
-    teach nothing.  ``reach`` is the share of a centroid's own texts that
-    count as too far from it.
+    Texts without letters teach nothing.  The sample is counted and clustered
+    on the executors, one language a task, which holds ``per_language`` vectors
+    at most; the driver receives the centroids.  ``reach`` is the share of a
+    centroid's own texts that count as too far from it.
     """
-    chosen = _sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS)), per_language).collect()
-    chosen.sort(key=lambda row: (row["lang"], row["hash"]))
-    if not chosen:
+    chosen = _sample(labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTERS)), per_language)
+    counted = stored(chosen.select("lang", "hash", "text").mapInArrow(_counted, "lang string, hash long, counts binary"),
+                     "ngram_counts").groupBy("lang")
+    total = counted.applyInArrow(_frequencies, "texts long, seen array<long>").select("texts", F.posexplode("seen")).groupBy(
+        "pos").agg(F.sum("texts").alias("texts"), F.sum("col").alias("seen")).orderBy("pos").collect()
+    if not total:
         empty = np.zeros(0)
         return LanguageModel(empty.astype(str), np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), empty)
-    langs = np.array([r["lang"] for r in chosen])
-    counts = np.vstack(list(ngram_counts(pa.array([r["text"] for r in chosen]))))
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    x = _unit(np.log1p(counts) * weights)
-    groups = {lang: _clusters(x[langs == lang], clusters) for lang in sorted(set(langs.tolist()))}
-    languages = np.array([lang for lang, centres in groups.items() for _ in centres])
-    centroids = np.vstack(list(groups.values())).astype(np.float32)
-    cosines = x @ centroids.T
-    nearest = cosines.argmax(axis=1)
-    limits = [np.quantile(cosines[nearest == i, i], reach) if (nearest == i).any() else 0.0 for i in range(len(centroids))]
-    return LanguageModel(languages, centroids, weights, np.array(limits))
+    weights = np.array([np.log((1 + r["texts"]) / (1 + r["seen"])) + 1 for r in total], np.float32)
+    found = counted.applyInArrow(_centroids(weights, clusters, reach),
+                                 "lang string, place long, centroid array<float>, reach double").collect()
+    found.sort(key=lambda r: (r["lang"], r["place"]))
+    return LanguageModel(np.array([r["lang"] for r in found]), np.array([r["centroid"] for r in found], np.float32), weights,
+                         np.array([r["reach"] for r in found]))
 
 
 def _predict(model: LanguageModel):

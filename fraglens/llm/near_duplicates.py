@@ -35,6 +35,7 @@ from fraglens.llm.words import WordTable, mix, window_hashes, word_tables
 from fraglens.operators.iterative import connected_components
 
 SYMBOLS = 64
+PART_PAIRS = 256  # pairs that share one copy of a text
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -111,31 +112,45 @@ def _keys(index: Index):
 
 
 def _similar(size: int, percent: int):
+    """Compare each row's text with those of its hub, which stand first in every part; only these are held."""
+    def alike(x: np.ndarray, y: np.ndarray) -> bool:
+        common = len(np.intersect1d(x, y, assume_unique=True))
+        return common > 0 and 100 * common >= percent * (len(x) + len(y) - common)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, hub_sets = None, []
         for batch in batches:
+            parts = zip(batch.column("a").to_pylist(), batch.column("part").to_pylist())
+            sets = (x for table in word_tables(batch.column("text"), lower=True) for x in shingle_sets(table, size))
             found = []
-            for i in range(batch.num_rows):
-                sets: dict[int, list[np.ndarray]] = {}
-                texts = batch.column("texts")[i].values
-                ids = texts.field("doc_id").to_pylist()
-                owned = [x for t in word_tables(texts.field("text"), lower=True) for x in shingle_sets(t, size)]
-                for k, x in zip(ids, owned):
-                    sets.setdefault(k, []).append(x)
-                pairs = ((x, y) for x in sets.get(batch.column("a")[i].as_py(), ())
-                         for y in sets.get(batch.column("b")[i].as_py(), ()))
-                common = ((len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in pairs)
-                found.append(any(n and 100 * n >= percent * (total - n) for n, total in common))
+            for now, other, own in zip(parts, batch.column("b").to_pylist(), sets):
+                if now != part:
+                    part, hub_sets = now, []
+                if other is None:
+                    hub_sets.append(own)
+                found.append(other is not None and any(alike(own, x) for x in hub_sets))
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
     return run
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar."""
+    """The pairs (a, b) whose full shingle sets are similar.
+
+    The document of a pair that stands in more pairs is its hub.  The pairs of
+    a hub are dealt to parts of about ``PART_PAIRS``; its text travels once to
+    each part, so thousands of near copies do not copy it thousands of times.
+    """
     pairs = stored(pairs, "near_pairs")
-    wanted = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = (wanted.join(docs.select("doc_id", "text"), "doc_id").groupBy("a", "b")
-             .agg(F.collect_set(F.struct("doc_id", "text")).alias("texts")))
-    return texts.mapInArrow(_similar(size, percent), "a long, b long")
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("pairs"))
+    side = lambda name: degrees.select(F.col("doc_id").alias(name), F.struct("pairs", "doc_id").alias(f"{name}_rank"))
+    ranked = pairs.join(side("a"), "a").join(side("b"), "b")
+    hub, other = F.greatest("a_rank", "b_rank"), F.least("a_rank", "b_rank")
+    part = F.pmod(F.xxhash64(other["doc_id"]), F.ceil(hub["pairs"] / PART_PAIRS))
+    dealt = stored(ranked.select(hub["doc_id"].alias("a"), part.alias("part"), other["doc_id"].alias("b")), "dealt_pairs")
+    hubs = dealt.select("a", "part", F.lit(None).cast("long").alias("b"), F.col("a").alias("doc_id")).distinct()
+    texts = hubs.union(dealt.select("a", "part", "b", F.col("b").alias("doc_id"))).join(docs.select("doc_id", "text"), "doc_id")
+    ordered = texts.select("a", "part", "b", "text").repartition("a", "part").sortWithinPartitions("a", "part", "b")
+    return ordered.mapInArrow(_similar(size, percent), "a long, b long").distinct()
 
 
 def _within_distance(pairs: DataFrame, sets: DataFrame, distance: int) -> DataFrame:
