@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import file_name, parent_dir
+from fraglens.operators.iterative import cut_lineage
 from fraglens.operators.relational import anti_join
 from fraglens.sources.sinks import read_if_there
 
@@ -48,10 +49,11 @@ def _cells(line: F.Column, width: int) -> F.Column:
 def read_csv_by_header(spark: SparkSession, root: str, name_glob: str, columns: list[str]) -> DataFrame:
     """Lines of every matching CSV under ``root`` as ``file_path`` plus text cells.
 
-    Each file's first line is its header.  Headers are found with one grouping
-    over the first block of every file, then joined back by path; every data
-    line is parsed once and its cells picked by the position of each wanted
-    name in its own file's header.  A column a file lacks comes out NULL.
+    Each file's first line is its header.  One pass finds the headers and keeps
+    them in the shared checkpoint folder; the next parses every data line once
+    and picks its cells by the position of each wanted name in its own file's
+    header.  A column a file lacks comes out NULL, and cells beyond the widest
+    header are ignored.
     """
     text = (spark.read.option("recursiveFileLookup", "true")
             .option("pathGlobFilter", name_glob)
@@ -61,14 +63,12 @@ def read_csv_by_header(spark: SparkSession, root: str, name_glob: str, columns:
                     F.col("_metadata.file_block_start").alias("__block"),
                     F.monotonically_increasing_id().alias("__pos")))
     # The first line of a file is the first row read from the block at offset 0.
-    # The widest line bounds the widest header, whatever its quoting.
-    width = text.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
-    headers = (text.where(F.col("__block") == 0)
-               .groupBy("file_path")
-               .agg(F.min_by(F.struct("__pos", "value"), F.col("__pos")).alias("__h"))
-               .select(F.col("file_path").alias("__hpath"),
-                       F.col("__h.__pos").alias("__hpos"),
-                       F.transform(_cells(F.col("__h.value"), width), lambda c: F.trim(c)).alias("__names")))
+    first_lines = cut_lineage(text.where(F.col("__block") == 0).groupBy("file_path").agg(
+        F.min("__pos").alias("__hpos"), F.min_by("value", "__pos").alias("__header")))
+    # Commas bound the number of names, whatever their quoting.
+    width = first_lines.agg(F.max(F.size(F.split("__header", ",")))).first()[0] or 1
+    headers = first_lines.select(F.col("file_path").alias("__hpath"), "__hpos",
+                                 F.transform(_cells(F.col("__header"), width), lambda c: F.trim(c)).alias("__names"))
     joined = text.join(headers, text["file_path"] == headers["__hpath"], "inner")
     data = joined.where(F.col("__pos") != F.col("__hpos"))
     data = data.withColumn("__cells", _cells(F.col("value"), width))

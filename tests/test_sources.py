@@ -43,6 +43,13 @@ def test_csv_read_by_each_files_header(spark, scratch):
     ]
 
 
+def test_csv_lines_longer_or_shorter_than_their_header(spark, scratch):
+    # Made-up lines: one cell too many, one too few, one that repeats the header.
+    _put(scratch, "1/kill.csv", 'killId,weapon\n1,"a,b",extra\n2\nkillId,weapon\n')
+    lines = read_csv_by_header(spark, scratch, "*.csv", ["weapon", "killId"])
+    assert sorted((r["killId"], r["weapon"]) for r in lines.collect()) == [("1", "a,b"), ("2", None), ("killId", "weapon")]
+
+
 def test_list_landing_reads_no_contents(spark, scratch):
     _put(scratch, "5/kill.csv", "killId\n1\n")
     _put(scratch, "5/econ.csv", "")
