@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.functions.columns import file_name
-from fraglens.plans import audits, catalogue, duels, events, kills, landing, lineups, ratings, rosters, rounds
+from fraglens.plans import (
+    audits,
+    catalogue,
+    collection,
+    duels,
+    events,
+    kills,
+    landing,
+    lineups,
+    ratings,
+    rosters,
+    rounds,
+)
 from fraglens.operators.relational import key_set_difference
 from fraglens.sources import feeds
 from fraglens.session import scratch_path
@@ -463,6 +475,17 @@ def feed_kill_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         _kill_feed(t))
 
 
+def merged_kill_table(spark: SparkSession, tables_dir: str, output: str | None = None,
+                      landing_root: str | None = None) -> DataFrame:
+    """Write both feeds' kills as one table to ``<output>/kills``; lines that do not parse go to ``<output>/quarantine``."""
+    t = MatchTables(spark, tables_dir, landing_root)
+    feed = feeds.kill_feed(t.kill_rows)
+    merged_kills = collection.merged_kills(feed.good, _events(t, collection.MERGED_EVENT_FIELDS), t.weapons)
+    root = output or scratch_path(spark, "merged_kills")
+    _written(feed.quarantine, "merged_kills", f"{root}/quarantine")
+    return _written(merged_kills, "merged_kills", f"{root}/kills")
+
+
 def match_round_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = MatchTables(spark, tables_dir)
     return audits.match_round_summary(_events(t, ["roundId", "eventType", "killId", "bombId"]), _kill_feed(t))
@@ -490,6 +513,14 @@ def empty_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.empty_landings(t.landed_files, t.kill_rows)
 
 
+def collection_audit(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Every catalogue series with what its collection lacks, to choose what to collect again."""
+    t = MatchTables(spark, tables_dir, landing_root)
+    cat = catalogue.regional_catalogue(t.series, t.tournaments, t.regions)
+    return collection.collection_audit(cat, t.landed_files, t.series_docs, _kill_feed(t),
+                                       _events(t, collection.AUDITED_EVENT_FIELDS))
+
+
 def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = MatchTables(spark, tables_dir)
     cat = catalogue.regional_catalogue(t.series, t.tournaments, t.regions)

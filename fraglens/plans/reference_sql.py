@@ -494,6 +494,44 @@ PENDING_SERIES_SQL = f"""WITH {_REGIONAL}
 SELECT DISTINCT series_id, 'https://example.org/series/' || CAST(series_id AS VARCHAR) AS url FROM regional
 WHERE CAST(series_id AS VARCHAR) NOT IN (SELECT series_dir FROM landed_files)"""
 
+_BOTH_FEEDS = ["match_id", "round_id", "round_number", "killer_id", "victim_id", "weapon", "damage_type"]
+
+MERGED_KILL_TABLE_SQL = f"""WITH {_ALL_EVENTS}, {_KILL_FEED},
+f AS (SELECT kill_id, min(match_id) AS match_id, min(round_id) AS round_id, min(round_number) AS round_number,
+             min(killer_id) AS killer_id, min(victim_id) AS victim_id, min(lower(weapon)) AS weapon,
+             min(lower(damage_type)) AS damage_type
+      FROM kill_feed WHERE kill_id IS NOT NULL GROUP BY kill_id),
+n AS (SELECT killId AS kill_id, min(match_id) AS match_id, min(roundId) AS round_id, min(roundNumber) AS round_number,
+             min(roundTimeMillis) AS round_time_millis, min(playerId) AS killer_id, min(referencePlayerId) AS victim_id,
+             min(lower(w.weaponName)) AS weapon, min(lower(damageType)) AS damage_type
+      FROM all_ev e LEFT JOIN weapons w ON e.weaponId = w.weaponId
+      WHERE eventType = 'kill' AND killId IS NOT NULL GROUP BY killId)
+SELECT kill_id, CASE WHEN n.kill_id IS NULL THEN 'files' WHEN f.kill_id IS NULL THEN 'nested' ELSE 'both' END AS source,
+       {', '.join(f'coalesce(f.{c}, n.{c}) AS {c}' for c in _BOTH_FEEDS)}, n.round_time_millis,
+       CAST({' + '.join(f'coalesce(CAST(f.{c} <> n.{c} AS INTEGER), 0)' for c in _BOTH_FEEDS)} AS BIGINT) AS conflicts
+FROM f FULL JOIN n USING (kill_id)"""
+
+COLLECTION_AUDIT_SQL = f"""WITH {_REGIONAL}, {_ALL_EVENTS}, {_KILL_FEED},
+ids AS (SELECT DISTINCT series_id, CAST(series_id AS VARCHAR) IN (SELECT series_dir FROM landed_files) AS landed FROM regional),
+listed AS (SELECT DISTINCT id AS series_id, m.id AS match_id FROM (SELECT id, unnest(matches) AS m FROM series_docs)
+           WHERE m.id IS NOT NULL),
+landed_rounds AS (SELECT DISTINCT series_id, match_id, round_id FROM kill_feed
+                  WHERE match_id IS NOT NULL AND round_id IS NOT NULL),
+played_rounds AS (SELECT DISTINCT l.series_id, l.match_id, e.roundId AS round_id FROM listed l JOIN all_ev e USING (match_id)
+                  WHERE e.eventType = 'kill' AND e.roundId IS NOT NULL),
+counted AS (
+  SELECT series_id, landed, (SELECT count(*) FROM listed l WHERE l.series_id = i.series_id) AS matches,
+         (SELECT count(*) FROM (FROM played_rounds EXCEPT FROM landed_rounds) r WHERE r.series_id = i.series_id) AS missing_rounds,
+         (SELECT count(*) FROM (FROM landed_rounds EXCEPT FROM played_rounds) r WHERE r.series_id = i.series_id) AS extra_rounds,
+         (SELECT count(*) FROM kill_feed k WHERE k.series_id = i.series_id) AS lines,
+         (SELECT count(*) FROM (FROM listed EXCEPT SELECT series_id, match_id FROM kill_feed) m
+          WHERE m.series_id = i.series_id) AS missing_matches
+  FROM ids i)
+SELECT series_id, landed, matches, missing_rounds, extra_rounds,
+       CASE WHEN NOT landed THEN 'pending' WHEN lines = 0 THEN 'failed' WHEN matches = 0 THEN 'unchecked'
+            WHEN missing_rounds > 0 OR missing_matches > 0 THEN 'partial' ELSE 'complete' END AS status
+FROM counted"""
+
 LANDING_STATUS_SQL = """SELECT series_dir, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
        count(file_name) AS files, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
        coalesce(bool_or(file_name = 'kill.csv' AND bytes > 0), false) AS has_kill
@@ -762,6 +800,8 @@ def reference_sql() -> dict[str, str]:
         "kill_team_conflicts": KILL_TEAM_CONFLICTS_SQL,
         "kill_lines_per_directory": KILL_LINES_PER_DIRECTORY_SQL,
         "empty_landings": EMPTY_LANDINGS_SQL,
+        "merged_kill_table": MERGED_KILL_TABLE_SQL,
+        "collection_audit": COLLECTION_AUDIT_SQL,
         "pending_series": PENDING_SERIES_SQL,
         "streaming_pending_series": PENDING_SERIES_SQL,
         "streaming_landing_status": LANDING_STATUS_SQL,

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraglens import jobs, schemas
-from fraglens.plans import audits, duels, events, landing, lineups, rosters, rounds
+from fraglens.plans import audits, collection, duels, events, landing, lineups, rosters, rounds
 from fraglens.sources.tables import MatchTables
 from fraglens.streaming import jobs as streaming
 
@@ -272,3 +272,52 @@ def test_distance_quartiles_within_rank_error(spark, sf001):
         own = exact[r["weapon_id"]]
         for share, value in zip((0.25, 0.5, 0.75), (r["q25"], r["q50"], r["q75"])):
             assert sum(x < value for x in own) - 0.01 * len(own) - 1 <= share * len(own) <= sum(x <= value for x in own) + 0.01 * len(own) + 1
+
+
+def _kill_lines(spark, rows):
+    """Rows of series, match, round, round number, kill, killer, victim, weapon and damage type."""
+    return spark.createDataFrame(rows, "series_id long, match_id long, round_id long, round_number int, kill_id long, "
+                                       "killer_id long, victim_id long, weapon string, damage_type string")
+
+
+def test_kills_of_both_feeds_fill_each_other(spark):
+    lines = [(1, 7, 70, 1, 1, 11, None, "Vandal", "weapon"),    # victim known to the documents only
+             (1, 7, 70, 1, 2, 12, 13, "phantom", "weapon"),     # another killer and round number there
+             (1, 7, 71, 2, 3, 11, 12, None, None),              # unknown to the documents
+             (1, 7, 72, 3, 5, 15, 12, "b", "weapon"), (1, 7, 72, 3, 5, 14, None, "A", "weapon"),  # two lines of one kill
+             (1, 7, 72, 3, None, 14, 12, "a", "weapon")]        # no kill id
+    docs = _matches(spark, [(7, ([
+        _event(70, 1, 100, 11, 13, kill=1), _event(70, 9, 200, 99, 13, kill=2), _event(73, 4, 300, 12, 11, kill=4, damage="Bomb"),
+        _event(72, 3, 400, 14, 12, kill=5), _event(73, 4, 500, 12, 11), _event(73, 4, 600, 12, kind="plant", kill=6)], [], []))])
+    docs = docs.withColumn("events", F.transform("events", lambda e: e.withField(
+        "weaponId", F.when(e["killId"] == 1, 2).when(e["killId"] == 4, 3).cast("long"))))
+    weapons = spark.createDataFrame([(2, "vandal", "rifle")], schemas.WEAPONS)
+    expected = [(1, "both", 7, 70, 1, 100, 11, 13, "vandal", "weapon", 0), (2, "both", 7, 70, 1, 200, 12, 13, "phantom", "weapon", 2),
+                (3, "files", 7, 71, 2, None, 11, 12, None, None, 0), (4, "nested", 7, 73, 4, 300, 12, 11, None, "bomb", 0),
+                (5, "both", 7, 72, 3, 400, 14, 12, "a", "weapon", 0)]
+    assert _rows(collection.merged_kills(_kill_lines(spark, lines), _events(docs), weapons)) == expected
+    again = collection.merged_kills(_kill_lines(spark, lines[::-1] + lines), _events(docs.union(docs)), weapons)
+    assert _rows(again) == expected
+    assert collection.merged_kills(_kill_lines(spark, []), _events(_matches(spark, [])), weapons).count() == 0
+
+
+def test_collection_audit_names_what_is_missing(spark):
+    def line(series, match, round_id):
+        return (series, match, round_id, 1, 1, 1, 2, "a", "weapon")
+
+    lines = [line(2, 20, 1), line(3, 30, 1), line(3, 30, 2), line(3, 30, 2), line(4, 40, 1), line(4, 40, 9), line(4, None, 1),
+             line(5, 50, 1), line(6, 60, None), line(99, 40, 2), line(None, 40, 2), line(8, 80, 1)]
+    docs = [(40, [1, 2, 2, 3]), (30, [1, 2, None]), (50, [1]), (60, [1]), (70, [1]), (80, [1])]
+    matches = _matches(spark, [(m, ([_event(r, 1, 5, 1, 2) for r in own] + [_event(8, 1, 5, 1, kind="plant")], [], []))
+                               for m, own in docs])
+    listed = {1: [], 3: [30, None], 4: [40], 5: [50, 51], 6: [60], 7: [70], 8: [80], 99: [40]}
+    series = _series(spark, [(s, 1, 2, [(m,) for m in own], []) for s, own in listed.items()])
+    catalogue = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5, 6, 7, 8, 8)], "series_id long")
+    landed = spark.createDataFrame([(str(i),) for i in (2, 3, 4, 4, 5, 6, 7, 99)] + [("x",)], "series_dir string")
+    expected = [(1, False, 0, 0, 0, "pending"), (2, True, 0, 0, 1, "unchecked"), (3, True, 1, 0, 0, "complete"),
+                (4, True, 1, 2, 1, "partial"), (5, True, 2, 0, 0, "partial"),  # one of two matches is nowhere
+                (6, True, 1, 1, 0, "partial"), (7, True, 1, 1, 0, "failed"), (8, False, 1, 0, 0, "pending")]
+    args = _kill_lines(spark, lines), _events(matches)
+    assert _rows(collection.collection_audit(catalogue, landed, series, *args)) == expected
+    repeated = _kill_lines(spark, lines + lines), _events(matches.union(matches))
+    assert _rows(collection.collection_audit(catalogue, landed, series.union(series), *repeated)) == expected
