@@ -678,15 +678,15 @@ def streaming_duels(spark: SparkSession, tables_dir: str, state: str | None = No
 
 
 def streaming_duel_win_rates(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
-    return streaming.duel_win_rates(spark, _arrivals(spark, tables_dir, "kill_rows"), MatchTables(spark, tables_dir),
-                                    _stream_paths(spark, "duel_win_rates", state))
+    return streaming.duel_win_rates(spark, _arrivals(spark, tables_dir, "kill_rows"), _arrivals(spark, tables_dir, "econ_rows"),
+                                    MatchTables(spark, tables_dir), _stream_paths(spark, "duel_win_rates", state))
 
 
 def streaming_duel_leaderboard(spark: SparkSession, tables_dir: str, min_total: int = duels.DEFAULT_MIN_TOTAL,
                                limit: int = duels.DEFAULT_LIMIT, state: str | None = None) -> DataFrame:
     return streaming.duel_leaderboard(spark, _arrivals(spark, tables_dir, "kill_rows"),
-                                      MatchTables(spark, tables_dir), _stream_paths(spark, "duel_leaderboard", state),
-                                      min_total, limit)
+                                      _arrivals(spark, tables_dir, "econ_rows"), MatchTables(spark, tables_dir),
+                                      _stream_paths(spark, "duel_leaderboard", state), min_total, limit)
 
 
 def streaming_match_events(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fraglens import schemas
 from fraglens.functions.columns import file_name
 from fraglens.operators.iterative import cut_lineage
+from fraglens.operators.relational import lookup
 from fraglens.plans import catalogue, events, kills, landing, rosters
 from fraglens.plans import duels as duel_plans
 from fraglens.plans.duels import DEFAULT_DUEL_WEAPONS
@@ -154,29 +155,29 @@ def duels(spark: SparkSession, kill_lines: DataFrame, econ_lines: DataFrame, pat
     return spark.read.schema(met.schema).parquet(paths.table("duels"))
 
 
-def _season_statics(t: MatchTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """In-scope series ids, series-to-match bridge and in-scope purchase lines, materialised once.
+def _rate_state(spark: SparkSession, kill_lines: DataFrame, econ_lines: DataFrame, t: MatchTables,
+                paths: StreamPaths) -> tuple[DataFrame, StreamPaths]:
+    """Wins and duels per player, counted from the duels of the season as they are matched.
 
-    A stream-static join runs its static side again in every micro-batch;
-    these tables are read whole when the job starts, so computing them once
-    and reading the checkpointed copies saves re-deriving the scope and
-    re-filtering every purchase line per batch.
+    The duels are appended to a table of their own first, and only its new rows
+    are counted, so no batch reads lines that arrived earlier.  Returns the
+    counts and where their own progress is kept.
     """
     scope_ids = cut_lineage(catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions)))
-    bridge = cut_lineage(rosters.series_matches(t.series_docs, scope_ids))
-    purchases = cut_lineage(kills.lines_in_scope(t.econ_rows, scope_ids, "econ.csv").drop("__dir"))
-    return scope_ids, bridge, purchases
-
-
-def _rate_state(kill_lines: DataFrame, t: MatchTables, weapons=DEFAULT_DUEL_WEAPONS) -> DataFrame:
-    scope_ids, bridge, purchases = _season_statics(t)
-    facts = kills.csv_kill_facts(kill_lines, purchases, scope_ids, bridge, t.players, t.teams, t.weapons)
-    chosen = duel_plans.duels_by_weapon(facts, weapons)
+    matched = duels(spark, kills.lines_in_scope(kill_lines, scope_ids, "kill.csv"),
+                    kills.lines_in_scope(econ_lines, scope_ids, "econ.csv"), paths)
+    new = spark.readStream.schema(matched.schema).parquet(paths.table("duels"))
+    # As in the kill facts, a match listed by several series counts its duels once for each.
+    facts = lookup(new, cut_lineage(rosters.series_matches(t.series_docs, scope_ids)), ["match_id"], {"series_id": "series_id"})
+    for side in ("killer", "victim"):
+        facts = lookup(facts, t.players, [(f"{side}_id", "id")], {f"{side}_ign": "ign"})
+        facts = lookup(facts, t.weapons, [(f"{side}_weapon", "weaponName")], {f"{side}_weapon_category": "weaponCategory"})
     sides = F.array(
         F.struct(F.col("killer_id").alias("player_id"), F.col("killer_ign").alias("ign"), F.lit(1).alias("won")),
         F.struct(F.col("victim_id").alias("player_id"), F.col("victim_ign").alias("ign"), F.lit(0).alias("won")))
-    return chosen.select(F.inline(sides)).groupBy("player_id", "ign").agg(
+    counts = facts.select(F.inline(sides)).groupBy("player_id", "ign").agg(
         F.sum("won").cast("bigint").alias("n"), F.count(F.lit(1)).alias("total"))
+    return counts, StreamPaths(f"{paths.checkpoint}/rates", paths.output)
 
 
 def _rates(state: DataFrame) -> DataFrame:
@@ -184,12 +185,14 @@ def _rates(state: DataFrame) -> DataFrame:
             .select("player_id", "ign", "n", "total", "prop"))
 
 
-def duel_win_rates(spark: SparkSession, kill_lines: DataFrame, t: MatchTables, paths: StreamPaths) -> DataFrame:
-    """Player duel win rates kept current as kill lines arrive; other tables are read whole."""
-    return kept_current(spark, _rate_state(kill_lines, t), _rates, paths, "duel_win_rates")
+def duel_win_rates(spark: SparkSession, kill_lines: DataFrame, econ_lines: DataFrame, t: MatchTables,
+                   paths: StreamPaths) -> DataFrame:
+    """Player duel win rates kept current as kill and purchase lines arrive, in either order."""
+    state, progress = _rate_state(spark, kill_lines, econ_lines, t, paths)
+    return kept_current(spark, state, _rates, progress, "duel_win_rates")
 
 
-def duel_leaderboard(spark: SparkSession, kill_lines: DataFrame, t: MatchTables, paths: StreamPaths,
+def duel_leaderboard(spark: SparkSession, kill_lines: DataFrame, econ_lines: DataFrame, t: MatchTables, paths: StreamPaths,
                      min_total: int = duel_plans.DEFAULT_MIN_TOTAL, limit: int = duel_plans.DEFAULT_LIMIT) -> DataFrame:
     """The duel leaderboard, republished whole after every micro-batch."""
     scope_ids = catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions))
@@ -198,7 +201,8 @@ def duel_leaderboard(spark: SparkSession, kill_lines: DataFrame, t: MatchTables,
     def board(state: DataFrame) -> DataFrame:
         return duel_plans.duel_leaderboard(_rates(state), last, min_total, limit)
 
-    return kept_current(spark, _rate_state(kill_lines, t), board, paths, "duel_leaderboard")
+    state, progress = _rate_state(spark, kill_lines, econ_lines, t, paths)
+    return kept_current(spark, state, board, progress, "duel_leaderboard")
 
 
 # ----------------------------------------------------------------- match documents

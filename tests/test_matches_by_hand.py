@@ -193,25 +193,39 @@ def test_stored_summaries_take_later_series(spark, sf001, scratch):
     assert _rows(first) == _rows(again)
 
 
-@pytest.mark.parametrize("order", [("kill_rows", "econ_rows"), ("econ_rows", "kill_rows")])
-def test_duels_count_whichever_feed_comes_first(spark, sf001, scratch, order):
-    t = MatchTables(spark, sf001)
+def _arriving_in_parts(spark, t, folder, order, job):
+    """``job``'s result after lines arrived in four parts, the tables in ``order``; each part is a run of its own."""
     tables = {"kill_rows": t.kill_rows, "econ_rows": t.econ_rows}
-    paths = streaming.StreamPaths(f"{scratch}/checkpoint", f"{scratch}/out")
-
-    def run():
-        return streaming.duels(spark, *(spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true").parquet(
-            f"{scratch}/{name}") for name in tables), paths)
-
+    paths = streaming.StreamPaths(f"{folder}/checkpoint", f"{folder}/out")
     for name in tables:
-        tables[name].limit(0).write.parquet(f"{scratch}/{name}/none")
+        tables[name].limit(0).write.parquet(f"{folder}/{name}/none")
     for name in order:
         for part, rows in enumerate(tables[name].randomSplit([0.4, 0.6], seed=4)):
-            rows.coalesce(1).write.parquet(f"{scratch}/{name}/part{part}")
-            got = run()  # a new query each time, going on from the checkpoint
+            rows.coalesce(1).write.parquet(f"{folder}/{name}/part{part}")
+            # A new query each time, going on from the checkpoint.
+            got = job(*(spark.readStream.schema(schemas.TABLES[n]).option("recursiveFileLookup", "true").parquet(
+                f"{folder}/{n}") for n in tables), paths)
+    return got
+
+
+EITHER_FIRST = pytest.mark.parametrize("order", [("kill_rows", "econ_rows"), ("econ_rows", "kill_rows")])
+
+
+@EITHER_FIRST
+def test_duels_count_whichever_feed_comes_first(spark, sf001, scratch, order):
+    got = _arriving_in_parts(spark, MatchTables(spark, sf001), scratch, order,
+                             lambda kills, econ, paths: streaming.duels(spark, kills, econ, paths))
     assert _rows(got) == _rows(jobs.streaming_duels(spark, sf001)) and got.count() > 100
 
 
+@EITHER_FIRST
+def test_live_win_rates_equal_those_of_all_lines(spark, sf001, scratch, order):
+    t = MatchTables(spark, sf001)
+    got = _arriving_in_parts(spark, t, scratch, order,
+                             lambda kills, econ, paths: streaming.duel_win_rates(spark, kills, econ, t, paths))
+    assert _rows(got) == _rows(jobs.duel_win_rates(spark, sf001)) and got.count() > 10
+
+
 def test_kills_of_a_round_by_hand(spark):
     # Player 1 kills 3; 4 avenges 3 after 4 s; 2 avenges 1 after 6 s, too late to be a trade.
     actions = [_event(1, 1, 1000, 1, 3, kill=11), _event(1, 1, 5000, 4, 1, kill=12), _event(1, 1, 11000, 2, 4, kill=13),
