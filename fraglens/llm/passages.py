@@ -29,6 +29,7 @@ from fraglens.llm.words import window_hashes, word_tables
 GROUP = 4  # words hashed together for the minimiser
 PART_BYTES = 16_000_000  # packed text that a task sorts at once
 PARTS = 8
+LEVEL = 5  # of packet compression: packets are an eighth smaller than at level 1, higher levels save little more
 _NO_ID = np.iinfo(np.int64).max
 _SECOND = np.uint64(0xD1B54A32D192ED03)
 
@@ -83,10 +84,11 @@ class Dealing:
         columns = [pa.array(x, kind) for x, kind in zip(list(zip(*rows))[1:], self.columns.values())]
         table = pa.RecordBatch.from_arrays([pa.array(bucket), *columns], schema=self.schema).take(pa.array(order))
         begins, ends = runs_of(group[order])
+        codec = pa.Codec("zstd", compression_level=LEVEL)
         written = [table.slice(x, y - x).serialize() for x, y in zip(begins.tolist(), ends.tolist())]
         return pa.RecordBatch.from_arrays(
             [pa.array(group[order][begins]), pa.array([x.size for x in written], pa.int64()),
-             pa.array([pa.compress(x, "zstd", asbytes=True) for x in written], pa.binary())], ["group", "size", "packet"])
+             pa.array([codec.compress(x, asbytes=True) for x in written], pa.binary())], ["group", "size", "packet"])
 
     def worked_off(self, packets: DataFrame, work, result: str) -> DataFrame:
         """Apply ``work(strings, split)`` to the buckets of every group; a group too large to hold comes in parts, marked as ``split``."""
