@@ -48,7 +48,7 @@ def csv_weapon_mismatch(kill_feed_rows: DataFrame, econ_feed_rows: DataFrame) ->
         "round_id", "killer_id", F.lower("weapon").alias("weapon"))
     buys = econ_feed_rows.select("round_id", F.col("player_id").alias("killer_id"),
                                  F.lower("weapon").alias("bought"))
-    pairs = join_on(kills, buys, ["round_id", "killer_id"], "inner", null_safe=False)
+    pairs = join_on(kills, buys, ["round_id", "killer_id"], "inner", null_safe=False, both_grow=True)
     return (pairs.where(F.col("weapon") != F.col("bought"))
             .groupBy("weapon").agg(F.count(F.lit(1)).alias("n")))
 

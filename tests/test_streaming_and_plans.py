@@ -98,6 +98,18 @@ def test_leaderboard_plan_is_jvm_only_and_broadcasts_lookups(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
+def test_purchases_are_never_broadcast_to_kills(spark, scratch):
+    """However small the purchase files look, no task holds all purchases."""
+    path = "data/1/{}.csv"
+    kills = [(path.format("kill"), "1", str(r), "1", str(r), "7", "8", "Vandal", "weapon", "1", "2") for r in range(4)]
+    buys = [(path.format("econ"), str(r), p, w) for r in range(4) for p, w in (("7", "Phantom"), ("8", "vandal"))]
+    spark.createDataFrame(kills, schemas.KILL_ROWS).write.parquet(f"{scratch}/kill_rows.parquet")
+    spark.createDataFrame(buys, schemas.ECON_ROWS).write.parquet(f"{scratch}/econ_rows.parquet")
+    mismatch = jobs.csv_weapon_mismatch(spark, scratch)
+    assert "BroadcastHashJoin" not in _plan(mismatch)
+    assert [tuple(r) for r in mismatch.collect()] == [("vandal", 4)]
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.agent_usage(spark, sf001))
     assert "locations" not in plan and "events" not in plan
