nearest_position_samples: shuffle and sort the timeline once

Symptom: The job shuffled five times as much as it read.
Evidence: Position samples were shuffled to pick one per instant, with each position carried twice, and shuffled and sorted again for the search; 674 MB shuffled for 0.13 GB of match documents.
Fix: Actions and samples are shuffled together once, by match, round and player; picking a sample per instant and searching the nearest one use the same sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 669 -> 508 s, shuffle 7.19 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 2656 -> 2068 s, shuffle 43.35 -> 14.89 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.87 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 633 -> 455 s, shuffle 7.19 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -98,6 +98,9 @@ def nearest_position_samples(match_docs: DataFrame) -> DataFrame:
     sample up to an action and the first one after it are carried along; no
     action is paired with all samples.  Of several samples at one instant the
     smallest position counts, and of two equally near ones the earlier.
+
+    The timeline is shuffled once, by the player's round, and sorted once:
+    the choice among samples of an instant and the search use the same order.
     """
     keys = ["match_id", "round_number", "player_id"]
     actions = actions_table(match_docs)
@@ -105,19 +108,19 @@ def nearest_position_samples(match_docs: DataFrame) -> DataFrame:
     for c in (*keys, "round_time_millis"):
         placeable &= F.col(c).isNotNull()
     position = ["location_x", "location_y", "view_radians"]
-    samples = first_per_key(samples_table(match_docs).where(placeable).select(*keys, "round_time_millis", *position),
-                            [*keys, "round_time_millis"], [x for c in position for x in nulls_last(c)])
-    sample = F.struct(F.col("round_time_millis").alias("at"), *position)
-    timeline = actions.where(placeable).withColumn("sample", F.lit(None).cast(samples.select(sample).schema[0].dataType)).unionByName(
-        samples.select(*keys, "round_time_millis", sample.alias("sample")), allowMissingColumns=True)
-    order = Window.partitionBy(*keys).orderBy("round_time_millis", F.col("sample").isNull())
+    samples = samples_table(match_docs).where(placeable).select(*keys, "round_time_millis", *position)
+    # A number of its own keeps every action; samples have none, so those of an instant form one group, ahead of its actions.
+    events = actions.where(placeable).withColumn("action", F.monotonically_increasing_id()).unionByName(
+        samples, allowMissingColumns=True).repartition(*keys)
+    timeline = first_per_key(events, [*keys, "round_time_millis", "action"], [x for c in position for x in nulls_last(c)])
+    timeline = timeline.withColumn("sample", F.when(F.col("action").isNull(), F.struct(F.col("round_time_millis").alias("at"), *position)))
+    order = Window.partitionBy(*keys).orderBy("round_time_millis", "action")
     before = F.last("sample", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
     after = F.first("sample", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
     now = F.col("round_time_millis")
     earlier = F.col("after").isNull() | (now - F.col("before.at") <= F.col("after.at") - now)
     nearest = F.when(F.col("before").isNotNull() & earlier, F.col("before")).otherwise(F.col("after"))
-    placed = timeline.withColumn("is_sample", F.col("sample").isNotNull()).withColumns({"before": before, "after": after}).where(
-        "NOT is_sample").withColumn("nearest", nearest)
+    placed = timeline.withColumns({"before": before, "after": after}).where(F.col("action").isNotNull()).withColumn("nearest", nearest)
     rest = actions.where(~placeable).withColumn("nearest", F.lit(None).cast(placed.schema["nearest"].dataType))
     return placed.select(*actions.columns, "nearest").unionByName(rest).select(
         "match_id", "round_id", "round_number", "round_time_millis", "event_type", "player_id", "kill_id", "bomb_id",

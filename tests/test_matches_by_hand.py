@@ -143,6 +143,16 @@ def test_nearest_samples(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
+def test_nearest_samples_keep_repeated_actions(spark):
+    act = _event(1, 1, 10, 5)
+    docs = [(7, ([act, act], [], [(1, 4, 5, 2.0, 0.0, 0.0), (1, 16, 5, 1.0, 0.0, 0.0)])), (7, ([act], [], [(1, 4, 5, 1.5, 0.0, 0.0)])),
+            (8, ([act], [], [])), (9, ([], [], [(1, 10, 5, 1.0, 0.0, 0.0)]))]
+    nearest = events.nearest_position_samples(_matches(spark, docs))
+    assert _rows(nearest, "match_id", "location_x", "gap_millis") == [(7, 1.5, -6)] * 3 + [(8, None, None)]
+    plan = nearest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+
+
 def test_catalogue_versions_cover_all_scrapes(spark, odd):
     t = MatchTables(spark, odd)
     history = jobs.catalogue_history(spark, odd).orderBy("id", "version").collect()
