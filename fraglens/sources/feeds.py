@@ -67,13 +67,7 @@ def _typed(raw: str, dtype: str) -> Column:
 
 def _is_bad(fields: list[tuple[str, str, str]]) -> Column:
     """True when some integer cell holds text that does not parse as its type."""
-    tests = []
-    for raw, _, dtype in fields:
-        if dtype == "bigint":
-            tests.append(bad_integer_cell(raw))
-        elif dtype == "int":
-            cell = clean_cell(raw)
-            tests.append(bad_integer_cell(raw) | (cell.isNotNull() & lenient_long(cell).try_cast("int").isNull()))
+    tests = [bad_integer_cell(raw, dtype) for raw, _, dtype in fields if dtype != "string"]
     out = tests[0]
     for t in tests[1:]:
         out = out | t

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fraglens import jobs
-from fraglens.schemas import KILL_CSV_COLUMNS
+from fraglens.functions.columns import bad_integer_cell
+from fraglens.schemas import KILL_CSV_COLUMNS, KILL_ROWS
 from fraglens.sources.feeds import kill_feed
 from fraglens.sources.landing import land_series, list_landing, read_csv_by_header
 from fraglens.sources.sinks import merged, write_table
@@ -72,6 +74,22 @@ def test_quarantine_keeps_bad_lines_whole(spark):
     assert len(bad) == 1 and bad[0]["roundId"] == "x"
 
 
+def test_cells_that_hold_no_whole_number_of_their_size(spark):
+    cells = {None: False, "": False, " NA ": False, "+7.": False, "-12.00 ": False, "007": False, "na": True, "3.7": True, "1e3": True,
+             "\t7": True, "7 7": True, "2147483648": False, "9223372036854775807": False, "9223372036854775808": True}
+    df = spark.createDataFrame([(c,) for c in cells], "c string").select("c", bad_integer_cell("c"), bad_integer_cell("c", "int"))
+    assert [tuple(r) for r in df.collect()] == [
+        (c, bad, bad or c in ("2147483648", "9223372036854775807")) for c, bad in cells.items()]
+
+
+def test_feed_parsing_stays_small_enough_to_be_compiled(spark):
+    """The JVM runs generated methods of more than 8,000 bytes uncompiled, many times slower."""
+    for lines in kill_feed(spark.createDataFrame([("data/3/kill.csv", *"1" * 10)], KILL_ROWS)):
+        code = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+        assert sizes and max(sizes) < 8000
+
+
 def test_landing_twice_lands_nothing_new(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "series_id long, v string")
     root = f"{scratch}/landing"
