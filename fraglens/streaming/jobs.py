@@ -27,8 +27,9 @@ from fraglens.operators.relational import lookup
 from fraglens.plans import catalogue, events, kills, landing, rosters
 from fraglens.plans import duels as duel_plans
 from fraglens.plans.duels import DEFAULT_DUEL_WEAPONS
+from fraglens.session import scratch_path
 from fraglens.sources import feeds
-from fraglens.sources.sinks import Releases
+from fraglens.sources.sinks import Releases, write_table
 from fraglens.sources.tables import MatchTables
 
 
@@ -82,6 +83,18 @@ def appended(tables: dict[str, DataFrame], paths: StreamPaths) -> None:
         query.awaitTermination()
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that plans know its real size.
+
+    A stream is planned before it runs, from size estimates alone.  Of a
+    checkpointed join it only knows the product of its inputs' sizes, so even a
+    few rows would look too large to broadcast.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ----------------------------------------------------------------- landing listing
 
 def landing_status(spark: SparkSession, listing: DataFrame, paths: StreamPaths) -> DataFrame:
@@ -163,7 +176,8 @@ def _rate_state(spark: SparkSession, kill_lines: DataFrame, econ_lines: DataFram
     are counted, so no batch reads lines that arrived earlier.  Returns the
     counts and where their own progress is kept.
     """
-    scope_ids = cut_lineage(catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions)))
+    # Lines meet the scope where they are read, unless it is too large to broadcast; then both are shuffled.
+    scope_ids = _stored(catalogue.scope_ids(catalogue.season_scope(t.series, t.tournaments, t.regions)), "season_scope")
     matched = duels(spark, kills.lines_in_scope(kill_lines, scope_ids, "kill.csv"),
                     kills.lines_in_scope(econ_lines, scope_ids, "econ.csv"), paths)
     new = spark.readStream.schema(matched.schema).parquet(paths.table("duels"))

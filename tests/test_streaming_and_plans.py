@@ -110,6 +110,21 @@ def test_purchases_are_never_broadcast_to_kills(spark, scratch):
     assert [tuple(r) for r in mismatch.collect()] == [("vandal", 4)]
 
 
+def test_live_lines_meet_a_small_scope_without_a_shuffle(spark, sf0001, scratch, monkeypatch, capsys):
+    """Only the match of kills with purchases shuffles the lines of a stream."""
+    written = streaming.appended
+
+    def shown(tables, paths):
+        tables["duels"].explain()
+        written(tables, paths)
+
+    monkeypatch.setattr(streaming, "appended", shown)
+    rates = jobs.streaming_duel_win_rates(spark, sf0001, state=f"{scratch}/state")
+    plan = capsys.readouterr().out
+    assert "StreamingSymmetricHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(str, rates.collect())) == sorted(map(str, jobs.duel_win_rates(spark, sf0001).select(rates.columns).collect()))
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.agent_usage(spark, sf001))
     assert "locations" not in plan and "events" not in plan
