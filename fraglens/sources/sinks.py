@@ -80,9 +80,12 @@ class Releases:
         """Make all added tables the latest release and return its manifest."""
         manifests = read_if_there(self.spark, f"{self.path}/manifests")
         number = 0 if manifests is None else manifests.agg(F.max("release")).first()[0] + 1
-        rows = [(number, name, n, self._draft) for name, n in self._rows.items()]
-        self.spark.createDataFrame(rows, "release long, table_name string, rows long, folder string").coalesce(
-            1).write.mode("append").parquet(f"{self.path}/manifests")
+        # Literals, as rows made in Python would start a Python worker for every release.
+        rows = F.array(*[F.struct(F.lit(name), F.lit(n)) for name, n in self._rows.items()]).cast(
+            "array<struct<table_name:string,rows:bigint>>")
+        manifest = self.spark.range(0, 1, 1, numPartitions=1).select(
+            F.lit(number).cast("bigint").alias("release"), F.inline(rows), F.lit(self._draft).alias("folder"))
+        manifest.write.mode("append").parquet(f"{self.path}/manifests")
         return self.manifest()
 
 

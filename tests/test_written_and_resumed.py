@@ -89,6 +89,15 @@ def test_failed_release_leaves_the_previous_one(spark, scratch):
     assert Releases(spark, scratch).read("none").count() == 0
 
 
+def test_releases_start_no_python_workers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", lambda *_: pytest.fail("rows made in Python"))
+    for rows in (2, 5):
+        release = Releases(spark, scratch)
+        release.add("numbers", spark.range(rows))
+        assert [tuple(r)[:2] for r in release.publish().collect()] == [("numbers", rows)]
+    assert Releases(spark, scratch).publish().count() == 1  # without tables there is no new release
+
+
 def test_facts_straight_from_landed_files(spark, sf0001, scratch):
     for name in ("kill_rows", "econ_rows"):
         for path, lines in spark.read.parquet(f"{sf0001}/{name}.parquet").toPandas().groupby("file_path"):
